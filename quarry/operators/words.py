@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import clean_upper_words, upper_words
@@ -10,20 +10,6 @@ from quarry.functions.text import clean_upper_words, upper_words
 PUBLICATION_COLUMNS = ["source_type", "id", "title", "date", "journal"]
 
 
-def spread(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Round-robin repartition when the scan has fewer partitions than the cluster has cores.
-
-    A table stored as one large row group is read by one task; spreading it
-    before text is split and matched keeps every core busy. Well-split inputs
-    are left alone, so large tables pay no extra shuffle.
-    """
-    spark = spark or df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def split_title_words(publications: DataFrame, clean: bool = False) -> DataFrame:
     """One row per title word occurrence, upper-cased, carrying the whole publication.
 

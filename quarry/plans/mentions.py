@@ -14,12 +14,19 @@ from pyspark.sql import functions as F
 
 from quarry import schemas
 from quarry.functions import dates, text, values
+from quarry.operators import matching as MT
 from quarry.operators import mentions as M
 from quarry.operators import words as W
+from quarry.session import new_run_dir
 from quarry.sources import article_files as AF
 from quarry.sources import publications as P
+from quarry.sources import sinks
 from quarry.sources.tables import read_table
 
+THRESHOLD = 0.8
+SCORE_FLOOR = 0.6
+SWEEP = (0.8, 0.85, 0.9, 0.95, 1.0)
+
 
 # Readers -------------------------------------------------------------------------------------
 
@@ -30,16 +37,16 @@ def read_drugs_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_trials_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clinical trials as publications; ``scientific_title`` becomes ``title``; dates day first."""
-    return P.publications_from_fields(read_table(spark, tables_dir, "trials"), dayfirst=True)
+    return P.publications_from_fields(read_table(spark, tables_dir, "trials", spread_out=True), dayfirst=True)
 
 
 def read_pubmed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Article rows as publications; dates day first."""
-    return P.publications_from_fields(read_table(spark, tables_dir, "articles"), dayfirst=True)
+    return P.publications_from_fields(read_table(spark, tables_dir, "articles", spread_out=True), dayfirst=True)
 
 
 def _article_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "article_files")
+    return read_table(spark, tables_dir, "article_files", spread_out=True)
 
 
 def read_pubmed_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,13 +74,13 @@ def article_files_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trials(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trials tagged ``CLINICAL_TRIAL``, spread over the cluster's cores."""
-    return P.tag(W.spread(read_trials_csv(spark, tables_dir)), schemas.CLINICAL_TRIAL)
+    """Trials tagged ``CLINICAL_TRIAL``."""
+    return P.tag(read_trials_csv(spark, tables_dir), schemas.CLINICAL_TRIAL)
 
 
 def articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Article rows tagged ``PUBMED``, spread over the cluster's cores."""
-    return P.tag(W.spread(read_pubmed_csv(spark, tables_dir)), schemas.PUBMED)
+    """Article rows tagged ``PUBMED``."""
+    return P.tag(read_pubmed_csv(spark, tables_dir), schemas.PUBMED)
 
 
 def file_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,3 +241,126 @@ def unmatchable_drug_names(spark: SparkSession, tables_dir: str) -> DataFrame:
               .when(text.has_punctuation(name), F.lit("punctuation")))
     return (read_drugs_csv(spark, tables_dir).select("id", "name", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
+
+
+# Fuzzy matching -----------------------------------------------------------------------------
+
+def _fuzzy(spark: SparkSession, tables_dir: str, publications: DataFrame, threshold: float) -> DataFrame:
+    words = W.split_title_words(publications, clean=False)
+    return M.project_mentions(MT.fuzzy_mentions(read_drugs_csv(spark, tables_dir), words, threshold))
+
+
+def fuzzy_trial_mentions(spark: SparkSession, tables_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Dictionary rows linked to trial title words scoring at least ``threshold`` against the name."""
+    return _fuzzy(spark, tables_dir, trials(spark, tables_dir), threshold)
+
+
+def fuzzy_pubmed_mentions(spark: SparkSession, tables_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Dictionary rows linked to article-row title words scoring at least ``threshold``."""
+    return _fuzzy(spark, tables_dir, articles(spark, tables_dir), threshold)
+
+
+def fuzzy_mentions(spark: SparkSession, tables_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Fuzzy mentions over trials, article rows and landed article files, in one join."""
+    return _fuzzy(spark, tables_dir, read_multi_path(spark, tables_dir), threshold)
+
+
+def _names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_drugs_csv(spark, tables_dir).where(F.col("name").isNotNull()).select("name").distinct()
+
+
+def score_word_pairs(spark: SparkSession, tables_dir: str, floor: float = SCORE_FLOOR) -> DataFrame:
+    """Distinct dictionary names and article title words with their similarity, where it reaches ``floor``."""
+    vocabulary = W.split_title_words(articles(spark, tables_dir)).select("word").distinct()
+    return MT.score_pairs(_names(spark, tables_dir), vocabulary, floor)
+
+
+def filter_similarity(spark: SparkSession, tables_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+    """The scored name and word pairs at or above ``threshold`` (inclusive)."""
+    vocabulary = W.split_title_words(articles(spark, tables_dir)).select("word").distinct()
+    return MT.score_pairs(_names(spark, tables_dir), vocabulary, threshold)
+
+
+def _weighted_pairs(spark: SparkSession, tables_dir: str, threshold: float) -> DataFrame:
+    """Passing pairs over trials and article rows, weighted by word occurrences times dictionary rows."""
+    words = W.split_title_words(_csv_publications(spark, tables_dir)).select("word")
+    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("word_count"))
+    pairs = MT.score_pairs(_names(spark, tables_dir), counts.select("word"), threshold)
+    rows = (read_drugs_csv(spark, tables_dir).where(F.col("name").isNotNull())
+            .groupBy("name").agg(F.count(F.lit(1)).alias("name_rows")))
+    return (pairs.join(counts, "word").join(rows, "name")
+            .select(F.col("name").alias("drug_name"), "word", "score",
+                    (F.col("word_count") * F.col("name_rows")).alias("occurrences")))
+
+
+def fuzzy_only_mentions(spark: SparkSession, tables_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Pairs fuzzy matching links but exact matching would not: the word differs from the name."""
+    return (_weighted_pairs(spark, tables_dir, threshold).where(F.col("word") != F.col("drug_name"))
+            .select("drug_name", "word", "score", "occurrences"))
+
+
+def fuzzy_threshold_sweep(spark: SparkSession, tables_dir: str,
+                          thresholds: tuple[float, ...] = SWEEP) -> DataFrame:
+    """Mentions and distinct pairs at each threshold, from one scoring pass at the lowest.
+
+    Each threshold is a conditional sum in a single aggregation, then the
+    one-row result is unpivoted; no join with the threshold list is needed.
+    """
+    pairs = _weighted_pairs(spark, tables_dir, min(thresholds))
+    aggregates = []
+    for i, t in enumerate(thresholds):
+        passes = F.col("score") >= F.lit(float(t))
+        aggregates += [F.coalesce(F.sum(F.when(passes, F.col("occurrences"))), F.lit(0)).alias(f"m{i}"),
+                       F.count(F.when(passes, F.lit(1))).alias(f"p{i}")]
+    stacked = ", ".join(f"CAST({float(t)!r} AS DOUBLE), m{i}, p{i}" for i, t in enumerate(thresholds))
+    return (pairs.agg(*aggregates)
+            .selectExpr(f"stack({len(thresholds)}, {stacked}) AS (threshold, mentions, pairs)")
+            .select("threshold", F.col("mentions").cast("bigint"), F.col("pairs").cast("bigint")))
+
+
+# File-to-file jobs ---------------------------------------------------------------------------
+
+def mentions_job(spark: SparkSession, tables_dir: str, output_dir: str, exact: bool = False,
+                 threshold: float = THRESHOLD) -> DataFrame:
+    """Read every source, quarantine unreadable article files, link terms, write JSON Lines.
+
+    Writes ``output_dir/quarantine`` (Parquet: file_id, path, reason) and
+    ``output_dir/mentions`` (JSON Lines), and returns the mentions read back.
+    """
+    files = _article_files(spark, tables_dir)
+    file_rows, rejected = AF.read_pubmed_auto(files)
+    sinks.write_quarantine(rejected, f"{output_dir}/quarantine")
+    publications = union_all([trials(spark, tables_dir), articles(spark, tables_dir),
+                              P.tag(file_rows.drop("file_id"), schemas.PUBMED)])
+    drugs = read_drugs_csv(spark, tables_dir)
+    if exact:
+        found = M.exact_mentions(drugs, publications)
+    else:
+        found = M.project_mentions(MT.fuzzy_mentions(drugs, W.split_title_words(publications), threshold))
+    sinks.write_mentions_jsonl(found, f"{output_dir}/mentions")
+    return sinks.read_mentions_jsonl(spark, f"{output_dir}/mentions")
+
+
+def fuzzy_mentions_job(spark: SparkSession, tables_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Fuzzy mentions of every source written as JSON Lines to a new folder under the shared folder."""
+    return mentions_job(spark, tables_dir, new_run_dir(spark, "fuzzy-mentions"), exact=False, threshold=threshold)
+
+
+def exact_mentions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact mentions of every source written as JSON Lines to a new folder under the shared folder."""
+    return mentions_job(spark, tables_dir, new_run_dir(spark, "exact-mentions"), exact=True)
+
+
+def write_mentions_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact article mentions written as JSON Lines, then read back."""
+    path = f"{new_run_dir(spark, 'mentions-jsonl')}/mentions"
+    sinks.write_mentions_jsonl(exact_pubmed_mentions(spark, tables_dir), path)
+    return sinks.read_mentions_jsonl(spark, path)
+
+
+def article_files_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files read by suffix; unreadable and refused files written to a quarantine."""
+    files = _article_files(spark, tables_dir)
+    rows, rejected = AF.read_pubmed_auto(files)
+    sinks.write_quarantine(rejected, f"{new_run_dir(spark, 'article-files')}/quarantine")
+    return rows

@@ -13,7 +13,8 @@ from quarry.sources.tables import read_table
 
 def read_transactions_csv(spark: SparkSession, tables_dir: str, two_digit_year: str = src.YEAR_FIRST) -> DataFrame:
     """Typed sales lines: canonical names, decimal prices, parsed sale times."""
-    return src.transactions_from_fields(read_table(spark, tables_dir, "transactions"), two_digit_year)
+    return src.transactions_from_fields(read_table(spark, tables_dir, "transactions", spread_out=True),
+                                        two_digit_year)
 
 
 def read_products_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,15 +19,17 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "quarry", shuffle_partitions: int = 8,
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  driver_memory: str = "16g", extra: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings every quarry job relies on.
 
     UTC session time zone (timestamps are zone-less), adaptive execution with
-    skew-join splitting, Arrow for pandas UDFs and no web UI.
+    skew-join splitting, Arrow for pandas UDFs and no web UI. In local mode
+    the driver's memory is the executors' memory too.
     """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -19,6 +19,21 @@ def stream_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one table of the folder."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartition when the scan has fewer partitions than the cluster has cores.
+
+    A table stored as one large row group is read by one task; spreading it
+    before text is parsed, split and matched keeps every core busy. Inputs
+    already split into enough partitions are left alone, so large tables pay
+    no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_out: bool = False) -> DataFrame:
+    """Read one table of the folder; ``spread_out`` spreads an under-partitioned scan over all cores."""
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df) if spread_out else df
