@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.words import publication_key, split_title_words
+from quarry.functions.text import clean_upper_words, upper_words
+from quarry.operators.words import publication_key
 
 MENTION_COLUMNS = ["drug_id", "drug_name", "publication_type", "publication_id",
                    "publication_title", "publication_date", "publication_journal"]
@@ -31,6 +32,52 @@ def project_mentions(pairs: DataFrame, publication_type: str | Column | None = N
     )
 
 
+PUBLICATION = ["source_type", "id", "title", "date", "journal"]
+
+
+def keyed_publications(publications: DataFrame) -> DataFrame:
+    """Publications with ``pub``, a 256-bit digest of the whole row.
+
+    Equal rows share a digest; distinct rows collide with negligible
+    probability. Matching then carries the digest, not the title, through
+    every word of the title: carrying a long title into each of its words
+    would cost words x title bytes.
+    """
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*PUBLICATION)), 256))
+    return publications.select(*PUBLICATION, digest.alias("pub"))
+
+
+def word_occurrences(keyed: DataFrame, clean: bool) -> DataFrame:
+    """``(pub, pos, word)``: one row per title word occurrence of every publication row."""
+    words = clean_upper_words(F.col("title")) if clean else upper_words(F.col("title"))
+    return keyed.select("pub", F.posexplode(words).alias("pos", "word"))
+
+
+def dictionary_terms(drugs: DataFrame) -> DataFrame:
+    """Dictionary rows with a name, as ``(drug_id, drug_name, dup)``: each distinct row and its repeats."""
+    return (drugs.where(F.col("name").isNotNull())
+            .groupBy(F.col("id").alias("drug_id"), F.col("name").alias("drug_name"))
+            .agg(F.count(F.lit(1)).alias("dup")))
+
+
+def attach(keyed: DataFrame, matched: DataFrame) -> DataFrame:
+    """Mention rows from ``matched`` = ``(pub, pos, drug_id, drug_name, dup)``, one per matching occurrence.
+
+    Copies of a repeated publication share their digest and word positions,
+    so a publication row's mentions of a dictionary row are its distinct
+    matching positions times the dictionary row's repeats; each copy then
+    gets that many. Only digests, positions and dictionary columns are
+    shuffled; the publication rows meet the (usually much smaller)
+    per-publication counts in one join.
+    """
+    per_pub = (matched.groupBy("pub", "drug_id", "drug_name")
+               .agg((F.count_distinct("pos") * F.max("dup")).cast("int").alias("times")))
+    linked = keyed.join(per_pub, "pub")
+    repeated = linked.select(*PUBLICATION, "drug_id", "drug_name",
+                             F.explode(F.array_repeat(F.lit(1), F.col("times"))).alias("_one"))
+    return project_mentions(repeated)
+
+
 def exact_mentions(drugs: DataFrame, publications: DataFrame) -> DataFrame:
     """Dictionary rows whose name equals a punctuation-free, upper-cased title word.
 
@@ -40,11 +87,24 @@ def exact_mentions(drugs: DataFrame, publications: DataFrame) -> DataFrame:
     broadcasts it when its measured size is under the broadcast threshold
     and falls back to a skew-aware sort-merge join otherwise.
     """
-    words = split_title_words(publications, clean=True)
-    terms = drugs.where(F.col("name").isNotNull()).select(
-        F.col("id").alias("drug_id"), F.col("name").alias("drug_name"))
-    pairs = words.join(terms, words["word"] == terms["drug_name"], "inner")
-    return project_mentions(pairs)
+    keyed = keyed_publications(publications)
+    occurrences = word_occurrences(keyed, clean=True)
+    terms = dictionary_terms(drugs)
+    matched = occurrences.join(terms, occurrences["word"] == terms["drug_name"], "inner")
+    return attach(keyed, matched.select("pub", "pos", "drug_id", "drug_name", "dup"))
+
+
+def fuzzy_mentions(drugs: DataFrame, publications: DataFrame, threshold: float) -> DataFrame:
+    """Dictionary rows linked to title words (punctuation kept, upper-cased) scoring at least ``threshold``."""
+    from quarry.operators.matching import passing_pairs
+
+    keyed = keyed_publications(publications)
+    occurrences = word_occurrences(keyed, clean=False)
+    passing = passing_pairs(drugs, occurrences.select("word").distinct(), threshold)
+    terms = dictionary_terms(drugs)
+    matched = (occurrences.join(passing, occurrences["word"] == passing["matched_word"], "inner")
+               .join(terms, "drug_name"))
+    return attach(keyed, matched.select("pub", "pos", "drug_id", "drug_name", "dup"))
 
 
 def mention_counts_by_drug(mentions: DataFrame) -> DataFrame:
@@ -79,5 +139,6 @@ def drug_mention_dates(mentions: DataFrame) -> DataFrame:
             .agg(F.min("publication_date").alias("first_date"), F.max("publication_date").alias("last_date")))
 
 
-__all__ = ["MENTION_COLUMNS", "project_mentions", "exact_mentions", "mention_counts_by_drug",
+__all__ = ["MENTION_COLUMNS", "project_mentions", "keyed_publications", "word_occurrences", "attach", "dictionary_terms",
+           "exact_mentions", "fuzzy_mentions", "mention_counts_by_drug",
            "journal_distinct_drugs", "drug_mention_dates", "publication_key"]

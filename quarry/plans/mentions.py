@@ -198,9 +198,9 @@ def exact_pubmed_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def project_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact article matches projected to mention rows tagged ``PUBMED``."""
+    """Exact article matches (word and dictionary row pairs) projected to mention rows tagged ``PUBMED``."""
     drugs = read_drugs_csv(spark, tables_dir).where(F.col("name").isNotNull())
-    words = W.split_title_words(articles(spark, tables_dir), clean=True)
+    words = W.split_title_words(read_pubmed_csv(spark, tables_dir), clean=True)
     pairs = words.join(drugs.select(F.col("id").alias("drug_id"), F.col("name").alias("drug_name")),
                        F.col("word") == F.col("drug_name"))
     return M.project_mentions(pairs, schemas.PUBMED)
@@ -246,8 +246,7 @@ def unmatchable_drug_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Fuzzy matching -----------------------------------------------------------------------------
 
 def _fuzzy(spark: SparkSession, tables_dir: str, publications: DataFrame, threshold: float) -> DataFrame:
-    words = W.split_title_words(publications, clean=False)
-    return M.project_mentions(MT.fuzzy_mentions(read_drugs_csv(spark, tables_dir), words, threshold))
+    return M.fuzzy_mentions(read_drugs_csv(spark, tables_dir), publications, threshold)
 
 
 def fuzzy_trial_mentions(spark: SparkSession, tables_dir: str, threshold: float = THRESHOLD) -> DataFrame:
@@ -336,7 +335,7 @@ def mentions_job(spark: SparkSession, tables_dir: str, output_dir: str, exact: b
     if exact:
         found = M.exact_mentions(drugs, publications)
     else:
-        found = M.project_mentions(MT.fuzzy_mentions(drugs, W.split_title_words(publications), threshold))
+        found = M.fuzzy_mentions(drugs, publications, threshold)
     sinks.write_mentions_jsonl(found, f"{output_dir}/mentions")
     return sinks.read_mentions_jsonl(spark, f"{output_dir}/mentions")
 

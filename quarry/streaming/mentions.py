@@ -9,9 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry import schemas
-from quarry.operators import matching as MT
 from quarry.operators import mentions as M
-from quarry.operators import words as W
 from quarry.sources import article_files as AF
 from quarry.sources import publications as P
 from quarry.streaming.common import batches, file_stream, read_batches, run, write_batch
@@ -42,7 +40,7 @@ def stream_fuzzy_mentions(spark: SparkSession, drugs: DataFrame, source: str, ou
     """Fuzzy article mentions, each micro-batch matched as a table and written idempotently."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         articles = P.tag(P.publications_from_fields(batch), schemas.PUBMED)
-        found = M.project_mentions(MT.fuzzy_mentions(drugs, W.split_title_words(articles), threshold))
+        found = M.fuzzy_mentions(drugs, articles, threshold)
         write_batch(found, output_dir, batch_id)
 
     run(file_stream(spark, source, ARTICLE_FIELDS).writeStream.foreachBatch(batches(handle)),
