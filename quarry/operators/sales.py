@@ -138,7 +138,7 @@ def with_share(report: DataFrame) -> DataFrame:
     The window spans the whole report, which holds ``k + 1`` rows.
     """
     total = F.sum("ventes").over(Window.partitionBy())
-    return report.withColumn("share", F.try_divide(F.col("ventes"), total).cast("double"))
+    return report.withColumn("share", F.try_divide(F.col("ventes").cast("double"), total.cast("double")))
 
 
 def client_revenue_pivot(joined: DataFrame, furniture: str = FURNITURE, decoration: str = DECORATION) -> DataFrame:

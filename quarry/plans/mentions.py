@@ -363,3 +363,68 @@ def article_files_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, rejected = AF.read_pubmed_auto(files)
     sinks.write_quarantine(rejected, f"{new_run_dir(spark, 'article-files')}/quarantine")
     return rows
+
+
+# Reference SQL (DuckDB dialect, over the raw tables registered as views
+# ``drugs``, ``trials`` and ``articles``), stating what each query returns.
+# DuckDB upper-cases one character at a time, so the two characters of the
+# titles whose upper case is longer (ß, ﬁ) are expanded before upper().
+
+_SQL_MONTHS = "|".join(dates.MONTH_NAMES)
+_SQL_WORD = r"[^\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+_SQL_PUNCT = r"[!-/:-@\[-`{-~]"
+
+
+def _sql_day_first(col: str) -> str:
+    return (f"CASE WHEN regexp_full_match({col}, '[0-9]{{1,2}} ({_SQL_MONTHS}) [0-9]{{4}}') "
+            f"THEN try_strptime({col}, '%d %B %Y') "
+            f"WHEN regexp_full_match({col}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+            f"THEN try_strptime({col}, '%d/%m/%Y') "
+            f"WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN try_strptime({col}, '%Y-%m-%d') END")
+
+
+READ_DRUGS_SQL = "SELECT NULLIF(atccode, '') AS id, NULLIF(drug, '') AS name FROM drugs"
+
+READ_TRIALS_SQL = f"""
+SELECT NULLIF(id, '') AS id, NULLIF(scientific_title, '') AS title,
+       {_sql_day_first('date')} AS date, NULLIF(journal, '') AS journal
+FROM trials
+"""
+
+READ_PUBMED_SQL = f"""
+SELECT NULLIF(id, '') AS id, NULLIF(title, '') AS title,
+       {_sql_day_first('date')} AS date, NULLIF(journal, '') AS journal
+FROM articles
+"""
+
+
+def _sql_exact(publications_sql: str, tag: str) -> str:
+    return f"""
+WITH pubs AS ({publications_sql}),
+     words AS (SELECT pubs.*, unnest(regexp_extract_all(
+                   regexp_replace(coalesce(title, ''), '{_SQL_PUNCT}', '', 'g'), '{_SQL_WORD}')) AS w
+               FROM pubs),
+     terms AS ({READ_DRUGS_SQL})
+SELECT terms.id AS drug_id, terms.name AS drug_name, '{tag}' AS publication_type,
+       words.id AS publication_id, words.title AS publication_title,
+       words.date AS publication_date, words.journal AS publication_journal
+FROM words JOIN terms ON upper(replace(replace(words.w, 'ß', 'ss'), 'ﬁ', 'fi')) = terms.name
+"""
+
+
+EXACT_TRIAL_MENTIONS_SQL = _sql_exact(READ_TRIALS_SQL, schemas.CLINICAL_TRIAL)
+EXACT_PUBMED_MENTIONS_SQL = _sql_exact(READ_PUBMED_SQL, schemas.PUBMED)
+UNION_MENTIONS_SQL = f"SELECT * FROM ({EXACT_TRIAL_MENTIONS_SQL}) UNION ALL SELECT * FROM ({EXACT_PUBMED_MENTIONS_SQL})"
+
+UNMATCHABLE_DRUG_NAMES_SQL = f"""
+SELECT id, name, CASE
+    WHEN name IS NULL THEN 'null'
+    WHEN name = '' THEN 'empty'
+    WHEN regexp_matches(name, '[\\t-\\r\\x1c-\\x20\\x85\\xa0\\x{{1680}}\\x{{2000}}-\\x{{200a}}\\x{{2028}}\\x{{2029}}\\x{{202f}}\\x{{205f}}\\x{{3000}}]') THEN 'whitespace'
+    WHEN name <> upper(replace(name, 'ß', 'ss')) THEN 'lower_case'
+    WHEN regexp_matches(name, '{_SQL_PUNCT}') THEN 'punctuation' END AS reason
+FROM ({READ_DRUGS_SQL})
+WHERE name IS NULL OR name = '' OR regexp_matches(name, '[\\t-\\r\\x1c-\\x20\\x85\\xa0\\x{{1680}}\\x{{2000}}-\\x{{200a}}\\x{{2028}}\\x{{2029}}\\x{{202f}}\\x{{205f}}\\x{{3000}}]')
+   OR name <> upper(replace(name, 'ß', 'ss')) OR regexp_matches(name, '{_SQL_PUNCT}')
+"""

@@ -114,4 +114,97 @@ def client_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.client_report(spark, _joined(spark, tables_dir))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"annotations", "F"}]
+
+
+
+# Reference SQL (DuckDB dialect, over the raw tables registered as views
+# ``transactions`` and ``products``), stating what each query returns.
+
+TYPED_TRANSACTIONS_SQL = r"""
+SELECT order_id, client_id, prod_id AS product_id,
+       CASE WHEN regexp_full_match(prod_price, '-?[0-9]+(\.[0-9]{1,2})?')
+            THEN TRY_CAST(prod_price AS DECIMAL(18,2)) END AS product_price,
+       prod_qty AS product_quantity,
+       CASE WHEN regexp_full_match(date, '[0-9]{2}/[0-9]{2}/[0-9]{2}')
+                 THEN try_strptime('20' || date, '%Y/%m/%d')
+            WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                 THEN try_strptime(date, '%Y-%m-%d %H:%M:%S') END AS date
+FROM transactions
+"""
+
+JOINED_SALES_SQL = f"""
+SELECT t.order_id, t.client_id, t.product_id, t.product_price, t.product_quantity, t.date,
+       p.product_type, p.product_name,
+       CAST(t.product_price * t.product_quantity AS DECIMAL(38,2)) AS revenue
+FROM ({TYPED_TRANSACTIONS_SQL}) t JOIN products p ON t.product_id = p.product_id
+"""
+
+READ_PRODUCTS_SQL = "SELECT product_id, product_type, product_name FROM products"
+
+RENAME_TRANSACTIONS_SQL = """
+SELECT order_id, client_id, prod_id AS product_id, prod_price AS product_price,
+       prod_qty AS product_quantity, date FROM transactions
+"""
+
+LINE_REVENUE_SQL = f"""
+SELECT *, CAST(product_price * product_quantity AS DECIMAL(38,2)) AS revenue FROM ({TYPED_TRANSACTIONS_SQL})
+"""
+
+SALES_WITH_PRODUCTS_SQL = f"""
+SELECT order_id, client_id, product_id, product_price, product_quantity, date, product_type, product_name
+FROM ({JOINED_SALES_SQL})
+"""
+
+REVENUE_PER_DATE_SQL = f"""
+SELECT date, CAST(SUM(revenue) AS DECIMAL(38,2)) AS ventes FROM ({JOINED_SALES_SQL}) GROUP BY date
+"""
+
+TOP_REVENUE_DATES_SQL = f"""
+SELECT * FROM ({REVENUE_PER_DATE_SQL}) ORDER BY ventes DESC NULLS LAST, date ASC NULLS LAST LIMIT 5
+"""
+
+DATES_OUTSIDE_TOP_SQL = f"""
+SELECT * FROM ({REVENUE_PER_DATE_SQL}) WHERE date NOT IN (SELECT date FROM ({TOP_REVENUE_DATES_SQL}))
+"""
+
+REVENUE_REMAINDER_SQL = f"""
+SELECT 'Other' AS date, CAST(SUM(ventes) AS DECIMAL(38,2)) AS ventes FROM ({DATES_OUTSIDE_TOP_SQL})
+"""
+
+TOP_DATES_WITH_OTHER_SQL = f"""
+SELECT strftime(date, '%Y-%m-%d %H:%M:%S') AS date, ventes FROM ({TOP_REVENUE_DATES_SQL})
+UNION ALL {REVENUE_REMAINDER_SQL}
+"""
+
+REVENUE_SHARE_SQL = f"""
+SELECT date, ventes,
+       CAST(ventes AS DOUBLE) / NULLIF(CAST(SUM(ventes) OVER () AS DOUBLE), 0) AS share
+FROM ({TOP_DATES_WITH_OTHER_SQL})
+"""
+
+REVENUE_PER_CLIENT_TYPE_SQL = f"""
+SELECT date, client_id, product_type, CAST(SUM(revenue) AS DECIMAL(38,2)) AS ventes
+FROM ({JOINED_SALES_SQL}) GROUP BY date, client_id, product_type
+"""
+
+DISTINCT_PRODUCT_TYPES_SQL = "SELECT DISTINCT product_type FROM products"
+
+CLIENT_REVENUE_PIVOT_SQL = f"""
+SELECT client_id,
+       CAST(SUM(CASE WHEN product_type = 'MEUBLE' THEN revenue END) AS DECIMAL(38,2)) AS ventes_meuble,
+       CAST(SUM(CASE WHEN product_type = 'DECO' THEN revenue END) AS DECIMAL(38,2)) AS ventes_deco
+FROM ({JOINED_SALES_SQL}) GROUP BY client_id
+"""
+
+REVENUE_PER_DAY_SQL = f"""
+SELECT CAST(date AS DATE) AS day, CAST(SUM(revenue) AS DECIMAL(38,2)) AS ventes
+FROM ({JOINED_SALES_SQL}) GROUP BY CAST(date AS DATE)
+"""
+
+TOP_DAYS_WITH_OTHER_SQL = f"""
+WITH per_day AS ({REVENUE_PER_DAY_SQL}),
+     top AS (SELECT * FROM per_day ORDER BY ventes DESC NULLS LAST, day ASC NULLS LAST LIMIT 5)
+SELECT strftime(day, '%Y-%m-%d') AS day, ventes FROM top
+UNION ALL
+SELECT 'Other' AS day, CAST(SUM(ventes) AS DECIMAL(38,2)) FROM per_day WHERE day NOT IN (SELECT day FROM top)
+"""
