@@ -25,14 +25,17 @@ def stream_exact_mentions(spark: SparkSession, drugs: DataFrame, source: str, ou
                           checkpoint_dir: str, until_done: bool = True) -> DataFrame:
     """Exact article mentions appended to a Parquet table as batches of article rows arrive.
 
-    A stream-static join with the dictionary; Spark's file sink commits each
-    batch once, and the checkpoint lets a restarted job resume where it stopped.
+    Each micro-batch is matched as a table against the static dictionary and
+    written to its own folder; the checkpoint lets a restarted job resume
+    where it stopped, and a replayed batch overwrites its own folder.
     """
-    articles = P.tag(P.publications_from_fields(file_stream(spark, source, ARTICLE_FIELDS)), schemas.PUBMED)
-    mentions = M.exact_mentions(drugs, articles)
-    run(mentions.writeStream.format("parquet").outputMode("append").option("path", output_dir),
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        articles = P.tag(P.publications_from_fields(batch), schemas.PUBMED)
+        write_batch(M.exact_mentions(drugs, articles), output_dir, batch_id)
+
+    run(file_stream(spark, source, ARTICLE_FIELDS).writeStream.foreachBatch(batches(handle)),
         checkpoint_dir, until_done)
-    return spark.read.schema(schemas.MENTION).parquet(output_dir)
+    return read_batches(spark, output_dir, schemas.MENTION)
 
 
 def stream_fuzzy_mentions(spark: SparkSession, drugs: DataFrame, source: str, output_dir: str,
