@@ -156,6 +156,25 @@ def client_revenue_pivot(joined: DataFrame, furniture: str = FURNITURE, decorati
     )
 
 
+def late_lines_by_export(lines: DataFrame, late_after_days: int = 7) -> DataFrame:
+    """Per export file: its lines, the lines exported more than ``late_after_days`` after their sale, and their revenue.
+
+    ``lines`` are typed sales lines with ``source_file`` kept; the export day
+    is the ``yyyy-MM-dd`` in the file name. Lines with an unknown sale time
+    are counted but never late. One aggregation per file, combined map-side.
+    """
+    revenue = lines if "revenue" in lines.columns else line_revenue(lines)
+    export_day = F.to_date(F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    delay = F.datediff(F.col("export_day"), F.to_date("date"))
+    late = delay > F.lit(int(late_after_days))
+    return (revenue.withColumn("export_day", F.when(F.col("source_file").rlike(r"\d{4}-\d{2}-\d{2}"), export_day))
+            .groupBy("source_file", "export_day")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count(F.when(late, F.lit(1))).alias("late_lines"),
+                 F.sum(F.when(late, F.col("revenue"))).cast(REVENUE).alias("late_revenue"),
+                 F.max(delay).cast("int").alias("max_delay_days")))
+
+
 def distinct_product_types(products: DataFrame) -> DataFrame:
     """The dimension's distinct product types, a null one included; case and spaces count."""
     return products.select("product_type").distinct()
@@ -186,6 +205,6 @@ def client_report(spark: SparkSession, joined: DataFrame) -> DataFrame:
 __all__ = [
     "line_revenue", "sales_with_products", "revenue_by", "revenue_per_date", "revenue_per_day",
     "revenue_per_client_type", "top_revenue", "outside_top", "remainder", "remainder_from_totals", "top_with_other", "with_share",
-    "client_revenue_pivot", "distinct_product_types", "register_sales_views", "daily_report",
+    "client_revenue_pivot", "distinct_product_types", "late_lines_by_export", "register_sales_views", "daily_report",
     "client_report",
 ]

@@ -98,6 +98,17 @@ def top_days_with_other(spark: SparkSession, tables_dir: str, k: int = 5) -> Dat
     return S.top_with_other(revenue_per_day(spark, tables_dir), "day", k, render=day_label)
 
 
+def late_sales_by_export(spark: SparkSession, tables_dir: str, late_after_days: int = 7) -> DataFrame:
+    """Per export file, how many lines (and how much revenue) arrived more than a week after the sale.
+
+    Two-digit sale dates are read day first here: the export files are named
+    by export day and their on-time lines carry that same day as dd/MM/yy.
+    """
+    raw = read_table(spark, tables_dir, "transactions", spread_out=True)
+    typed = src.transactions_from_fields(raw, src.DAY_FIRST, keep=["source_file"])
+    return S.late_lines_by_export(typed, late_after_days)
+
+
 def sales_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the named sales views and read per-date revenue back through its name."""
     S.register_sales_views(spark, _joined(spark, tables_dir))
@@ -208,3 +219,22 @@ SELECT strftime(day, '%Y-%m-%d') AS day, ventes FROM top
 UNION ALL
 SELECT 'Other' AS day, CAST(SUM(ventes) AS DECIMAL(38,2)) FROM per_day WHERE day NOT IN (SELECT day FROM top)
 """
+
+LATE_SALES_BY_EXPORT_SQL = r"""
+WITH typed AS (
+  SELECT source_file,
+         CAST(CASE WHEN regexp_full_match(prod_price, '-?[0-9]+(\.[0-9]{1,2})?')
+                   THEN TRY_CAST(prod_price AS DECIMAL(18,2)) END * prod_qty AS DECIMAL(38,2)) AS revenue,
+         CASE WHEN regexp_full_match(date, '[0-9]{2}/[0-9]{2}/[0-9]{2}')
+                   THEN try_strptime(substr(date, 1, 6) || '20' || substr(date, 7, 2), '%d/%m/%Y')
+              WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                   THEN try_strptime(date, '%Y-%m-%d %H:%M:%S') END AS date,
+         TRY_CAST(regexp_extract(source_file, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS export_day
+  FROM transactions
+), timed AS (SELECT *, date_diff('day', CAST(date AS DATE), export_day) AS delay FROM typed)
+SELECT source_file, export_day, COUNT(*) AS lines,
+       COUNT(CASE WHEN delay > 7 THEN 1 END) AS late_lines,
+       CAST(SUM(CASE WHEN delay > 7 THEN revenue END) AS DECIMAL(38,2)) AS late_revenue,
+       CAST(MAX(delay) AS INTEGER) AS max_delay_days
+FROM timed GROUP BY source_file, export_day
+"""

@@ -39,20 +39,21 @@ def rename_transactions(raw: DataFrame) -> DataFrame:
     )
 
 
-def transactions_from_fields(raw: DataFrame, two_digit_year: str = YEAR_FIRST) -> DataFrame:
+def transactions_from_fields(raw: DataFrame, two_digit_year: str = YEAR_FIRST,
+                             keep: Sequence[str] = ()) -> DataFrame:
     """Typed sales lines: canonical names, plain-decimal prices, parsed sale times.
 
     A price that is not a plain decimal number with at most two decimals
     (``12,50``, ``N/A``, ``€19.90``) is null, as is a sale time in no known
-    format. Repeated lines are kept.
+    format. Repeated lines are kept. ``keep`` names raw columns to carry along.
     """
-    renamed = rename_transactions(raw)
-    return renamed.select(
-        F.col("order_id").cast("bigint"), F.col("client_id").cast("bigint"),
-        F.col("product_id").cast("bigint"),
-        plain_price(F.col("product_price").cast("string")).alias("product_price"),
-        F.col("product_quantity").cast("bigint"),
+    return raw.select(
+        F.col("order_id").cast("bigint").alias("order_id"), F.col("client_id").cast("bigint").alias("client_id"),
+        F.col("prod_id").cast("bigint").alias("product_id"),
+        plain_price(F.col("prod_price").cast("string")).alias("product_price"),
+        F.col("prod_qty").cast("bigint").alias("product_quantity"),
         parse_dates(F.col("date").cast("string"), sale_time_formats(two_digit_year)).alias("date"),
+        *[F.col(name) for name in keep],
     )
 
 
