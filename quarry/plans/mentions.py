@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,9 +50,14 @@ def _article_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "article_files", spread_out=True)
 
 
+def _report(spark: SparkSession, rejected: DataFrame, name: str) -> None:
+    sinks.write_quarantine(rejected, f"{new_run_dir(spark, name)}/rejected")
+
+
 def read_pubmed_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows of the landed ``.json`` files: one per array element, month-first dates."""
-    rows, _ = AF.read_pubmed_json(_article_files(spark, tables_dir))
+    """Rows of the landed ``.json`` files, month-first dates; invalid files are reported with a reason."""
+    rows, rejected = AF.read_pubmed_json(_article_files(spark, tables_dir))
+    _report(spark, rejected, "pubmed-json")
     return rows
 
 
@@ -62,7 +68,14 @@ def read_pubmed_json_rejected(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def read_pubmed_auto(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows of every landed file read by its suffix; unreadable and refused files give none."""
+    """Rows of every landed file read by its suffix; refused and unreadable files are reported."""
+    rows, rejected = AF.read_pubmed_auto(_article_files(spark, tables_dir))
+    _report(spark, rejected, "pubmed-files")
+    return rows
+
+
+def file_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of every readable landed file, without writing a report."""
     rows, _ = AF.read_pubmed_auto(_article_files(spark, tables_dir))
     return rows
 
@@ -85,7 +98,7 @@ def articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Articles of the landed files tagged ``PUBMED``."""
-    return P.tag(read_pubmed_auto(spark, tables_dir).drop("file_id"), schemas.PUBMED)
+    return P.tag(file_rows(spark, tables_dir).drop("file_id"), schemas.PUBMED)
 
 
 def read_multi_path(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +113,7 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 
 def union_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Article rows (dates day first) and landed-file articles (dates by file format) as one bag."""
-    return read_pubmed_csv(spark, tables_dir).unionByName(read_pubmed_auto(spark, tables_dir).drop("file_id"))
+    return read_pubmed_csv(spark, tables_dir).unionByName(file_rows(spark, tables_dir).drop("file_id"))
 
 
 def conform_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -326,17 +339,21 @@ def mentions_job(spark: SparkSession, tables_dir: str, output_dir: str, exact: b
     Writes ``output_dir/quarantine`` (Parquet: file_id, path, reason) and
     ``output_dir/mentions`` (JSON Lines), and returns the mentions read back.
     """
-    files = _article_files(spark, tables_dir)
-    file_rows, rejected = AF.read_pubmed_auto(files)
-    sinks.write_quarantine(rejected, f"{output_dir}/quarantine")
-    publications = union_all([trials(spark, tables_dir), articles(spark, tables_dir),
-                              P.tag(file_rows.drop("file_id"), schemas.PUBMED)])
-    drugs = read_drugs_csv(spark, tables_dir)
-    if exact:
-        found = M.exact_mentions(drugs, publications)
-    else:
-        found = M.fuzzy_mentions(drugs, publications, threshold)
-    sinks.write_mentions_jsonl(found, f"{output_dir}/mentions")
+    # Both the quarantine and the mentions read the parsed files: parse them once.
+    files = _article_files(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        landed, rejected = AF.read_pubmed_auto(files)
+        sinks.write_quarantine(rejected, f"{output_dir}/quarantine")
+        publications = union_all([trials(spark, tables_dir), articles(spark, tables_dir),
+                                  P.tag(landed.drop("file_id"), schemas.PUBMED)])
+        drugs = read_drugs_csv(spark, tables_dir)
+        if exact:
+            found = M.exact_mentions(drugs, publications)
+        else:
+            found = M.fuzzy_mentions(drugs, publications, threshold)
+        sinks.write_mentions_jsonl(found, f"{output_dir}/mentions")
+    finally:
+        files.unpersist()
     return sinks.read_mentions_jsonl(spark, f"{output_dir}/mentions")
 
 

@@ -151,3 +151,16 @@ def test_transactions_csv_round_trip(spark, sf001):
     assert header.strip() == "order_id,client_id,product_id,product_price,product_quantity,date"
     assert multiset(src.read_transactions_csv(spark, path)) == multiset(typed)
     assert typed.where(F.col("date").isNull()).count() > 0
+
+
+def test_registered_readers_report_rejected_files(spark, sf001):
+    import glob
+
+    root = spark.conf.get("spark.checkpoint.dir")
+    before = set(glob.glob(os.path.join(root, "pubmed-files-*")))
+    rows = PM.read_pubmed_auto(spark, sf001)
+    after = set(glob.glob(os.path.join(root, "pubmed-files-*"))) - before
+    assert len(after) == 1
+    report = spark.read.parquet(os.path.join(after.pop(), "rejected"))
+    assert multiset(report) == multiset(PM.article_files_rejected(spark, sf001))
+    assert rows.count() == PM.file_rows(spark, sf001).count()
