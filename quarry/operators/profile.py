@@ -42,7 +42,7 @@ from pyspark.sql.types import (
 QUARTILES = (0.25, 0.5, 0.75)
 BUCKETS = 1024
 # A range holding at most this many values is finished by sorting them on the driver.
-FEW = 4096
+FEW = 16384
 
 PROFILE = StructType([
     StructField("column", StringType()),
@@ -85,16 +85,22 @@ def _split_columns(df: DataFrame) -> tuple[list[str], list[str], list[str]]:
 
 
 def _long_numbers(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """``(column, value)`` rows of the numeric and time columns, nulls dropped."""
-    pairs = [F.struct(F.lit(n).alias("column"), _as_double(df, n).alias("value")) for n in names]
+    """``(column, value)`` rows of the numeric and time columns, nulls dropped; ``column`` is its index."""
+    pairs = [F.struct(F.lit(i).alias("column"), _as_double(df, n).alias("value")) for i, n in enumerate(names)]
     return df.select(F.explode(F.array(*pairs)).alias("p")).select("p.column", "p.value").where(
         F.col("value").isNotNull())
 
 
-def _moments(long: DataFrame) -> DataFrame:
-    return long.groupBy("column").agg(
-        F.count("value").alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
+def _moments(df: DataFrame, names: Sequence[str]) -> list[dict]:
+    """Count, mean, sample deviation, min and max of every column in one pass over the wide table."""
+    aggregates = []
+    for i, name in enumerate(names):
+        value = _as_double(df, name)
+        aggregates += [F.count(value).alias(f"c{i}"), F.avg(value).alias(f"a{i}"),
+                       F.stddev_samp(value).alias(f"s{i}"), F.min(value).alias(f"l{i}"), F.max(value).alias(f"h{i}")]
+    row = df.agg(*aggregates).first()
+    return [{"column": i, "count": row[f"c{i}"], "mean": row[f"a{i}"], "std": row[f"s{i}"],
+             "min": row[f"l{i}"], "max": row[f"h{i}"]} for i in range(len(names))]
 
 
 def _values_at_ranks(long: DataFrame, targets: dict[tuple[str, int], tuple[float, float]],
@@ -110,7 +116,7 @@ def _values_at_ranks(long: DataFrame, targets: dict[tuple[str, int], tuple[float
     while len(found) < len(state):
         ranges = sorted({(c, lo, hi) for (c, k), (lo, hi, _) in state.items() if (c, k) not in found})
         table = spark.createDataFrame([(i, c, lo, hi) for i, (c, lo, hi) in enumerate(ranges)],
-                                      "range long, column string, lo double, hi double")
+                                      "range long, column int, lo double, hi double")
         width = (F.col("hi") - F.col("lo")) / F.lit(float(buckets))
         bucket = F.least(F.floor((F.col("value") - F.col("lo")) / width), F.lit(buckets - 1)).cast("int")
         inside = long.join(F.broadcast(table), "column").where(
@@ -136,7 +142,7 @@ def _values_at_ranks(long: DataFrame, targets: dict[tuple[str, int], tuple[float
                     break
                 seen += row["n"]
         if to_sort:
-            small = spark.createDataFrame(to_sort, "column string, k long, lo double, hi double, below long")
+            small = spark.createDataFrame(to_sort, "column int, k long, lo double, hi double, below long")
             picked = (long.join(F.broadcast(small), "column")
                       .where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
                       .groupBy("column", "k", "below").agg(F.sort_array(F.collect_list("value")).alias("vs"))
@@ -201,25 +207,26 @@ def profile(df: DataFrame, approx: bool = False, quartiles: Sequence[float] = QU
     if numeric:
         long = _long_numbers(df, numeric)
         if approx:
-            stats = long.groupBy("column").agg(
+            stats = [dict(r.asDict(), column=r["column"]) for r in long.groupBy("column").agg(
                 F.count("value").alias("count"), F.avg("value").alias("mean"),
                 F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"),
-                F.percentile_approx("value", list(quartiles), 10000).alias("qs")).collect()
+                F.percentile_approx("value", list(quartiles), 10000).alias("qs")).collect()]
             qs = {r["column"]: list(r["qs"]) for r in stats}
         else:
+            stats = [r for r in _moments(df, numeric) if r["count"]]
             # The ranges are narrowed over several passes; keep the long form
             # (spilling to disk as needed) instead of re-reading the table each time.
             long = long.persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                stats = _moments(long).collect()
                 qs = _quartiles(long, stats, quartiles)
             finally:
                 long.unpersist()
         seen = set()
         for r in stats:
-            seen.add(r["column"])
-            std = r["std"] if r["column"] in numbers else None
-            rows.append((r["column"], r["count"], None, None, None, r["mean"], std, r["min"],
+            name = numeric[r["column"]]
+            seen.add(name)
+            std = r["std"] if name in numbers else None
+            rows.append((name, r["count"], None, None, None, r["mean"], std, r["min"],
                          *qs.get(r["column"], [None] * len(quartiles)), r["max"]))
         rows += _empty_numbers([n for n in numeric if n not in seen])
     numeric_rows = spark.createDataFrame(rows, PROFILE)
