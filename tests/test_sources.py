@@ -164,3 +164,39 @@ def test_registered_readers_report_rejected_files(spark, sf001):
     report = spark.read.parquet(os.path.join(after.pop(), "rejected"))
     assert multiset(report) == multiset(PM.article_files_rejected(spark, sf001))
     assert rows.count() == PM.file_rows(spark, sf001).count()
+
+
+def test_csv_file_readers(spark):
+    folder = tempfile.mkdtemp(prefix="quarry-files-")
+    trials = os.path.join(folder, "trials.csv")
+    with open(trials, "w", encoding="utf-8") as handle:
+        handle.write('id,scientific_title,date,journal\n'
+                     'NCT1,"A ""quoted"" title,\nover two lines",27 April 2020,J\n'
+                     ',Blank id,01/03/2020,\n'
+                     'NCT3,Caf\\xc3\\x28 ô,2020-01-01,K')
+    got = [tuple(r) for r in P.read_trials_csv(spark, trials).orderBy("title").collect()]
+    assert got == [("NCT1", 'A "quoted" title,\nover two lines', dt.datetime(2020, 4, 27), "J"),
+                   (None, "Blank id", dt.datetime(2020, 3, 1), None),
+                   ("NCT3", "Caf\\xc3\\x28 ô", dt.datetime(2020, 1, 1), "K")]
+    drugs = os.path.join(folder, "drugs.csv")
+    with open(drugs, "w", encoding="utf-8") as handle:
+        handle.write("atccode,drug\nA04AD,DIPHENHYDRAMINE\n6302001,ISOPRENALINE")
+    assert [tuple(r) for r in P.read_drugs_csv(spark, drugs).collect()] == [
+        ("A04AD", "DIPHENHYDRAMINE"), ("6302001", "ISOPRENALINE")]
+    sales_file = os.path.join(folder, "transactions.csv")
+    with open(sales_file, "w", encoding="utf-8") as handle:
+        handle.write("date,order_id,client_id,prod_id,prod_price,prod_qty\n28/08/23,1,999,490756,50,1\n"
+                     "2020-01-01 10:00:00,2,845,389728,12.5,2\n")
+    typed = [tuple(r) for r in src.read_raw_transactions_csv(spark, sales_file).collect()]
+    assert typed == [(1, 999, 490756, decimal_of("50.00"), 1, dt.datetime(2028, 8, 23)),
+                     (2, 845, 389728, decimal_of("12.50"), 2, dt.datetime(2020, 1, 1, 10))]
+    products_file = os.path.join(folder, "products.csv")
+    with open(products_file, "w", encoding="utf-8") as handle:
+        handle.write("product_id,product_type,product_name\n490756,MEUBLE,Chaise\n389728,DECO,Boule de Noël\n")
+    assert [tuple(r) for r in src.read_products_csv(spark, products_file).collect()] == [
+        (490756, "MEUBLE", "Chaise"), (389728, "DECO", "Boule de Noël")]
+
+
+def decimal_of(text):
+    import decimal
+    return decimal.Decimal(text)
