@@ -17,8 +17,8 @@ from quarry.functions.values import plain_price
 from quarry.schemas import PRODUCT, TRANSACTION
 
 # Sale-time formats. Two-digit-year dates NN/NN/NN are ambiguous; the default
-# reads them year first, as the original fact table's tool inferred them
-# (28/08/23 is 2028-08-23). ``dd/MM/yy`` is the likely intent of the exports.
+# reads them year first (28/08/23 is 2028-08-23), as earlier typed copies of
+# the fact table read them. ``dd/MM/yy`` matches the export file names.
 YEAR_FIRST = "yy/MM/dd"
 DAY_FIRST = "dd/MM/yy"
 FULL_TIMESTAMP = "yyyy-MM-dd HH:mm:ss"

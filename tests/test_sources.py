@@ -77,7 +77,7 @@ def test_csv_files(spark):
 
 
 def brute_force_files(pdf):
-    """Reads landed bodies with Python's csv and json modules, as the reference for the Spark parser."""
+    """Reads landed bodies with Python's csv and json modules: the expected result of the Spark parser."""
     rows, bad = [], []
     for _, f in pdf.iterrows():
         if f.path.endswith(".json"):
