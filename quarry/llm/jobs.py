@@ -4,10 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm import byte_bpe
+from quarry.llm import byte_bpe, packing, sharding
 from quarry.sources.tables import read_table
 
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts of all documents, with digests of the ids and of the bytes decoded from them."""
     return byte_bpe.text_digests(read_table(spark, tables_dir, "documents"))
+
+
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 2048 tokens."""
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"))
+
+
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 40 shards of nearly equal bytes, copies of a text together."""
+    return sharding.shard_documents(read_table(spark, tables_dir, "documents"))
