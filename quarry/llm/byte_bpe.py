@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.encoding import encode_texts, vocabulary_file
+from quarry.llm.encoding import TEXTS_AT_ONCE, encode_texts, vocabulary_file
 
 #: How texts are cut before merging: contractions, letters, numbers, other symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -70,22 +70,22 @@ def tokenizer_json(content: str) -> str:
 
 
 @lru_cache(maxsize=2)
-def token_bytes(content: str) -> list[bytes]:
-    """The bytes of each token id."""
+def token_bytes(content: str) -> np.ndarray:
+    """The bytes of each token id, as an array of objects."""
     ranks = read_ranks(content)
-    table = [b""] * (max(ranks.values()) + 1)
+    table = np.full(max(ranks.values()) + 1, b"", dtype=object)
     for token, rank in ranks.items():
         table[rank] = token
     return table
 
 
-def character_spans(ids: bytes, table: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def character_spans(ids: bytes, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and one-past-last character of each token in the decoded text.
 
     A token that holds only a part of a character's bytes covers that whole
     character, so neighbours that share a split character overlap by one.
     """
-    tokens = [table[i] for i in np.frombuffer(ids, dtype="<u4").tolist()]
+    tokens = table[np.frombuffer(ids, dtype="<u4")].tolist()
     data = np.frombuffer(b"".join(tokens), dtype=np.uint8)
     ends = np.cumsum([len(token) for token in tokens], dtype=np.int64)
     if not len(ends):
@@ -109,8 +109,8 @@ def encode_column(documents: DataFrame, key: str = "doc_id", text: str = "text",
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                rows = batch.slice(start, 1000)
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                rows = batch.slice(start, TEXTS_AT_ONCE)
                 ids = encode_texts(rows.column(1).to_pylist(), CHUNK_START.split, definition)
                 columns = {"key": rows.column(0), "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()),
                            "ids": pa.array(ids, pa.binary())}
@@ -135,11 +135,11 @@ def decode_column(encoded: DataFrame, key: str = "doc_id", ids: str = "ids", fol
     content = vocabulary_file(rank_file, folder)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup = token_bytes(content).__getitem__
+        table = token_bytes(content)
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                rows = batch.slice(start, 1000)
-                decoded = [None if x is None else b"".join(map(lookup, np.frombuffer(x, dtype="<u4").tolist()))
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                rows = batch.slice(start, TEXTS_AT_ONCE)
+                decoded = [None if x is None else b"".join(table[np.frombuffer(x, dtype="<u4")].tolist())
                            for x in (value.as_py() for value in rows.column(at))]
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(decoded, pa.binary())],
                                                  names=[*rows.schema.names, "decoded"])

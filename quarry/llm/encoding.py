@@ -13,6 +13,9 @@ from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
+#: Texts in work at once, so that a run of very long ones stays small in memory.
+TEXTS_AT_ONCE = 100
+
 #: Remembered chunks per worker: about 200 bytes each, in two generations.
 MEMO_CHUNKS = 400_000
 

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.encoding import encode_texts, vocabulary_file
+from quarry.llm.encoding import TEXTS_AT_ONCE, encode_texts, vocabulary_file
 from quarry.llm.storage import numbered, stored
 
 CAPACITY = 2048
@@ -62,8 +62,8 @@ def token_pieces(documents: DataFrame, key: str = "doc_id", text: str = "text",
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                rows = batch.slice(start, 1000)
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                rows = batch.slice(start, TEXTS_AT_ONCE)
                 ids = [x + END_OF_DOCUMENT for x in encode_texts(rows.column(1).to_pylist(), SPACE.split, definition)]
                 pieces = [(row, at // step, at // 4, x[at:at + step])
                           for row, x in enumerate(ids) for at in range(0, len(x), step)]
