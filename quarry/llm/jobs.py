@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm import byte_bpe, packing, sharding
+from quarry.llm import byte_bpe, packing, quality, sharding
 from quarry.sources.tables import read_table
 
 
@@ -21,3 +21,8 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in 40 shards of nearly equal bytes, copies of a text together."""
     return sharding.shard_documents(read_table(spark, tables_dir, "documents"))
+
+
+def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts of all documents and whether each is kept."""
+    return quality.judge(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
