@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm import byte_bpe, packing, quality, sharding
+from quarry.llm import byte_bpe, language, packing, quality, sharding
 from quarry.sources.tables import read_table
 
 
@@ -26,3 +26,8 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts of all documents and whether each is kept."""
     return quality.judge(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    return language.identify_held_out(read_table(spark, tables_dir, "documents"))
