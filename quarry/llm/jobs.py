@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm import byte_bpe, language, packing, quality, sharding
+from quarry.llm import byte_bpe, html_text, language, packing, quality, sharding
 from quarry.sources.tables import read_table
 
 
@@ -31,3 +31,8 @@ def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of them."""
     return language.identify_held_out(read_table(spark, tables_dir, "documents"))
+
+
+def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract(read_table(spark, tables_dir, "pages"))
