@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.encoding import TEXTS_AT_ONCE, encode_texts, vocabulary_file
+from quarry.llm.encoding import TEXTS_AT_ONCE, byte_characters, encode_texts, vocabulary_file
 
 #: How texts are cut before merging: contractions, letters, numbers, other symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -29,18 +29,6 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 CHUNK_START = re.compile(r"(?= \S)")
 
 
-@lru_cache(maxsize=1)
-def byte_characters() -> list[str]:
-    """The printable character that stands for each byte.
-
-    Printable Latin-1 bytes stand for themselves; the rest take the
-    characters from U+0100 on, in byte order.
-    """
-    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    hidden = [byte for byte in range(256) if byte not in shown]
-    return [chr(byte) if byte in shown else chr(0x100 + hidden.index(byte)) for byte in range(256)]
-
-
 def read_ranks(content: str) -> dict[bytes, int]:
     """Token bytes and ranks from the text of a rank file."""
     pairs = (line.split() for line in content.splitlines() if line.strip())

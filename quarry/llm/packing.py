@@ -49,6 +49,11 @@ Configurations = Counter[tuple[int, ...]]
 SPACE = re.compile(r"[ \n]+")
 
 
+def chunks(text: str) -> list[str]:
+    """The text cut at white space, which this vocabulary drops, as it drops letter case."""
+    return SPACE.split(text.lower() if text.isascii() else text)
+
+
 def token_pieces(documents: DataFrame, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY,
                  folder: str | None = None, vocabulary: str = WORD_VOCABULARY, with_ids: bool = False) -> DataFrame:
     """``(key, piece, start, length, ids_crc32)``: the token ids of each document, cut every ``capacity`` tokens.
@@ -64,7 +69,7 @@ def token_pieces(documents: DataFrame, key: str = "doc_id", text: str = "text",
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 rows = batch.slice(start, TEXTS_AT_ONCE)
-                ids = [x + END_OF_DOCUMENT for x in encode_texts(rows.column(1).to_pylist(), SPACE.split, definition)]
+                ids = [x + END_OF_DOCUMENT for x in encode_texts(rows.column(1).to_pylist(), chunks, definition)]
                 pieces = [(row, at // step, at // 4, x[at:at + step])
                           for row, x in enumerate(ids) for at in range(0, len(x), step)]
                 owner, number, first, parts = zip(*pieces)
