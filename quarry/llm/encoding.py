@@ -16,7 +16,7 @@ from itertools import chain
 import numpy as np
 
 #: Texts in work at once, so that a run of very long ones stays small in memory.
-TEXTS_AT_ONCE = 100
+TEXTS_AT_ONCE = 250
 
 #: Remembered chunks per worker: about 200 bytes each, in two generations.
 MEMO_CHUNKS = 400_000

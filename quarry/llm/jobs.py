@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm import byte_bpe, html_text, language, packing, quality, sharding
+from quarry.llm import byte_bpe, html_text, jaccard, language, packing, quality, sharding, substrings
 from quarry.sources.tables import read_table
 
 
@@ -36,3 +36,13 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract(read_table(spark, tables_dir, "pages"))
+
+
+def remove_copied_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words each document loses as copies from earlier documents, and a digest of the rest."""
+    return substrings.copied_word_report(read_table(spark, tables_dir, "documents"))
+
+
+def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classes of documents whose sets of 3-word shingles are at least 90 % alike."""
+    return jaccard.similar_documents(read_table(spark, tables_dir, "documents"), gram=3, percent=90)
