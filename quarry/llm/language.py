@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 PIECE_MODEL = "piece_bpe_32k.model"
 
 #: Learned from at most so many texts of each language, taken in the order of a hash of their ids.
-TEXTS_PER_LANGUAGE = 2000
+TEXTS_PER_LANGUAGE = 1000
 
 #: Added to every piece's count, so that no piece is impossible in a language.
 SMOOTHING = 0.1
@@ -101,8 +101,9 @@ def learn(texts: DataFrame, folder: str | None = None, per_language: int = TEXTS
     model = read_piece_model(folder)
     processor = piece_processor(model)
     drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = texts.where("text IS NOT NULL AND lang IS NOT NULL").select(
-        "lang", "text", F.row_number().over(drawn).alias("_drawn")).where(F.col("_drawn") <= per_language)
+    known = texts.where("text IS NOT NULL AND lang IS NOT NULL")
+    chosen = known.select("doc_id", "lang", F.row_number().over(drawn).alias("_drawn")).where(F.col("_drawn") <= per_language)
+    sample = known.join(F.broadcast(chosen.select(F.col("doc_id").alias("_chosen"))), F.col("doc_id") == F.col("_chosen"), "left_semi")
     counts = piece_counts(sample, model).toPandas()
     languages = sorted(counts["lang"].unique())
     table = np.full((processor.get_piece_size(), len(languages)), SMOOTHING)
