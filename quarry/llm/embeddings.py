@@ -8,8 +8,7 @@ that depends on nothing else. Pairs whose bound stays below the threshold
 are dismissed, and the others are computed exactly.
 
 Pairs are formed only where codes agree on one of several bands of bits.
-Vectors with different labels never meet. A bucket too large for one task is
-cut in chunks, and every two chunks are compared by a task of their own.
+Vectors with different labels never meet.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected
-from quarry.llm.runs import whole_runs
+from quarry.llm.runs import tiled, whole_runs
 from quarry.llm.storage import stored
 
 THRESHOLD = 0.93
@@ -115,18 +114,12 @@ def reached_from(linked: np.ndarray) -> np.ndarray:
 def links(encoded: DataFrame, threshold: float) -> DataFrame:
     """``(vec_id, links, other)``: counts to be added up per vector, and links that connect what all links connect."""
     key = encoded.schema["vec_id"].dataType.simpleString()
-    placed = encoded.select("*", F.posexplode("bands").alias("band", "value"))
-    bucket = F.xxhash64("label", "size", "band", "value")
-    counts = placed.groupBy(bucket.alias("_bucket")).agg(F.ceil(F.count(F.lit(1)) / CHUNK).cast("int").alias("chunks"), F.count(F.lit(1)).alias("rows"))
-    chunk = F.pmod(F.xxhash64("vec_id"), F.col("chunks")).cast("int")
-    dealt = placed.withColumn("bucket", bucket).join(counts.where("rows > 1"), F.col("bucket") == F.col("_bucket")).select(
-        "*", chunk.alias("chunk"), F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"))
-    tiles = dealt.select(F.xxhash64("bucket", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("tile"),
-                         (F.col("chunk") == F.col("other")).alias("same_chunk"), "chunk", "band", "vec_id", "size", "vector", "code", "fit", "bands")
+    placed = encoded.select("vec_id", "label", "size", "vector", "code", "fit", "bands", F.posexplode("bands").alias("band", "value"))
+    tiles = tiled(placed, F.xxhash64("label", "size", "band", "value"), "vec_id", CHUNK).drop("label", "size", "value")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, runs in whole_runs(batches, "tile"):
-            column = {name: table.column(name).to_numpy() for name in ("same_chunk", "chunk", "band", "size", "fit")}
+            column = {name: table.column(name).to_numpy() for name in ("same_chunk", "chunk", "band", "fit")}
             vectors, codes = table.column("vector").to_pylist(), table.column("code").to_pylist()
             bands = table.column("bands").combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
             ids, others, counts = [], [], []

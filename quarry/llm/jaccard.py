@@ -29,8 +29,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected
+from quarry.llm.groups import Groups
 from quarry.llm.storage import stored
-from quarry.llm.words import WORD_BASE, Words, hash_ranges, mix, slices
+from quarry.llm.words import LOWER_CASE, WORD_BASE, Words, hash_ranges, mix, slices
 
 #: Bands of minimum hashes. Sets exactly at the threshold agree on one with chance 1/2 or more.
 BANDS = 20
@@ -45,7 +46,7 @@ def gram_sets(texts: pa.Array, gram: int) -> tuple[np.ndarray, np.ndarray]:
     Letters A-Z count as lower case. A text of fewer words has one n-gram of
     all its words; one without words has none.
     """
-    words = Words(texts, lower=True)
+    words = Words(texts, LOWER_CASE)
     count = np.diff(words.first)
     grams = np.where(count > 0, np.maximum(1, count - gram + 1), 0)
     text = np.repeat(np.arange(len(count)), grams)
@@ -92,25 +93,6 @@ def id_type(documents: DataFrame) -> str:
     return documents.schema["doc_id"].dataType.simpleString()
 
 
-class Groups:
-    """Groups that merge; the smaller one is relabelled."""
-
-    def __init__(self, count: int):
-        self.label = np.arange(count)
-        self.members = {i: [i] for i in range(count)}
-
-    def merge(self, a: int, b: int) -> bool:
-        a, b = int(self.label[a]), int(self.label[b])
-        if a == b:
-            return False
-        if len(self.members[a]) < len(self.members[b]):
-            a, b = b, a
-        moved = self.members.pop(b)
-        self.label[moved] = a
-        self.members[a].extend(moved)
-        return True
-
-
 def similar(shared: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return 100 * shared >= percent * (a + b - shared)
 
@@ -166,15 +148,7 @@ def join_sets(members: np.ndarray, first: np.ndarray, percent: int) -> Iterator[
             others, times = np.unique(np.concatenate(found), return_counts=True)
             near = (100 * sizes[others] >= percent * sizes[a]) & (groups.label[others] != groups.label[a])
             others = others[near][np.argsort(-times[near], kind="stable")]
-            while len(others):
-                # first the likeliest of each group
-                _, ahead = np.unique(groups.label[others], return_index=True)
-                tried = others[np.sort(ahead)]
-                for b in tried[verify(a, tried)].tolist():
-                    if groups.merge(a, b):
-                        yield a, b
-                others = np.delete(others, ahead)
-                others = others[groups.label[others] != groups.label[a]]
+            yield from groups.connect(a, others, verify)
         for x in own:
             lists.setdefault(x, []).append(a)
 

@@ -51,22 +51,27 @@ def hash_ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base:
     return mix((sums[ends] - sums[starts]) * downs[starts] + (ends - starts).astype(np.uint64))
 
 
+#: Which byte each byte counts as: A-Z as a-z.
+LOWER_CASE = np.arange(256, dtype=np.uint8)
+LOWER_CASE[65:91] += 32
+
+
 class Words:
-    """The words of a run of texts.
+    """The words of a run of texts, with bytes read through ``table`` if given.
 
     Word i lies at ``data[starts[i]:ends[i]]``; the words of text t are those
     from ``first[t]`` up to ``first[t + 1]``, and its bytes begin at
     ``offsets[t]``.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, table: np.ndarray | None = None):
         texts = texts.cast(pa.string()).fill_null("")
         _, offsets, data = texts.buffers()
         offsets = np.frombuffer(offsets, dtype=np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
         self.offsets = offsets - offsets[0]
         self.data = np.frombuffer(data or b"", dtype=np.uint8)[offsets[0]:offsets[-1]]
-        if lower:
-            self.data = np.where((self.data >= 65) & (self.data <= 90), self.data + 32, self.data).astype(np.uint8)
+        if table is not None:
+            self.data = table[self.data]
         inside = np.zeros(len(self.data) + 1, dtype=bool)
         inside[:-1] = ~((self.data == 32) | ((self.data >= 9) & (self.data <= 13)))
         before = np.concatenate([[False], inside[:-1]])
