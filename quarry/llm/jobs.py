@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm import byte_bpe, html_text, jaccard, language, packing, quality, sharding, substrings
+from quarry.llm import byte_bpe, embeddings, html_text, jaccard, language, packing, quality, sharding, substrings
 from quarry.sources.tables import read_table
 
 
@@ -46,3 +46,8 @@ def remove_copied_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classes of documents whose sets of 3-word shingles are at least 90 % alike."""
     return jaccard.similar_documents(read_table(spark, tables_dir, "documents"), gram=3, percent=90)
+
+
+def link_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with one label and a cosine of 0.93 or more."""
+    return embeddings.near_duplicates(read_table(spark, tables_dir, "embeddings"))
