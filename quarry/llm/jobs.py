@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm import byte_bpe, embeddings, html_text, jaccard, language, packing, quality, sharding, substrings
+from quarry.llm import byte_bpe, embeddings, html_text, jaccard, language, lines, packing, quality, sharding, substrings
 from quarry.sources.tables import read_table
 
 
@@ -51,3 +51,9 @@ def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings with one label and a cosine of 0.93 or more."""
     return embeddings.near_duplicates(read_table(spark, tables_dir, "embeddings"))
+
+
+def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that came before it, and how many those are."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return lines.remove_repeated_lines(documents)
