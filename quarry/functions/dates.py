@@ -25,14 +25,14 @@ _MONTH_ALTERNATION = "|".join(MONTH_NAMES)
 # Format name -> (whole-text pattern, meaning of each captured group).
 # "yy" is a two-digit year in 2000-2099; "MMMM" an English month name.
 FORMATS: dict[str, tuple[str, tuple[str, ...]]] = {
-    "d MMMM yyyy": (rf"^(\d{{1,2}}) ({_MONTH_ALTERNATION}) (\d{{4}})$", ("d", "MMMM", "yyyy")),
-    "d/M/yyyy": (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", ("d", "M", "yyyy")),
-    "M/d/yyyy": (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", ("M", "d", "yyyy")),
-    "yyyy-MM-dd": (r"^(\d{4})-(\d{2})-(\d{2})$", ("yyyy", "M", "d")),
-    "yyyy-MM-dd HH:mm:ss": (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$",
+    "d MMMM yyyy": (rf"^(\d{{1,2}}) ({_MONTH_ALTERNATION}) (\d{{4}})\z", ("d", "MMMM", "yyyy")),
+    "d/M/yyyy": (r"^(\d{1,2})/(\d{1,2})/(\d{4})\z", ("d", "M", "yyyy")),
+    "M/d/yyyy": (r"^(\d{1,2})/(\d{1,2})/(\d{4})\z", ("M", "d", "yyyy")),
+    "yyyy-MM-dd": (r"^(\d{4})-(\d{2})-(\d{2})\z", ("yyyy", "M", "d")),
+    "yyyy-MM-dd HH:mm:ss": (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z",
                             ("yyyy", "M", "d", "H", "m", "s")),
-    "yy/MM/dd": (r"^(\d{2})/(\d{2})/(\d{2})$", ("yy", "M", "d")),
-    "dd/MM/yy": (r"^(\d{2})/(\d{2})/(\d{2})$", ("d", "M", "yy")),
+    "yy/MM/dd": (r"^(\d{2})/(\d{2})/(\d{2})\z", ("yy", "M", "d")),
+    "dd/MM/yy": (r"^(\d{2})/(\d{2})/(\d{2})\z", ("d", "M", "yy")),
 }
 
 # Publication dates from CSV sources: day first.

@@ -13,7 +13,7 @@ from quarry.schemas import PRICE
 NULL_MARKERS = ("NA", "N/A", "null", "NULL", "NaN", "nan")
 
 # A plain decimal number: optional minus, digits, optional point with one or two decimals.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def empty_to_null(text: Column) -> Column:

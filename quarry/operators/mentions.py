@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import clean_upper_words, upper_words
-from quarry.operators.words import publication_key
+from quarry.operators.matching import passing_pairs
+from quarry.sources.tables import stored
 
 MENTION_COLUMNS = ["drug_id", "drug_name", "publication_type", "publication_id",
                    "publication_title", "publication_date", "publication_journal"]
@@ -35,47 +36,15 @@ def project_mentions(pairs: DataFrame, publication_type: str | Column | None = N
 PUBLICATION = ["source_type", "id", "title", "date", "journal"]
 
 
-def keyed_publications(publications: DataFrame) -> DataFrame:
-    """Publications with ``pub``, a 256-bit digest of the whole row.
-
-    Equal rows share a digest; distinct rows collide with negligible
-    probability. Matching then carries the digest, not the title, through
-    every word of the title: carrying a long title into each of its words
-    would cost words x title bytes.
-    """
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*PUBLICATION)), 256))
-    return publications.select(*PUBLICATION, digest.alias("pub"))
+def dictionary_rows(drugs: DataFrame) -> DataFrame:
+    """Dictionary rows with a name, as ``(drug_id, drug_name)``; repeats stay."""
+    return drugs.where(F.col("name").isNotNull()).select(F.col("id").alias("drug_id"), F.col("name").alias("drug_name"))
 
 
-def word_occurrences(keyed: DataFrame, clean: bool) -> DataFrame:
-    """``(pub, pos, word)``: one row per title word occurrence of every publication row."""
+def word_occurrences(publications: DataFrame, clean: bool) -> DataFrame:
+    """One row per title word, ``word``, beside the publication's columns."""
     words = clean_upper_words(F.col("title")) if clean else upper_words(F.col("title"))
-    return keyed.select("pub", F.posexplode(words).alias("pos", "word"))
-
-
-def dictionary_terms(drugs: DataFrame) -> DataFrame:
-    """Dictionary rows with a name, as ``(drug_id, drug_name, dup)``: each distinct row and its repeats."""
-    return (drugs.where(F.col("name").isNotNull())
-            .groupBy(F.col("id").alias("drug_id"), F.col("name").alias("drug_name"))
-            .agg(F.count(F.lit(1)).alias("dup")))
-
-
-def attach(keyed: DataFrame, matched: DataFrame) -> DataFrame:
-    """Mention rows from ``matched`` = ``(pub, pos, drug_id, drug_name, dup)``, one per matching occurrence.
-
-    Copies of a repeated publication share their digest and word positions,
-    so a publication row's mentions of a dictionary row are its distinct
-    matching positions times the dictionary row's repeats; each copy then
-    gets that many. Only digests, positions and dictionary columns are
-    shuffled; the publication rows meet the (usually much smaller)
-    per-publication counts in one join.
-    """
-    per_pub = (matched.groupBy("pub", "drug_id", "drug_name")
-               .agg((F.count_distinct("pos") * F.max("dup")).cast("int").alias("times")))
-    linked = keyed.join(per_pub, "pub")
-    repeated = linked.select(*PUBLICATION, "drug_id", "drug_name",
-                             F.explode(F.array_repeat(F.lit(1), F.col("times"))).alias("_one"))
-    return project_mentions(repeated)
+    return publications.select(*PUBLICATION, F.explode(words).alias("word"))
 
 
 def exact_mentions(drugs: DataFrame, publications: DataFrame) -> DataFrame:
@@ -83,28 +52,26 @@ def exact_mentions(drugs: DataFrame, publications: DataFrame) -> DataFrame:
 
     ``publications`` are tagged ``(source_type, id, title, date, journal)``.
     The name is compared exactly as stored, so lower-case, padded or
-    multi-word names never match. The dictionary is the small side: Spark
-    broadcasts it when its measured size is under the broadcast threshold
-    and falls back to a skew-aware sort-merge join otherwise.
+    multi-word names never match. Publications are read once: their words
+    meet the dictionary where they are split, as Spark broadcasts it while it
+    is under the broadcast threshold.
     """
-    keyed = keyed_publications(publications)
-    occurrences = word_occurrences(keyed, clean=True)
-    terms = dictionary_terms(drugs)
-    matched = occurrences.join(terms, occurrences["word"] == terms["drug_name"], "inner")
-    return attach(keyed, matched.select("pub", "pos", "drug_id", "drug_name", "dup"))
+    terms = dictionary_rows(drugs)
+    return project_mentions(word_occurrences(publications, clean=True).join(terms, F.col("word") == F.col("drug_name")))
 
 
 def fuzzy_mentions(drugs: DataFrame, publications: DataFrame, threshold: float) -> DataFrame:
-    """Dictionary rows linked to title words (punctuation kept, upper-cased) scoring at least ``threshold``."""
-    from quarry.operators.matching import passing_pairs
+    """Dictionary rows linked to title words (punctuation kept, upper-cased) scoring at least ``threshold``.
 
-    keyed = keyed_publications(publications)
-    occurrences = word_occurrences(keyed, clean=False)
-    passing = passing_pairs(drugs, occurrences.select("word").distinct(), threshold)
-    terms = dictionary_terms(drugs)
-    matched = (occurrences.join(passing, occurrences["word"] == passing["matched_word"], "inner")
-               .join(terms, "drug_name"))
-    return attach(keyed, matched.select("pub", "pos", "drug_id", "drug_name", "dup"))
+    Two passes over the publications: one for their vocabulary, whose passing
+    words are stored with the dictionary rows they stand for, and one that
+    looks every title word up in that table.
+    """
+    vocabulary = publications.select(F.explode(upper_words(F.col("title"))).alias("word")).distinct()
+    links = stored(passing_pairs(drugs, vocabulary, threshold).withColumnRenamed("drug_name", "passing_name")
+                   .join(dictionary_rows(drugs), F.col("passing_name") == F.col("drug_name"))
+                   .select("matched_word", "drug_id", "drug_name"), "fuzzy-links")
+    return project_mentions(word_occurrences(publications, clean=False).join(links, F.col("word") == F.col("matched_word")))
 
 
 def mention_counts_by_drug(mentions: DataFrame) -> DataFrame:
@@ -139,6 +106,33 @@ def drug_mention_dates(mentions: DataFrame) -> DataFrame:
             .agg(F.min("publication_date").alias("first_date"), F.max("publication_date").alias("last_date")))
 
 
-__all__ = ["MENTION_COLUMNS", "project_mentions", "keyed_publications", "word_occurrences", "attach", "dictionary_terms",
-           "exact_mentions", "fuzzy_mentions", "mention_counts_by_drug",
-           "journal_distinct_drugs", "drug_mention_dates", "publication_key"]
+
+def mention_first_journal(mentions: DataFrame) -> DataFrame:
+    """Per dictionary row the publication of its earliest dated mention.
+
+    Of several on that date, the first by type, id, title and journal, nulls
+    last. Dictionary rows without a dated mention have no row.
+    """
+    names = ["publication_date", "publication_type", "publication_id", "publication_title", "publication_journal"]
+    order = F.struct(*[part for name in names for part in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))])
+    first = mentions.where(F.col("publication_date").isNotNull()).groupBy("drug_id", "drug_name").agg(F.min(order).alias("first"))
+    return first.select("drug_id", "drug_name", *[F.col(f"first.{name}").alias(name) for name in (
+        "publication_journal", "publication_type", "publication_id", "publication_title", "publication_date")])
+
+
+def drug_comentions(mentions: DataFrame) -> DataFrame:
+    """Pairs of terms named in one title: publications naming both, and each of the two.
+
+    Repeated publications count once. A title's terms are gathered in one row,
+    bounded by its length and the dictionary, and paired there.
+    """
+    publication = F.sha2(F.to_json(F.struct("publication_type", "publication_id", "publication_title", "publication_date",
+                                            "publication_journal"), {"ignoreNullFields": "false"}), 256)
+    terms = mentions.groupBy(publication.alias("publication")).agg(F.array_sort(F.collect_set("drug_name")).alias("terms"))
+    each = terms.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    pairs = terms.where(F.size("terms") > 1).select("terms", F.posexplode("terms").alias("at", "drug_a")).select(
+        "drug_a", F.explode(F.expr("slice(terms, at + 2, size(terms))")).alias("drug_b"))
+    counted = pairs.groupBy("drug_a", "drug_b").agg(F.count(F.lit(1)).alias("publications"))
+    return (counted.join(each.select(F.col("term").alias("drug_a"), F.col("n").alias("publications_a")), "drug_a")
+            .join(each.select(F.col("term").alias("drug_b"), F.col("n").alias("publications_b")), "drug_b")
+            .select("drug_a", "drug_b", "publications", "publications_a", "publications_b"))

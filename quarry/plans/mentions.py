@@ -7,9 +7,9 @@ bodies. Each function reads what it needs, parses it with the readers in
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ from quarry.session import new_run_dir
 from quarry.sources import article_files as AF
 from quarry.sources import publications as P
 from quarry.sources import sinks
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, stored
 
 THRESHOLD = 0.8
 SCORE_FLOOR = 0.6
@@ -38,52 +38,49 @@ def read_drugs_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_trials_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clinical trials as publications; ``scientific_title`` becomes ``title``; dates day first."""
-    return P.publications_from_fields(read_table(spark, tables_dir, "trials", spread_out=True), dayfirst=True)
+    return P.publications_from_fields(read_table(spark, tables_dir, "trials"), dayfirst=True)
 
 
 def read_pubmed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Article rows as publications; dates day first."""
-    return P.publications_from_fields(read_table(spark, tables_dir, "articles", spread_out=True), dayfirst=True)
+    return P.publications_from_fields(read_table(spark, tables_dir, "articles"), dayfirst=True)
 
 
 def _article_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "article_files", spread_out=True)
+    return read_table(spark, tables_dir, "article_files")
 
 
-def _report(spark: SparkSession, rejected: DataFrame, name: str) -> None:
-    sinks.write_quarantine(rejected, f"{new_run_dir(spark, name)}/rejected")
+def parsed_files(spark: SparkSession, tables_dir: str, only_json: bool = False, report: str | None = None) -> DataFrame:
+    """Rows of the landed files, each read by its suffix and parsed once.
+
+    ``report`` names a folder for the files that were refused or can't be read.
+    """
+    files = _article_files(spark, tables_dir)
+    checked = AF.checked_files(AF.json_files(files) if only_json else files)
+    if report:
+        checked = stored(checked, "parsed-files")
+        sinks.write_quarantine(AF.rejected_files(checked), report)
+    return AF.article_rows(checked)
 
 
 def read_pubmed_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the landed ``.json`` files, month-first dates; invalid files are reported with a reason."""
-    rows, rejected = AF.read_pubmed_json(_article_files(spark, tables_dir))
-    _report(spark, rejected, "pubmed-json")
-    return rows
-
-
-def read_pubmed_json_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ``.json`` files that are not one valid array of objects, with the reason."""
-    _, rejected = AF.read_pubmed_json(_article_files(spark, tables_dir))
-    return rejected
+    return parsed_files(spark, tables_dir, only_json=True, report=f"{new_run_dir(spark, 'pubmed-json')}/rejected")
 
 
 def read_pubmed_auto(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of every landed file read by its suffix; refused and unreadable files are reported."""
-    rows, rejected = AF.read_pubmed_auto(_article_files(spark, tables_dir))
-    _report(spark, rejected, "pubmed-files")
-    return rows
+    return parsed_files(spark, tables_dir, report=f"{new_run_dir(spark, 'pubmed-files')}/rejected")
 
 
 def file_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of every readable landed file, without writing a report."""
-    rows, _ = AF.read_pubmed_auto(_article_files(spark, tables_dir))
-    return rows
+    return parsed_files(spark, tables_dir)
 
 
 def article_files_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed files that were refused or could not be read, with path and reason."""
-    _, rejected = AF.read_pubmed_auto(_article_files(spark, tables_dir))
-    return rejected
+    return AF.rejected_files(AF.checked_files(_article_files(spark, tables_dir)))
 
 
 def trials(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,7 +146,7 @@ def normalize_ids_and_nulls(spark: SparkSession, tables_dir: str,
 
 def title_word_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each article title as its array of whitespace-separated words."""
-    return read_pubmed_csv(spark, tables_dir).select("id", text.words(F.col("title")).alias("words"))
+    return read_table(spark, tables_dir, "articles").select("id", text.words(F.col("title")).alias("words"))
 
 
 def uppercase_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,7 +157,7 @@ def uppercase_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def strip_punctuation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each article title without its ASCII punctuation."""
-    return read_pubmed_csv(spark, tables_dir).select("id", text.strip_punctuation(F.col("title")).alias("stripped"))
+    return read_table(spark, tables_dir, "articles").select("id", text.strip_punctuation(F.col("title")).alias("stripped"))
 
 
 def format_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,6 +241,16 @@ def drug_mention_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.drug_mention_dates(exact_mentions(spark, tables_dir))
 
 
+def mention_first_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per term: journal and publication of its earliest dated mention."""
+    return M.mention_first_journal(exact_mentions(spark, tables_dir))
+
+
+def drug_comentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of terms named in one title, with how many publications name both and each."""
+    return M.drug_comentions(exact_mentions(spark, tables_dir))
+
+
 def unmatchable_drug_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dictionary rows whose name can never equal a cleaned upper-cased title word, with the reason."""
     name = F.col("name")
@@ -332,6 +339,13 @@ def fuzzy_threshold_sweep(spark: SparkSession, tables_dir: str,
 
 # File-to-file jobs ---------------------------------------------------------------------------
 
+def link_and_write(drugs: DataFrame, publications: DataFrame, output_dir: str, exact: bool, threshold: float) -> DataFrame:
+    """Link terms to tagged publications, write ``output_dir/mentions`` as JSON Lines and read it back."""
+    found = M.exact_mentions(drugs, publications) if exact else M.fuzzy_mentions(drugs, publications, threshold)
+    sinks.write_mentions_jsonl(found, f"{output_dir}/mentions")
+    return sinks.read_mentions_jsonl(drugs.sparkSession, f"{output_dir}/mentions")
+
+
 def mentions_job(spark: SparkSession, tables_dir: str, output_dir: str, exact: bool = False,
                  threshold: float = THRESHOLD) -> DataFrame:
     """Read every source, quarantine unreadable article files, link terms, write JSON Lines.
@@ -339,22 +353,31 @@ def mentions_job(spark: SparkSession, tables_dir: str, output_dir: str, exact: b
     Writes ``output_dir/quarantine`` (Parquet: file_id, path, reason) and
     ``output_dir/mentions`` (JSON Lines), and returns the mentions read back.
     """
-    # Both the quarantine and the mentions read the parsed files: parse them once.
-    files = _article_files(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        landed, rejected = AF.read_pubmed_auto(files)
-        sinks.write_quarantine(rejected, f"{output_dir}/quarantine")
-        publications = union_all([trials(spark, tables_dir), articles(spark, tables_dir),
-                                  P.tag(landed.drop("file_id"), schemas.PUBMED)])
-        drugs = read_drugs_csv(spark, tables_dir)
-        if exact:
-            found = M.exact_mentions(drugs, publications)
-        else:
-            found = M.fuzzy_mentions(drugs, publications, threshold)
-        sinks.write_mentions_jsonl(found, f"{output_dir}/mentions")
-    finally:
-        files.unpersist()
-    return sinks.read_mentions_jsonl(spark, f"{output_dir}/mentions")
+    landed = parsed_files(spark, tables_dir, report=f"{output_dir}/quarantine")
+    publications = union_all([trials(spark, tables_dir), articles(spark, tables_dir), P.tag(landed, schemas.PUBMED)])
+    return link_and_write(read_drugs_csv(spark, tables_dir), publications, output_dir, exact, threshold)
+
+
+def read_article_paths(spark: SparkSession, paths: Sequence[str], report: str) -> DataFrame:
+    """Publications of the article files at ``paths``, CSV or JSON by suffix.
+
+    Files that are refused or can't be read whole give no rows; ``report``
+    gets them with path and reason.
+    """
+    checked = stored(AF.checked_files(AF.read_files(spark, paths)), "parsed-files")
+    sinks.write_quarantine(AF.rejected_files(checked), report)
+    return AF.article_rows(checked).drop("file_id")
+
+
+def mentions_from_paths(spark: SparkSession, drugs: Sequence[str], trials: Sequence[str], articles: Sequence[str], output_dir: str,
+                        threshold: float = THRESHOLD, exact: bool = False) -> DataFrame:
+    """From lists of files to mentions: CSV dictionaries and trials, CSV or JSON articles.
+
+    Writes what :func:`mentions_job` writes and returns the mentions read back.
+    """
+    publications = P.tag(P.read_trials_csv(spark, trials), schemas.CLINICAL_TRIAL).unionByName(
+        P.tag(read_article_paths(spark, articles, f"{output_dir}/quarantine"), schemas.PUBMED))
+    return link_and_write(P.read_drugs_csv(spark, drugs), publications, output_dir, exact, threshold)
 
 
 def fuzzy_mentions_job(spark: SparkSession, tables_dir: str, threshold: float = THRESHOLD) -> DataFrame:
@@ -376,10 +399,7 @@ def write_mentions_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def article_files_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed files read by suffix; unreadable and refused files written to a quarantine."""
-    files = _article_files(spark, tables_dir)
-    rows, rejected = AF.read_pubmed_auto(files)
-    sinks.write_quarantine(rejected, f"{new_run_dir(spark, 'article-files')}/quarantine")
-    return rows
+    return parsed_files(spark, tables_dir, report=f"{new_run_dir(spark, 'article-files')}/quarantine")
 
 
 # Reference SQL (DuckDB dialect, over the raw tables registered as views

@@ -13,7 +13,7 @@ from quarry.sources.tables import read_table
 
 def read_transactions_csv(spark: SparkSession, tables_dir: str, two_digit_year: str = src.YEAR_FIRST) -> DataFrame:
     """Typed sales lines: canonical names, decimal prices, parsed sale times."""
-    return src.transactions_from_fields(read_table(spark, tables_dir, "transactions", spread_out=True),
+    return src.transactions_from_fields(read_table(spark, tables_dir, "transactions"),
                                         two_digit_year)
 
 
@@ -104,7 +104,7 @@ def late_sales_by_export(spark: SparkSession, tables_dir: str, late_after_days:
     Two-digit sale dates are read day first here: the export files are named
     by export day and their on-time lines carry that same day as dd/MM/yy.
     """
-    raw = read_table(spark, tables_dir, "transactions", spread_out=True)
+    raw = read_table(spark, tables_dir, "transactions")
     typed = src.transactions_from_fields(raw, src.DAY_FIRST, keep=["source_file"])
     return S.late_lines_by_export(typed, late_after_days)
 

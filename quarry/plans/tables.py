@@ -36,7 +36,7 @@ def sales_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "transactions", spread_out=True)
+    return read_table(spark, tables_dir, "transactions")
 
 
 def validate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

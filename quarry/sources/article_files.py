@@ -13,7 +13,9 @@ each file is one row, so the work spreads over however many files land.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import parse_dates, publication_formats
@@ -27,10 +29,10 @@ JSON_ARTICLES = "array<struct<id:string,title:string,date:string,journal:string>
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
                 "allowUnquotedControlChars": "false", "mode": "PERMISSIVE"}
 
-# One CSV record: runs of unquoted characters and quoted fields, where a quoted
+# One CSV record, ended by LF or CRLF: runs of unquoted characters and quoted fields, where a quoted
 # field may hold doubled quotes and newlines. Possessive quantifiers keep the
 # regular-expression engine from backtracking on long bodies.
-CSV_RECORD = r'(?:[^"\n]++|"(?:[^"]++|"")*+")++'
+CSV_RECORD = r'(?:[^"\r\n]++|\r(?!\n)|"(?:[^"]++|"")*+")++'
 # One field of a record, starting at the record's start or after a comma: quoted, or a
 # run without commas or quotes. The look-behind keeps an empty first field from
 # swallowing the comma after it.
@@ -47,13 +49,8 @@ def _unquote(field: Column) -> Column:
     return empty_to_null(F.when(field.startswith('"'), quoted).otherwise(field))
 
 
-def parse_article_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split landed files into publication rows and rejected files.
-
-    Returns ``(rows, rejected)``: rows are ``(file_id, id, title, date,
-    journal)``, one per record of each readable file, repeats kept; rejected
-    are ``(file_id, path, reason)``. Persist ``files`` first when both are
-    used, or the bodies are parsed twice.
+def checked_files(files: DataFrame) -> DataFrame:
+    """``(file_id, path, is_json, records, reason)``: each file's records, or why it has none.
 
     Each parse step is its own projection, so the optimizer keeps every
     expensive expression (``from_json``, the record split) evaluated once.
@@ -65,15 +62,17 @@ def parse_article_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         path.endswith(JSON_SUFFIX).alias("is_json"), path.endswith(CSV_SUFFIX).alias("is_csv"), body,
     ).select(
         "file_id", "path", "is_json", "is_csv",
-        F.when(is_json, F.from_json(body, JSON_ARTICLES, JSON_OPTIONS)).alias("json"),
-        F.when(is_json, F.ltrim(body).startswith("[")).alias("json_array"),
+        F.when(is_json, F.from_json(F.concat(F.lit('{"a":'), body, F.lit("}")), f"struct<a:{JSON_ARTICLES}>", JSON_OPTIONS)["a"]).alias("json"),
+        F.when(is_json, F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", JSON_OPTIONS)).alias("json_values"),
         F.when(is_csv, F.regexp_extract_all(body, F.lit(CSV_RECORD), 0)).alias("lines"),
-        F.when(is_csv, F.regexp_replace(body, CSV_RECORD, "").rlike(r"^\n*$")).alias("csv_covered"),
+        F.when(is_csv, F.regexp_replace(body, CSV_RECORD, "").rlike(r"^[\r\n]*\z")).alias("csv_covered"),
     ).select(
-        "file_id", "path", "is_json", "is_csv", "json", "json_array", "lines", "csv_covered",
+        "file_id", "path", "is_json", "is_csv", "json", "json_values", "lines", "csv_covered",
         F.transform("lines", lambda line: F.regexp_extract_all(line, F.lit(CSV_FIELD), 1)).alias("fields"),
     )
-    json_ok = (F.col("json_array") & F.col("json").isNotNull()
+    # A parser may stop at the end of the first value. The body stands within an
+    # object and within an array, and both must end where they should.
+    json_ok = ((F.size("json_values") == 1) & F.col("json").isNotNull()
                & ~F.exists("json", lambda e: e.isNull()))
     csv_ok = (F.col("csv_covered") & (F.size("lines") > 0)
               & F.forall(F.arrays_zip(F.col("lines").alias("line"), F.col("fields").alias("fields")),
@@ -83,15 +82,19 @@ def parse_article_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.slice("fields", 2, F.greatest(F.size("fields") - 1, F.lit(0))),
         lambda f: F.struct(_unquote(f[0]).alias("id"), _unquote(f[1]).alias("title"),
                            _unquote(f[2]).alias("date"), _unquote(f[3]).alias("journal")))
-    checked = staged.select(
+    return staged.select(
         "file_id", "path", "is_json",
         F.when(is_json & json_ok, F.col("json")).when(is_csv & csv_ok, csv_rows).alias("records"),
         F.when(~(is_json | is_csv), F.lit(REASON_SUFFIX))
         .when(is_json & ~F.coalesce(json_ok, F.lit(False)), F.lit(REASON_JSON))
         .when(is_csv & ~F.coalesce(csv_ok, F.lit(False)), F.lit(REASON_CSV)).alias("reason"),
     )
+
+
+def article_rows(checked: DataFrame) -> DataFrame:
+    """``(file_id, id, title, date, journal)``: one row per record of each readable file, repeats kept."""
     record = F.col("record")
-    rows = (checked.select("file_id", "is_json", F.explode("records").alias("record"))
+    return (checked.select("file_id", "is_json", F.explode("records").alias("record"))
             .select(
                 "file_id",
                 record["id"].alias("id"),
@@ -100,16 +103,28 @@ def parse_article_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
                 .otherwise(parse_dates(record["date"], publication_formats(True))).alias("date"),
                 record["journal"].alias("journal"),
             ))
-    rejected = checked.where(F.col("reason").isNotNull()).select("file_id", "path", "reason")
-    return rows, rejected
 
 
-def read_pubmed_json(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Only the ``.json`` files: their article rows (month-first dates) and the rejected ones."""
-    rows, rejected = parse_article_files(files.where(F.col("path").endswith(JSON_SUFFIX)))
-    return rows, rejected
+def rejected_files(checked: DataFrame) -> DataFrame:
+    """``(file_id, path, reason)`` of the files without rows."""
+    return checked.where(F.col("reason").isNotNull()).select("file_id", "path", "reason")
 
 
-def read_pubmed_auto(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Every file by its suffix; refused and unreadable files are reported."""
-    return parse_article_files(files)
+def json_files(files: DataFrame) -> DataFrame:
+    """Only the ``.json`` files."""
+    return files.where(F.col("path").endswith(JSON_SUFFIX))
+
+
+def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The files at ``paths`` as landed files ``(file_id, path, body)``, UTF-8; a path given twice comes twice.
+
+    ``file_id`` is the path's place in the list. A file that is no UTF-8 has a
+    null body, which no reader accepts.
+    """
+    listed = spark.createDataFrame(list(enumerate(paths)), "file_id bigint, path string")
+    found = spark.read.format("binaryFile").load(sorted(set(paths))).select(F.col("path").alias("_path"), "content")
+    # Spark reports paths with their scheme, and may escape characters in them.
+    name = F.regexp_replace(F.url_decode(F.regexp_replace("_path", r"\+", "%2B")), r"^\w+:/+", "/")
+    plain = F.regexp_replace("path", r"^\w+:/+", "/")
+    body = F.when(F.is_valid_utf8(F.col("content").cast("string")), F.col("content").cast("string"))
+    return listed.join(found.select(name.alias("_name"), body.alias("body")), plain == F.col("_name"), "left").select("file_id", "path", "body")

@@ -8,6 +8,7 @@ parses the sale time and reads the price as ``DECIMAL(18,2)``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,11 +75,16 @@ def write_transactions_csv(transactions: DataFrame, path: str, mode: str = "erro
 
 
 def read_transactions_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read canonical transaction CSV (as written by :func:`write_transactions_csv`), binding by header name."""
-    raw = (spark.read.option("header", True).option("enforceSchema", False)
-           .option("timestampNTZFormat", LABEL).schema(TRANSACTION)
-           .csv(list(paths) if not isinstance(paths, str) else paths))
-    return raw.select(*TRANSACTION.fieldNames())
+    """Read canonical transaction CSV (as written by :func:`write_transactions_csv`), binding by header name.
+
+    Columns may stand in any order, in each path its own; others are ignored
+    and a missing one is an error. Text that is no value of its field is null.
+    """
+    frames = []
+    for path in [paths] if isinstance(paths, str) else paths:
+        raw = spark.read.option("header", True).option("escape", '"').csv(path)
+        frames.append(raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in TRANSACTION.fields]))
+    return reduce(DataFrame.unionAll, frames)
 
 
 def read_raw_transactions_csv(spark: SparkSession, paths: str | Sequence[str],

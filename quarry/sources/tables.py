@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.session import new_run_dir
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` in a folder of ``<name>.parquet`` tables."""
@@ -19,21 +21,17 @@ def stream_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin repartition when the scan has fewer partitions than the cluster has cores.
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one table of the folder."""
+    return spark.read.parquet(table_path(tables_dir, name))
 
-    A table stored as one large row group is read by one task; spreading it
-    before text is parsed, split and matched keeps every core busy. Inputs
-    already split into enough partitions are left alone, so large tables pay
-    no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new folder under the shared folder, and read back.
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread_out: bool = False) -> DataFrame:
-    """Read one table of the folder; ``spread_out`` spreads an under-partitioned scan over all cores."""
-    df = spark.read.parquet(table_path(tables_dir, name))
-    return spread(df) if spread_out else df
+    What follows rereads only the columns it uses, and is planned with the
+    table's true size.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

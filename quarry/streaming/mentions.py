@@ -55,9 +55,9 @@ def stream_article_files_ingest(spark: SparkSession, source: str, output_dir: st
                                 until_done: bool = True) -> DataFrame:
     """Landed files parsed as they arrive: rows to ``publications``, unreadable files to ``quarantine``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows, rejected = AF.read_pubmed_auto(batch)
-        write_batch(rows, f"{output_dir}/publications", batch_id)
-        write_batch(rejected, f"{output_dir}/quarantine", batch_id)
+        checked = AF.checked_files(batch)
+        write_batch(AF.article_rows(checked), f"{output_dir}/publications", batch_id)
+        write_batch(AF.rejected_files(checked), f"{output_dir}/quarantine", batch_id)
 
     run(file_stream(spark, source, ARTICLE_FILES).writeStream.foreachBatch(batches(handle)),
         checkpoint_dir, until_done)

@@ -79,3 +79,13 @@ def test_null_markers(spark):
     raw = ["", "NA", "N/A", "null", "NULL", "NaN", "nan", "na", " NA", "x", None]
     got = [r.m for r in one_column(spark, raw).select(values.markers_to_null(F.col("v")).alias("m")).collect()]
     assert got == [None] * 7 + ["na", " NA", "x", None]
+
+
+def test_formats_match_the_whole_text(spark):
+    from quarry.functions.values import plain_price
+
+    texts = ["01/03/2020\n", "2020-03-01 10:59:60", "2020-03-01 10:59:59", "12.50\n", "12.50"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    times = [r[0] for r in df.select(dates.parse_dates(F.col("t"), (*dates.DAY_FIRST, *dates.SALE_TIMES))).collect()]
+    assert [t is not None for t in times] == [False, False, True, False, False]
+    assert [r[0] is not None for r in df.select(plain_price(F.col("t"))).collect()] == [False, False, False, False, True]

@@ -97,16 +97,16 @@ def test_exact_mentions_equal_the_direct_join(spark, sf001, odd):
 def test_fuzzy_mentions_equal_the_direct_join(spark, odd):
     pubs = PM.read_multi_path(spark, odd)
     drugs = PM.read_drugs_csv(spark, odd)
-    direct = M.project_mentions(MT.fuzzy_links(drugs, W.split_title_words(pubs), 0.8))
+    words = W.split_title_words(pubs)
+    pairs = MT.passing_pairs(drugs, words.select("word").distinct(), 0.8)
+    direct = M.project_mentions(words.join(pairs, words["word"] == pairs["matched_word"]).join(
+        drugs.select(F.col("id").alias("drug_id"), F.col("name").alias("name_again")), F.col("drug_name") == F.col("name_again")))
     assert multiset(PM.fuzzy_mentions(spark, odd)) == multiset(direct)
 
 
 def test_fuzzy_mentions_include_exact_words_without_punctuation(spark, sf001):
     exact = PM.exact_mentions(spark, sf001)
     fuzzy = PM.fuzzy_mentions(spark, sf001)
-    # Names that equal a word are at least 0.8 similar to it, so those exact links reappear.
-    assert fuzzy.join(exact.select("drug_id", "drug_name").distinct(), ["drug_id", "drug_name"], "left_anti").count() \
-        <= fuzzy.count()
     assert exact.select("drug_name").distinct().join(fuzzy.select("drug_name").distinct(), "drug_name",
                                                      "left_anti").count() == 0
 
@@ -133,4 +133,3 @@ def test_cogroup_free_journal_ranks(spark, sf001):
     ranks = PM.journal_distinct_drugs(spark, sf001).collect()
     top = max(r.drugs for r in ranks)
     assert {r.rank for r in ranks if r.drugs == top} == {1}
-    assert os.path.isdir(sf001)

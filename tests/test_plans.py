@@ -24,8 +24,14 @@ def test_native_paths_have_no_python(spark, sf0001, query):
     assert "EvalPython" not in text and "NestedLoop" not in text and "CartesianProduct" not in text
 
 
-def test_fuzzy_path_scores_in_arrow_batches_once(spark, sf0001):
-    text = plan_text(mentions.fuzzy_mentions(spark, sf0001))
+def test_fuzzy_path_looks_words_up_once(spark, sf0001):
+    text = plan_text(mentions.fuzzy_pubmed_mentions(spark, sf0001))
+    publications = [line for line in text.splitlines() if line.startswith("ReadSchema") and "journal" in line]
+    assert len(publications) == 1 and "hashpartitioning" not in text
+
+
+def test_word_pairs_are_scored_in_arrow_batches(spark, sf0001):
+    text = plan_text(mentions.score_word_pairs(spark, sf0001))
     assert "ArrowEvalPython" in text and "BatchEvalPython" not in text
     assert "NestedLoop" not in text and "CartesianProduct" not in text
 
@@ -38,3 +44,10 @@ def test_sales_scan_reads_only_needed_columns(spark, sf0001):
 
 def test_dictionary_join_is_broadcast(spark, sf0001):
     assert "BroadcastHashJoin" in plan_text(mentions.exact_mentions(spark, sf0001))
+
+
+@pytest.mark.parametrize("query, scans", [(mentions.exact_pubmed_mentions, 1), (mentions.exact_trial_mentions, 1)])
+def test_exact_matching_reads_publications_once_without_a_shuffle(spark, sf0001, query, scans):
+    text = plan_text(query(spark, sf0001))
+    publications = [line for line in text.splitlines() if line.startswith("ReadSchema") and "journal" in line]
+    assert len(publications) == scans and "hashpartitioning" not in text

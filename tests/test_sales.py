@@ -101,4 +101,3 @@ def test_day_truncation_keeps_the_total(spark, sf001):
     per_date = PS.revenue_per_date(spark, sf001).agg(F.sum("ventes")).first()[0]
     per_day = PS.revenue_per_day(spark, sf001).agg(F.sum("ventes")).first()[0]
     assert per_date == per_day
-    assert dt.date(2020, 1, 1).isoformat() == "2020-01-01"

@@ -26,6 +26,12 @@ def files_frame(spark, bodies):
     return spark.createDataFrame([(i, path, body, LANDED) for i, (path, body) in enumerate(bodies)], FILES)
 
 
+def read_landed(files):
+    """Rows and rejected files of landed files."""
+    checked = AF.checked_files(files)
+    return AF.article_rows(checked), AF.rejected_files(checked)
+
+
 def test_trials_bind_by_position_and_null_empty_fields(spark):
     raw = spark.createDataFrame(
         [("NCT00000001", "Foo Bar", "1 January 2020", "J"), ("", "  ", "01/03/2020", ""),
@@ -39,9 +45,9 @@ def test_trials_bind_by_position_and_null_empty_fields(spark):
 
 
 def test_drugs_keep_text_ids(spark):
-    raw = spark.createDataFrame([("ABC", "FOO"), ("6302001", " x sodium "), ("", None)], "atccode string, drug string")
+    raw = spark.createDataFrame([("ABC", "FOO"), ("7100231", " x sodium "), ("", None)], "atccode string, drug string")
     assert [tuple(r) for r in P.drugs_from_fields(raw).collect()] == [
-        ("ABC", "FOO"), ("6302001", " x sodium "), (None, None)]
+        ("ABC", "FOO"), ("7100231", " x sodium "), (None, None)]
 
 
 def test_json_files(spark):
@@ -54,7 +60,7 @@ def test_json_files(spark):
         ("a/5.txt", "hello"),
         ("a/6.json", "[]"),
     ]
-    rows, rejected = AF.read_pubmed_auto(files_frame(spark, bodies))
+    rows, rejected = read_landed(files_frame(spark, bodies))
     got = [tuple(r) for r in rows.orderBy("file_id", "title").collect()]
     assert got == [(0, "", "B", None, "J"), (0, None, "C", None, None),
                    (0, "9", "café Foo", dt.datetime(2020, 1, 3), "")]
@@ -67,7 +73,7 @@ def test_csv_files(spark):
     good = 'id,title,date,journal\n1,"Quoted, with ""quotes""\nand a newline",01/03/2020,J\n,Plain,,\n2,x,2020-01-02,K'
     bad_count = "id,title,date,journal\n1,a,b\n"
     bad_quote = 'id,title,date,journal\n1,"unterminated,01/01/2020,J'
-    rows, rejected = AF.read_pubmed_auto(files_frame(spark, [("f.csv", good), ("g.csv", bad_count),
+    rows, rejected = read_landed(files_frame(spark, [("f.csv", good), ("g.csv", bad_count),
                                                               ("h.csv", bad_quote)]))
     got = [tuple(r) for r in rows.orderBy("title").collect()]
     assert got == [(0, None, "Plain", None, None),
@@ -76,6 +82,51 @@ def test_csv_files(spark):
     assert sorted(r.file_id for r in rejected.collect()) == [1, 2]
 
 
+def test_a_body_is_one_json_array_and_nothing_else(spark):
+    record = '[{"id": 1, "title": "x"}]'
+    whole = [record, f"\n  {record}\r\n", "[]"]
+    # Deliberately corrupted bodies, made up for this test.
+    broken = [f"{record} garbage", record * 2, f"{record}, []", f'{record}, "b": 1', '{"id": 1}', "null", "", "[1]", "[null]"]
+    rows, rejected = read_landed(files_frame(spark, [(f"{i}.json", body) for i, body in enumerate(whole + broken)]))
+    assert sorted(r.file_id for r in rows.collect()) == [0, 1]
+    assert sorted(r.file_id for r in rejected.collect()) == list(range(len(whole), len(whole + broken)))
+
+
+def test_csv_lines_may_end_in_carriage_returns(spark):
+    body = 'id,title,date,journal\r\n1,"a\r\nb",01/03/2020,J\r\n2,c,,"K"\r\n'
+    rows, rejected = read_landed(files_frame(spark, [("f.csv", body)]))
+    assert [tuple(r)[1:] for r in rows.orderBy("id").collect()] == [
+        ("1", "a\r\nb", dt.datetime(2020, 3, 1), "J"), ("2", "c", None, "K")]
+    assert rejected.count() == 0
+
+
+def test_job_from_lists_of_files(spark, tmp_path):
+    def put(name, text):
+        path = tmp_path / name
+        path.write_text(text, encoding="utf-8")
+        return str(path)
+
+    header = "id,title,date,journal\n"
+    drugs = [put("d1.csv", "atccode,drug\nQ1,ZORVANE\n"), put("d2.csv", "atccode,drug\nQ2,MELQUITOL\n")]
+    trials = [put("t.csv", header + "NCT7,A trial of zorvane,1 May 2021,\n")]
+    articles = [put("a b+c.json", '[{"id": 5, "title": "Melquitoll daily", "date": "02/03/2021", "journal": "J"}]'),
+                put("a.csv", header + "6,Nothing here,,\n"), put("a.txt", "x"), put("bad.json", "[")]
+    found = PM.mentions_from_paths(spark, drugs, trials, [*articles, articles[0]], str(tmp_path / "out"))
+    melquitol = ("Q2", "MELQUITOL", "PUBMED", "5", "Melquitoll daily", dt.datetime(2021, 2, 3), "J")
+    assert multiset(found) == sorted([melquitol, melquitol, (
+        "Q1", "ZORVANE", "CLINICAL_TRIAL", "NCT7", "A trial of zorvane", dt.datetime(2021, 5, 1), None)], key=repr)
+    rejected = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+    assert {(r.path, r.reason) for r in rejected.collect()} == {(articles[2], AF.REASON_SUFFIX), (articles[3], AF.REASON_JSON)}
+
+
+def test_canonical_sales_csv_binds_by_header_name(spark, tmp_path):
+    first, second = tmp_path / "a.csv", tmp_path / "b.csv"
+    first.write_text("date,product_id,order_id,client_id,product_quantity,product_price,note\n2021-05-01 10:00:00,3,1,2,5,4.50,x\n")
+    second.write_text("order_id,client_id,product_id,product_price,product_quantity,date\n1,2,3,4.50,5,2021-05-01 10:00:00\n")
+    rows = src.read_transactions_csv(spark, [str(first), str(second)]).collect()
+    assert [tuple(r) for r in rows] == [(1, 2, 3, decimal_of("4.50"), 5, dt.datetime(2021, 5, 1, 10))] * 2
+
+
 def brute_force_files(pdf):
     """Reads landed bodies with Python's csv and json modules: the expected result of the Spark parser."""
     rows, bad = [], []
@@ -104,7 +155,7 @@ def brute_force_files(pdf):
 def test_landed_files_match_brute_force(spark, sf001, odd):
     for folder in (sf001, odd):
         files = spark.read.parquet(os.path.join(folder, "article_files.parquet"))
-        rows, rejected = AF.read_pubmed_auto(files)
+        rows, rejected = read_landed(files)
         expected_rows, expected_bad = brute_force_files(files.toPandas())
         assert multiset(rows.select("file_id", "id", "title", "journal")) == expected_rows
         assert sorted(r.file_id for r in rejected.collect()) == expected_bad
@@ -180,21 +231,21 @@ def test_csv_file_readers(spark):
                    ("NCT3", "Caf\\xc3\\x28 ô", dt.datetime(2020, 1, 1), "K")]
     drugs = os.path.join(folder, "drugs.csv")
     with open(drugs, "w", encoding="utf-8") as handle:
-        handle.write("atccode,drug\nA04AD,DIPHENHYDRAMINE\n6302001,ISOPRENALINE")
+        handle.write("atccode,drug\nQ07XA,ZORVANE\n7100231,MELQUITOL")
     assert [tuple(r) for r in P.read_drugs_csv(spark, drugs).collect()] == [
-        ("A04AD", "DIPHENHYDRAMINE"), ("6302001", "ISOPRENALINE")]
+        ("Q07XA", "ZORVANE"), ("7100231", "MELQUITOL")]
     sales_file = os.path.join(folder, "transactions.csv")
     with open(sales_file, "w", encoding="utf-8") as handle:
-        handle.write("date,order_id,client_id,prod_id,prod_price,prod_qty\n28/08/23,1,999,490756,50,1\n"
-                     "2020-01-01 10:00:00,2,845,389728,12.5,2\n")
+        handle.write("date,order_id,client_id,prod_id,prod_price,prod_qty\n17/04/22,11,31,120034,70,1\n"
+                     "2021-03-04 10:00:00,12,32,120035,8.5,2\n")
     typed = [tuple(r) for r in src.read_raw_transactions_csv(spark, sales_file).collect()]
-    assert typed == [(1, 999, 490756, decimal_of("50.00"), 1, dt.datetime(2028, 8, 23)),
-                     (2, 845, 389728, decimal_of("12.50"), 2, dt.datetime(2020, 1, 1, 10))]
+    assert typed == [(11, 31, 120034, decimal_of("70.00"), 1, dt.datetime(2017, 4, 22)),
+                     (12, 32, 120035, decimal_of("8.50"), 2, dt.datetime(2021, 3, 4, 10))]
     products_file = os.path.join(folder, "products.csv")
     with open(products_file, "w", encoding="utf-8") as handle:
-        handle.write("product_id,product_type,product_name\n490756,MEUBLE,Chaise\n389728,DECO,Boule de Noël\n")
+        handle.write("product_id,product_type,product_name\n120034,MEUBLE,Étagère\n120035,DECO,Bougie\n")
     assert [tuple(r) for r in src.read_products_csv(spark, products_file).collect()] == [
-        (490756, "MEUBLE", "Chaise"), (389728, "DECO", "Boule de Noël")]
+        (120034, "MEUBLE", "Étagère"), (120035, "DECO", "Bougie")]
 
 
 def decimal_of(text):
