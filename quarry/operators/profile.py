@@ -7,11 +7,11 @@ count, distinct count, the most frequent value (ties to the smallest in
 code-point order) and its frequency.
 
 Exact quartiles without one task holding a column: each wanted rank is found
-by narrowing a value range with distributed histograms. Every round counts the
-values of each open range per bucket (an aggregation whose result has at most
-``buckets`` rows per rank), keeps the bucket holding the rank, and stops when
-a bucket holds one distinct value or few enough values to sort. Only bucket
-counts reach the driver. ``profile_approx`` uses ``percentile_approx`` and
+by narrowing a value range with distributed histograms. Distinct values are
+counted once and stored. Every round adds up the counts of each open range per
+bucket (an aggregation whose result has at most ``buckets`` rows per rank),
+keeps the bucket holding the rank, and stops when it holds one distinct value.
+Only bucket counts reach the driver. ``profile_approx`` uses ``percentile_approx`` and
 HyperLogLog instead, in a single pass.
 """
 
@@ -20,7 +20,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -39,10 +38,10 @@ from pyspark.sql.types import (
     ByteType,
 )
 
+from quarry.sources.tables import stored
+
 QUARTILES = (0.25, 0.5, 0.75)
 BUCKETS = 1024
-# A range holding at most this many values is finished by sorting them on the driver.
-FEW = 16384
 
 PROFILE = StructType([
     StructField("column", StringType()),
@@ -103,14 +102,15 @@ def _moments(df: DataFrame, names: Sequence[str]) -> list[dict]:
              "min": row[f"l{i}"], "max": row[f"h{i}"]} for i in range(len(names))]
 
 
-def _values_at_ranks(long: DataFrame, targets: dict[tuple[str, int], tuple[float, float]],
-                     buckets: int = BUCKETS, few: int = FEW) -> dict[tuple[str, int], float]:
+def _values_at_ranks(counted: DataFrame, targets: dict[tuple[str, int], tuple[float, float]],
+                     buckets: int = BUCKETS) -> dict[tuple[str, int], float]:
     """The k-th smallest value (0-based) of each column, for every ``(column, k)`` target.
 
+    ``counted`` holds ``(column, value, times)``, each distinct value once.
     ``targets`` maps each target to its column's ``(min, max)``. Targets whose
     open ranges coincide share one histogram.
     """
-    spark = long.sparkSession
+    spark = counted.sparkSession
     state = {key: (lo, hi, 0) for key, (lo, hi) in targets.items()}  # range low, high, values below low
     found = {key: lo for key, (lo, hi, _) in state.items() if lo == hi}
     while len(found) < len(state):
@@ -119,15 +119,14 @@ def _values_at_ranks(long: DataFrame, targets: dict[tuple[str, int], tuple[float
                                       "range long, column int, lo double, hi double")
         width = (F.col("hi") - F.col("lo")) / F.lit(float(buckets))
         bucket = F.least(F.floor((F.col("value") - F.col("lo")) / width), F.lit(buckets - 1)).cast("int")
-        inside = long.join(F.broadcast(table), "column").where(
+        inside = counted.join(F.broadcast(table), "column").where(
             (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
         histogram: dict[int, list] = {}
         for row in (inside.groupBy("range", bucket.alias("bucket"))
-                    .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("vmin"), F.max("value").alias("vmax"))
+                    .agg(F.sum("times").alias("n"), F.min("value").alias("vmin"), F.max("value").alias("vmax"))
                     .collect()):
             histogram.setdefault(row["range"], []).append(row)
         index = {r: i for i, r in enumerate(ranges)}
-        to_sort = []
         for (c, k), (lo, hi, below) in list(state.items()):
             if (c, k) in found:
                 continue
@@ -137,22 +136,12 @@ def _values_at_ranks(long: DataFrame, targets: dict[tuple[str, int], tuple[float
                     state[(c, k)] = (row["vmin"], row["vmax"], seen)
                     if row["vmin"] == row["vmax"]:
                         found[(c, k)] = row["vmin"]
-                    elif row["n"] <= few:
-                        to_sort.append((c, k, row["vmin"], row["vmax"], seen))
                     break
                 seen += row["n"]
-        if to_sort:
-            small = spark.createDataFrame(to_sort, "column int, k long, lo double, hi double, below long")
-            picked = (long.join(F.broadcast(small), "column")
-                      .where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-                      .groupBy("column", "k", "below").agg(F.sort_array(F.collect_list("value")).alias("vs"))
-                      .collect())
-            for row in picked:
-                found[(row["column"], row["k"])] = row["vs"][row["k"] - row["below"]]
     return found
 
 
-def _quartiles(long: DataFrame, moments: list, qs: Sequence[float]) -> dict[str, list[float | None]]:
+def _quartiles(counted: DataFrame, moments: list, qs: Sequence[float]) -> dict[str, list[float | None]]:
     targets: dict[tuple[str, int], tuple[float, float]] = {}
     positions: dict[str, list[tuple[int, int, float]]] = {}
     for row in moments:
@@ -167,7 +156,7 @@ def _quartiles(long: DataFrame, moments: list, qs: Sequence[float]) -> dict[str,
             for rank in (lo_rank, hi_rank):
                 targets[(row["column"], rank)] = (row["min"], row["max"])
         positions[row["column"]] = spots
-    values = _values_at_ranks(long, targets) if targets else {}
+    values = _values_at_ranks(counted, targets) if targets else {}
     result = {}
     for column, spots in positions.items():
         result[column] = [values[(column, lo)] + (values[(column, hi)] - values[(column, lo)]) * frac
@@ -214,13 +203,8 @@ def profile(df: DataFrame, approx: bool = False, quartiles: Sequence[float] = QU
             qs = {r["column"]: list(r["qs"]) for r in stats}
         else:
             stats = [r for r in _moments(df, numeric) if r["count"]]
-            # The ranges are narrowed over several passes; keep the long form
-            # (spilling to disk as needed) instead of re-reading the table each time.
-            long = long.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                qs = _quartiles(long, stats, quartiles)
-            finally:
-                long.unpersist()
+            counted = stored(long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("times")), "value-counts")
+            qs = _quartiles(counted, stats, quartiles)
         seen = set()
         for r in stats:
             name = numeric[r["column"]]

@@ -161,13 +161,14 @@ def late_lines_by_export(lines: DataFrame, late_after_days: int = 7) -> DataFram
 
     ``lines`` are typed sales lines with ``source_file`` kept; the export day
     is the ``yyyy-MM-dd`` in the file name. Lines with an unknown sale time
-    are counted but never late. One aggregation per file, combined map-side.
+    are counted but never late, and so are lines of a file whose name holds no
+    possible date. One aggregation per file, combined map-side.
     """
     revenue = lines if "revenue" in lines.columns else line_revenue(lines)
-    export_day = F.to_date(F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    export_day = F.try_to_date(F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
     delay = F.datediff(F.col("export_day"), F.to_date("date"))
     late = delay > F.lit(int(late_after_days))
-    return (revenue.withColumn("export_day", F.when(F.col("source_file").rlike(r"\d{4}-\d{2}-\d{2}"), export_day))
+    return (revenue.withColumn("export_day", export_day)
             .groupBy("source_file", "export_day")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count(F.when(late, F.lit(1))).alias("late_lines"),
@@ -202,9 +203,32 @@ def client_report(spark: SparkSession, joined: DataFrame) -> DataFrame:
     return client_revenue_pivot(joined)
 
 
-__all__ = [
-    "line_revenue", "sales_with_products", "revenue_by", "revenue_per_date", "revenue_per_day",
-    "revenue_per_client_type", "top_revenue", "outside_top", "remainder", "remainder_from_totals", "top_with_other", "with_share",
-    "client_revenue_pivot", "distinct_product_types", "late_lines_by_export", "register_sales_views", "daily_report",
-    "client_report",
-]
+
+def product_ranking(joined: DataFrame) -> DataFrame:
+    """Revenue, distinct buyers and rank of each product sold; equal revenue shares a rank, unknown revenue comes last.
+
+    The rank spans one row per product, as many as the dimension has.
+    """
+    lines = joined if "revenue" in joined.columns else line_revenue(joined)
+    per_product = lines.groupBy("product_id", "product_type", "product_name").agg(
+        F.sum("revenue").cast(REVENUE).alias("ventes"), F.count_distinct("client_id").alias("clients"))
+    return per_product.withColumn("rank", F.rank().over(Window.orderBy(F.desc_nulls_last("ventes"))).cast("bigint"))
+
+
+def reconcile(raw: DataFrame, type_lines: Callable[[DataFrame], DataFrame], products: DataFrame) -> DataFrame:
+    """Per export file what becomes of its lines: lines, surplus repeats and revenue of each outcome.
+
+    The outcome is the first that applies: ``no_product`` (unknown in the
+    dimension), ``no_revenue`` (price or quantity missing), ``no_date``, else
+    ``reported``. ``type_lines`` types raw lines and keeps ``source_file`` and
+    ``copies``. Equal raw lines are counted before anything else, so a file
+    loaded many times costs little more than once.
+    """
+    counted = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    known = products.where(F.col("product_id").isNotNull()).select(F.col("product_id").alias("known")).distinct()
+    lines = line_revenue(type_lines(counted)).join(known, F.col("product_id") == F.col("known"), "left")
+    outcome = (F.when(F.col("known").isNull(), "no_product").when(F.col("revenue").isNull(), "no_revenue")
+               .when(F.col("date").isNull(), "no_date").otherwise("reported"))
+    return lines.groupBy("source_file", outcome.alias("outcome")).agg(
+        F.sum("copies").alias("lines"), F.sum(F.col("copies") - 1).alias("repeats"),
+        F.sum(F.col("revenue") * F.col("copies")).cast(REVENUE).alias("revenue"))

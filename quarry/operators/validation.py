@@ -74,6 +74,20 @@ def _draw(seed: int, purpose: str, row: Column) -> Column:
     return F.abs(F.xxhash64(F.lit(int(seed)), F.lit(purpose), row) % F.lit(2 ** 62))
 
 
+def numbered(rows: DataFrame, rank: str, ties: list[str], name: str) -> DataFrame:
+    """The rows with their place, from 0, in the order of the hash ``rank``.
+
+    The hash's highest 16 bits cut the order in parts that are numbered at
+    once, each from where the parts before it end.
+    """
+    cut = rows.withColumn("part", F.shiftright(rank, 48))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = cut.groupBy("part").agg(F.count(F.lit(1)).alias("rows")).select(
+        "part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
+    within = F.row_number().over(Window.partitionBy("part").orderBy(rank, *ties)) - 1
+    return cut.withColumn("within", within).join(starts, "part").select(*rows.columns, (F.col("start") + F.col("within")).alias(name))
+
+
 def augment(valid: DataFrame, n: int = 20, seed: int = 0) -> DataFrame:
     """``n`` generated lines modelled on the valid lines ``valid``.
 
@@ -82,9 +96,9 @@ def augment(valid: DataFrame, n: int = 20, seed: int = 0) -> DataFrame:
     (or a drawn positive number when that client is not positive), varies
     the price by -50% to +50% within ``(0, 10 x the largest price]``, draws a
     quantity between 1 and the largest quantity, and a time between the
-    earliest and latest times. The model lines are the ``n`` lines with the
-    smallest seeded hash, a distributed top-``n``; only their count and four
-    scalar bounds reach the driver.
+    earliest and latest times. Model lines are drawn by number among the
+    distinct valid lines; only their count and four scalar bounds reach the
+    driver, and ``n`` may be as large as the table.
     """
     spark = valid.sparkSession
     rows = valid.select(*FIELDS).where(F.size(failed_fields(valid.select(*FIELDS))) == 0)
@@ -96,8 +110,7 @@ def augment(valid: DataFrame, n: int = 20, seed: int = 0) -> DataFrame:
     if n <= 0 or bounds["price"] is None:
         return spark.createDataFrame([], TRANSACTION)
     rank = F.xxhash64(F.lit(int(seed)), F.lit("model"), *[F.col(c) for c in FIELDS])
-    models = rows.withColumn("rank", rank).orderBy("rank", *FIELDS).limit(n)
-    models = models.withColumn("model", (F.row_number().over(Window.orderBy("rank", *FIELDS)) - 1).cast("long"))
+    models = numbered(rows.distinct().withColumn("rank", rank), "rank", FIELDS, "model")
     count = models.count()
     top_price = bounds["price"] * 10
     top_quantity = max(int(bounds["quantity"]), 1)
@@ -115,7 +128,7 @@ def augment(valid: DataFrame, n: int = 20, seed: int = 0) -> DataFrame:
     )
     line = models.select("model", "order_id", "product_id", "product_price")
     clients = models.select(F.col("model").alias("client_model"), F.col("client_id").alias("model_client"))
-    joined = picks.join(F.broadcast(line), "model").join(F.broadcast(clients), "client_model")
+    joined = picks.join(line, "model").join(clients, "client_model")
 
     factor = F.lit(0.5) + (F.col("price_draw") % F.lit(1001)).cast("double") / F.lit(1000.0)
     varied = F.round(F.abs(F.col("product_price").cast("double")) * factor, 2)

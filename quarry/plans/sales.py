@@ -116,17 +116,27 @@ def sales_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_sales_report(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """Top ``k`` sale times plus ``Other`` with shares, computed in SQL over the registered views."""
+    """Top ``k`` sale times plus ``Other`` with shares."""
     return S.daily_report(spark, _joined(spark, tables_dir), k)
 
 
 def client_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The client pivot, computed in SQL over the registered per-client-type view."""
+    """Furniture and decoration revenue side by side, one row per client."""
     return S.client_report(spark, _joined(spark, tables_dir))
 
 
+def product_revenue_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, buyers and rank of each product sold."""
+    return S.product_ranking(_joined(spark, tables_dir))
 
 
+def sales_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file, how many lines and how much revenue reach the reports, and why the others don't."""
+    def type_lines(raw: DataFrame) -> DataFrame:
+        return src.transactions_from_fields(raw, keep=["source_file", "copies"])
+
+    return S.reconcile(read_table(spark, tables_dir, "transactions"), type_lines, read_products_csv(spark, tables_dir))
+
 
 # Reference SQL (DuckDB dialect, over the raw tables registered as views
 # ``transactions`` and ``products``), stating what each query returns.
@@ -238,3 +248,10 @@ SELECT source_file, export_day, COUNT(*) AS lines,
        CAST(MAX(delay) AS INTEGER) AS max_delay_days
 FROM timed GROUP BY source_file, export_day
 """
+
+PRODUCT_REVENUE_RANKING_SQL = f"""
+SELECT *, rank() OVER (ORDER BY ventes DESC NULLS LAST) AS rank
+FROM (SELECT product_id, product_type, product_name,
+             CAST(sum(product_price * product_quantity) AS DECIMAL(38,2)) AS ventes, count(DISTINCT client_id) AS clients
+      FROM ({SALES_WITH_PRODUCTS_SQL}) GROUP BY ALL)
+"""

@@ -133,3 +133,39 @@ def test_cogroup_free_journal_ranks(spark, sf001):
     ranks = PM.journal_distinct_drugs(spark, sf001).collect()
     top = max(r.drugs for r in ranks)
     assert {r.rank for r in ranks if r.drugs == top} == {1}
+
+
+MENTIONS = ("drug_id string, drug_name string, publication_type string, publication_id string, publication_title string, "
+            "publication_date timestamp_ntz, publication_journal string")
+
+
+def test_first_journal_and_comentions_on_built_rows(spark):
+    early, late = dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1)
+    both = ("PUBMED", "1", "A B", early, None)
+    rows = [("1", "A", *both), ("1", "A", *both), ("2", "B", *both), ("1", "A", "PUBMED", "2", "A", early, "J"),
+            ("1", "A", "CLINICAL_TRIAL", None, "A", late, "K"), ("3", "C", "PUBMED", "4", "C", None, "J"), (None, "A", *both)]
+    mentions = spark.createDataFrame(rows, MENTIONS)
+    first = {(r.drug_id, r.drug_name): (r.publication_id, r.publication_journal) for r in M.mention_first_journal(mentions).collect()}
+    assert first == {("1", "A"): ("1", None), ("2", "B"): ("1", None), (None, "A"): ("1", None)}
+    assert [tuple(r) for r in M.drug_comentions(mentions).collect()] == [("A", "B", 1, 3, 1)]
+
+
+def test_counts_and_dates_on_built_rows(spark):
+    rows = [("1", "A", "PUBMED", "1", "A a", dt.datetime(2020, 1, 1), "J")] * 2 + [
+        ("1", "A", "PUBMED", "2", "A", None, None), ("1", "A", "PUBMED", "3", "A", dt.datetime(2019, 1, 1), "J")]
+    mentions = spark.createDataFrame(rows, MENTIONS)
+    assert [tuple(r) for r in M.mention_counts_by_drug(mentions).collect()] == [("1", "A", "PUBMED", 4, 3, 1)]
+    assert [tuple(r)[3:] for r in M.drug_mention_dates(mentions).collect()] == [(dt.datetime(2019, 1, 1), dt.datetime(2020, 1, 1))]
+
+
+def test_fuzzy_only_pairs_differ_from_the_name(spark, sf0001):
+    pairs = PM.fuzzy_only_mentions(spark, sf0001).collect()
+    assert pairs and all(r.word != r.drug_name and r.score >= 0.8 for r in pairs)
+    linked = PM.fuzzy_trial_mentions(spark, sf0001).count() + PM.fuzzy_pubmed_mentions(spark, sf0001).count()
+    same = PM.fuzzy_threshold_sweep(spark, sf0001, (1.0,)).first().mentions
+    assert sum(r.occurrences for r in pairs) == linked - same
+
+
+def test_jobs_write_what_the_queries_return(spark, sf0001):
+    assert multiset(PM.exact_mentions_job(spark, sf0001)) == multiset(PM.exact_mentions(spark, sf0001))
+    assert multiset(PM.fuzzy_mentions_job(spark, sf0001)) == multiset(PM.fuzzy_mentions(spark, sf0001))

@@ -39,6 +39,7 @@ CASES = {
     "revenue_per_day": (sales.revenue_per_day, sales.REVENUE_PER_DAY_SQL),
     "top_days_with_other": (sales.top_days_with_other, sales.TOP_DAYS_WITH_OTHER_SQL),
     "sales_views": (sales.sales_views, sales.REVENUE_PER_DATE_SQL),
+    "product_revenue_ranking": (sales.product_revenue_ranking, sales.PRODUCT_REVENUE_RANKING_SQL),
     "late_sales_by_export": (sales.late_sales_by_export, sales.LATE_SALES_BY_EXPORT_SQL),
 }
 

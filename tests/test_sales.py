@@ -101,3 +101,33 @@ def test_day_truncation_keeps_the_total(spark, sf001):
     per_date = PS.revenue_per_date(spark, sf001).agg(F.sum("ventes")).first()[0]
     per_day = PS.revenue_per_day(spark, sf001).agg(F.sum("ventes")).first()[0]
     assert per_date == per_day
+
+
+def test_late_lines_survive_impossible_dates_in_file_names(spark):
+    # Made-up export names; one holds a date that no calendar has.
+    lines = spark.createDataFrame(
+        [("export_2025-13-45.csv", dt.datetime(2021, 1, 1), 1), ("export_2021-02-01.csv", dt.datetime(2021, 1, 1), 1)],
+        "source_file string, date timestamp_ntz, revenue int")
+    got = {r.source_file: (r.export_day, r.lines, r.late_lines) for r in S.late_lines_by_export(lines).collect()}
+    assert got == {"export_2025-13-45.csv": (None, 1, 0), "export_2021-02-01.csv": (dt.date(2021, 2, 1), 1, 1)}
+
+
+def test_reconciliation_on_built_rows(spark):
+    fields = "date string, order_id bigint, client_id bigint, prod_id bigint, prod_price string, prod_qty bigint, source_file string"
+    good = ("2021-01-01 00:00:00", 1, 1, 7, "2.50", 2, "a")
+    raw = spark.createDataFrame([good, good, ("bad", 1, 1, 7, "1", 1, "a"), ("bad", 1, 1, 7, None, 1, "a"),
+                                 ("bad", 1, 1, 8, "1", 3, "a"), ("bad", 1, 1, None, None, None, "b")], fields)
+    products = spark.createDataFrame([(7, "DECO", "x"), (7, "MEUBLE", "y"), (None, "DECO", "z")],
+                                     "product_id bigint, product_type string, product_name string")
+    got = S.reconcile(raw, lambda r: src.transactions_from_fields(r, keep=["source_file", "copies"]), products)
+    assert {tuple(r)[:4]: None if r.revenue is None else float(r.revenue) for r in got.collect()} == {
+        ("a", "reported", 2, 1): 10.0, ("a", "no_date", 1, 0): 1.0, ("a", "no_revenue", 1, 0): None,
+        ("a", "no_product", 1, 0): 3.0, ("b", "no_product", 1, 0): None}
+
+
+def test_reconciliation_adds_up(spark, sf001, odd):
+    from quarry.plans import sales as PS
+    for folder in (sf001, odd):
+        lines = spark.read.parquet(f"{folder}/transactions.parquet")
+        got = PS.sales_reconciliation(spark, folder).selectExpr("sum(lines)", "sum(repeats)").first()
+        assert tuple(got) == (lines.count(), lines.count() - lines.distinct().count())
