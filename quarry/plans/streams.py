@@ -24,31 +24,33 @@ def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 def stream_exact_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact mentions of the article rows, computed as a stream against the static dictionary."""
     out, checkpoint = _dirs(spark, "stream-exact")
-    return SM.stream_exact_mentions(spark, read_drugs_csv(spark, tables_dir),
-                                    stream_path(tables_dir, "articles"), out, checkpoint)
+    SM.stream_exact_mentions(spark, read_drugs_csv(spark, tables_dir), stream_path(tables_dir, "articles"), out, checkpoint)
+    return SM.written_mentions(spark, out)
 
 
 def stream_fuzzy_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fuzzy mentions (threshold 0.8) of the article rows, computed as a stream."""
     out, checkpoint = _dirs(spark, "stream-fuzzy")
-    return SM.stream_fuzzy_mentions(spark, read_drugs_csv(spark, tables_dir),
-                                    stream_path(tables_dir, "articles"), out, checkpoint)
+    SM.stream_fuzzy_mentions(spark, read_drugs_csv(spark, tables_dir), stream_path(tables_dir, "articles"), out, checkpoint)
+    return SM.written_mentions(spark, out)
 
 
 def stream_article_files_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed article files parsed as a stream, unreadable ones quarantined."""
     out, checkpoint = _dirs(spark, "stream-files")
-    return SM.stream_article_files_ingest(spark, stream_path(tables_dir, "article_files"), out, checkpoint)
+    SM.stream_article_files_ingest(spark, stream_path(tables_dir, "article_files"), out, checkpoint)
+    return SM.written_publications(spark, out)
 
 
 def stream_revenue_per_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per sale time maintained as a stream of sales lines arrives."""
     out, checkpoint = _dirs(spark, "stream-revenue")
-    return SS.stream_revenue_per_date(spark, read_products_csv(spark, tables_dir),
-                                      stream_path(tables_dir, "transactions"), out, checkpoint)
+    SS.stream_revenue_per_date(spark, read_products_csv(spark, tables_dir), stream_path(tables_dir, "transactions"), out, checkpoint)
+    return SS.current_revenue(spark, out)
 
 
 def stream_validate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales lines validated as a stream: valid lines passed on, failing ones quarantined."""
     out, checkpoint = _dirs(spark, "stream-validate")
-    return SS.stream_validate_transactions(spark, stream_path(tables_dir, "transactions"), out, checkpoint)
+    SS.stream_validate_transactions(spark, stream_path(tables_dir, "transactions"), out, checkpoint)
+    return SS.written_lines(spark, out)

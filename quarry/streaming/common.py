@@ -4,20 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH = "batch"
 
+#: Files read in one batch: a backlog is worked off in few large batches.
+FILES_PER_BATCH = 1000
 
-def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+
+def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of the Parquet files landing under ``path`` (a folder or a glob)."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def run(writer, checkpoint_dir: str, until_done: bool = True) -> StreamingQuery:
-    """Start a stream writer with its checkpoint; with ``until_done``, process what is there and stop."""
+    """Start a stream writer with its checkpoint and return its handle.
+
+    With ``until_done`` the stream processes what is there and has ended on
+    return; otherwise it runs until the handle's ``stop()``.
+    """
     writer = writer.option("checkpointLocation", checkpoint_dir)
     if until_done:
         writer = writer.trigger(availableNow=True)
@@ -47,11 +55,12 @@ def batches(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, i
     return each
 
 
-def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """All batches written by :func:`write_batch`, without the batch column; empty if none ran."""
+def read_batches(spark: SparkSession, folder: str, schema: StructType, keep_batch: bool = False) -> DataFrame:
+    """All batches written by :func:`write_batch`, with their number if ``keep_batch``; empty if none ran."""
     try:
-        return spark.read.parquet(folder).drop(BATCH)
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return spark.createDataFrame([], schema)
-        raise
+        written = spark.read.parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        written = spark.createDataFrame([], StructType([*schema.fields, StructField(BATCH, LongType())]))
+    return written if keep_batch else written.drop(BATCH)

@@ -2,17 +2,19 @@
 
 Revenue per sale time is a streaming aggregation without a watermark: a line
 that arrives months after its sale still updates its time's total. Each
-micro-batch emits only the totals it changed (update mode), appended to a
-change log; the current table is the latest total per time. State holds one
-running total per distinct sale time; for very many times, configure the
-RocksDB state store provider.
+micro-batch emits only the totals it changed (update mode) and folds them into
+the table of all totals, one row per time, kept as a new version per batch;
+readers see the latest, and older ones may be deleted. State holds one running
+total per distinct sale time; for very many times, configure the RocksDB state
+store provider.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from quarry.operators import sales as S
 from quarry.operators import validation as V
@@ -25,43 +27,46 @@ RAW_TRANSACTIONS = StructType([
     StructField("prod_id", LongType()), StructField("prod_price", StringType()), StructField("prod_qty", LongType()),
     StructField("source_file", StringType()),
 ])
-REVENUE_CHANGES = "date timestamp_ntz, ventes decimal(38,2), batch long"
+REVENUE = StructType([StructField("date", TimestampNTZType()), StructField("ventes", DecimalType(38, 2))])
 
 
 def stream_validate_transactions(spark: SparkSession, source: str, output_dir: str, checkpoint_dir: str,
-                                 until_done: bool = True) -> DataFrame:
-    """Valid lines to ``valid``, failing lines with their failed fields to ``quarantine``; returns both."""
+                                 until_done: bool = True) -> StreamingQuery:
+    """Valid lines to ``valid``, failing lines with their failed fields to ``quarantine``; both in batches."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = V.validate(batch)
         write_batch(checked.where(F.col("valid")), f"{output_dir}/valid", batch_id)
         write_batch(V.failed_rows(checked), f"{output_dir}/quarantine", batch_id)
 
-    run(file_stream(spark, source, RAW_TRANSACTIONS).writeStream.foreachBatch(batches(handle)),
-        checkpoint_dir, until_done)
+    return run(file_stream(spark, source, RAW_TRANSACTIONS).writeStream.foreachBatch(batches(handle)),
+               checkpoint_dir, until_done)
+
+
+def written_lines(spark: SparkSession, output_dir: str) -> DataFrame:
+    """All lines that the validation stream has written so far, valid and failing."""
     return (read_batches(spark, f"{output_dir}/valid", VALIDATED_TRANSACTION)
             .unionByName(read_batches(spark, f"{output_dir}/quarantine", VALIDATED_TRANSACTION)))
 
 
 def stream_revenue_per_date(spark: SparkSession, products: DataFrame, source: str, output_dir: str,
-                            checkpoint_dir: str, until_done: bool = True) -> DataFrame:
+                            checkpoint_dir: str, until_done: bool = True) -> StreamingQuery:
     """Revenue per sale time over arriving lines and a static product dimension, late lines included."""
     lines = transactions_from_fields(file_stream(spark, source, RAW_TRANSACTIONS))
     totals = S.revenue_per_date(S.sales_with_products(lines, products))
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed, output_dir, batch_id)
-
-    run(totals.writeStream.outputMode("update").foreachBatch(handle), checkpoint_dir, until_done)
-    return current_revenue(spark, output_dir)
-
-
-def current_revenue(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The latest total of each sale time in the change log."""
-    try:
-        changes = spark.read.parquet(output_dir)
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return spark.createDataFrame([], "date timestamp_ntz, ventes decimal(38,2)")
-        raise
-    return changes.groupBy("date").agg(
-        F.max_by("ventes", BATCH).cast("decimal(38,2)").alias("ventes"))
+        same_time = F.col("date").eqNullSafe(F.col("changed_date"))
+        unchanged = current_revenue(spark, output_dir, before=batch_id).join(
+            changed.select(F.col("date").alias("changed_date")), same_time, "left_anti")
+        write_batch(unchanged.unionByName(changed.select("date", F.col("ventes").cast("decimal(38,2)"))), output_dir, batch_id)
+
+    return run(totals.writeStream.outputMode("update").foreachBatch(batches(handle)), checkpoint_dir, until_done)
+
+
+def current_revenue(spark: SparkSession, output_dir: str, before: int | None = None) -> DataFrame:
+    """The latest table of totals, or the latest of a batch earlier than ``before``."""
+    versions = read_batches(spark, output_dir, REVENUE, keep_batch=True)
+    if before is not None:
+        versions = versions.where(F.col(BATCH) < before)
+    latest = versions.agg(F.max(BATCH)).first()[0]
+    return versions.where(F.col(BATCH) == F.lit(latest)).drop(BATCH)

@@ -28,26 +28,27 @@ def two_rounds(spark, table, run):
     land(first, landing, 3, 0)
     run(os.path.join(landing, "*"), out, checkpoint)
     land(second, landing, 2, 10)
-    return run(os.path.join(landing, "*"), out, checkpoint)
+    run(os.path.join(landing, "*"), out, checkpoint)
+    return out
 
 
 def test_exact_mentions_stream_resumes(spark, sf001):
     drugs = PM.read_drugs_csv(spark, sf001)
     articles = spark.read.parquet(f"{sf001}/articles.parquet")
-    got = two_rounds(spark, articles, lambda src, out, ck: SM.stream_exact_mentions(spark, drugs, src, out, ck))
+    got = SM.written_mentions(spark, two_rounds(spark, articles, lambda src, out, ck: SM.stream_exact_mentions(spark, drugs, src, out, ck)))
     assert multiset(got) == multiset(PM.exact_pubmed_mentions(spark, sf001))
 
 
 def test_fuzzy_mentions_stream_resumes(spark, sf0001):
     drugs = PM.read_drugs_csv(spark, sf0001)
     articles = spark.read.parquet(f"{sf0001}/articles.parquet")
-    got = two_rounds(spark, articles, lambda src, out, ck: SM.stream_fuzzy_mentions(spark, drugs, src, out, ck))
+    got = SM.written_mentions(spark, two_rounds(spark, articles, lambda src, out, ck: SM.stream_fuzzy_mentions(spark, drugs, src, out, ck)))
     assert multiset(got) == multiset(PM.fuzzy_pubmed_mentions(spark, sf0001))
 
 
 def test_article_files_stream_resumes(spark, sf001):
     files = spark.read.parquet(f"{sf001}/article_files.parquet")
-    got = two_rounds(spark, files, lambda src, out, ck: SM.stream_article_files_ingest(spark, src, out, ck))
+    got = SM.written_publications(spark, two_rounds(spark, files, lambda src, out, ck: SM.stream_article_files_ingest(spark, src, out, ck)))
     assert multiset(got) == multiset(PM.read_pubmed_auto(spark, sf001))
 
 
@@ -63,12 +64,24 @@ def test_revenue_stream_counts_late_lines(spark, sf001):
     land(early, landing, 2, 0)
     SS.stream_revenue_per_date(spark, products, os.path.join(landing, "*"), out, checkpoint)
     land(late, landing, 2, 10)
-    got = SS.stream_revenue_per_date(spark, products, os.path.join(landing, "*"), out, checkpoint)
+    SS.stream_revenue_per_date(spark, products, os.path.join(landing, "*"), out, checkpoint)
+    got = SS.current_revenue(spark, out)
     assert multiset(got) == multiset(PS.revenue_per_date(spark, sf001))
 
 
 def test_validation_stream_resumes(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/transactions.parquet")
-    got = two_rounds(spark, lines, lambda src, out, ck: SS.stream_validate_transactions(spark, src, out, ck))
+    got = SS.written_lines(spark, two_rounds(spark, lines, lambda src, out, ck: SS.stream_validate_transactions(spark, src, out, ck)))
     expected = PT.validate_transactions(spark, sf001)
     assert multiset(got.select(*expected.columns)) == multiset(expected)
+
+
+def test_a_running_stream_can_be_stopped(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="quarry-stream-")
+    query = SM.stream_exact_mentions(spark, PM.read_drugs_csv(spark, sf0001), f"{sf0001}/articles.parque[t]", f"{root}/out",
+                                     f"{root}/checkpoint", until_done=False)
+    query.processAllAvailable()
+    assert query.isActive
+    query.stop()
+    assert not query.isActive
+    assert multiset(SM.written_mentions(spark, f"{root}/out")) == multiset(PM.exact_pubmed_mentions(spark, sf0001))
