@@ -224,6 +224,7 @@ def similar_documents(documents: DataFrame, gram: int = 3, percent: int = 90) ->
     their union; ``component_id`` is the smallest id reachable by links. A
     document without words has no n-grams and links with nothing.
     """
+    documents = documents.select("doc_id", "text")
     sketched = stored(sketches(documents, gram, percent), "sketches")
     filled = sketched.where("n_shingles > 0")
     copies = filled.groupBy("same").agg(F.min("doc_id").alias("id"))
@@ -242,5 +243,6 @@ def similar_documents(documents: DataFrame, gram: int = 3, percent: int = 90) ->
 
 def keep_one_of_each(documents: DataFrame, gram: int = 5, percent: int = 80) -> DataFrame:
     """The documents without those connected to one with a smaller id."""
-    repeats = similar_documents(documents, gram, percent).where("component_id < doc_id").select(F.col("doc_id").alias("_repeat"))
-    return documents.join(repeats, documents["doc_id"] == F.col("_repeat"), "left_anti")
+    repeats = similar_documents(documents.select("doc_id", "text"), gram, percent).where("component_id < doc_id").select(
+        F.col("doc_id").alias("_repeat"))
+    return documents.join(repeats, documents["doc_id"] == repeats["_repeat"], "left_anti")

@@ -175,11 +175,11 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents without their repeated lines, with ``n_lines`` and ``n_removed``.
 
-    All columns stay. A text that loses nothing stays as it is, a null text
+    All columns stay, but for others of these two names. A text that loses nothing stays as it is, a null text
     has no lines, and a text may lose all its lines and be empty.
     """
-    gone = repeated_lines(documents).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("line").alias("_gone"))
-    columns = documents.columns
+    gone = repeated_lines(documents.select("doc_id", "text")).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("line").alias("_gone"))
+    columns = [c for c in documents.columns if c not in ("n_lines", "n_removed")]
     at = columns.index("text")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,6 +195,6 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*arrays, count, pa.array([len(x or ()) for x in found], pa.int64())],
                                                  names=[*columns, "n_lines", "n_removed"])
 
-    kept = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in documents.schema)
-    return documents.join(gone, documents["doc_id"] == F.col("_doc"), "left").select(*[documents[c] for c in columns], "_gone").mapInArrow(
+    kept = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in documents.schema if field.name in columns)
+    return documents.join(gone, documents["doc_id"] == gone["_doc"], "left").select(*[documents[c] for c in columns], gone["_gone"]).mapInArrow(
         remove, f"{kept}, n_lines bigint, n_removed bigint")

@@ -119,15 +119,15 @@ def copied_windows(documents: DataFrame, window: int = WINDOW, anchor: int = ANC
 def remove_copied(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents without the words that ``copied_windows`` covers, with ``n_words`` and ``n_removed``.
 
-    All columns stay; ``text`` loses the copied words and the white space
+    All columns stay, but for others of these two names; ``text`` loses the copied words and the white space
     after them. Null and empty texts, and those shorter than a window, stay
     as they are. Windows are judged on the input, so of several copies of a
     passage the one with the smallest id remains. Passages repeated within
     one document alone remain.
     """
-    runs = copied_windows(documents, window).groupBy(F.col("doc_id").alias("_doc")).agg(
+    runs = copied_windows(documents.select("doc_id", "text"), window).groupBy(F.col("doc_id").alias("_doc")).agg(
         F.collect_list(F.struct("start", "windows")).alias("_runs"))
-    columns = documents.columns
+    columns = [c for c in documents.columns if c not in ("n_words", "n_removed")]
     at = columns.index("text")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,8 +148,8 @@ def remove_copied(documents: DataFrame, window: int = WINDOW) -> DataFrame:
                 arrays = [pa.array(texts, pa.string()) if k == at else rows.column(k) for k in range(len(columns))]
                 yield pa.RecordBatch.from_arrays([*arrays, *counts.values()], names=[*columns, *counts])
 
-    kept = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in documents.schema)
-    return documents.join(runs, documents["doc_id"] == F.col("_doc"), "left").select(*[documents[c] for c in columns], "_runs").mapInArrow(
+    kept = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in documents.schema if field.name in columns)
+    return documents.join(runs, documents["doc_id"] == runs["_doc"], "left").select(*[documents[c] for c in columns], runs["_runs"]).mapInArrow(
         remove, f"{kept}, n_words bigint, n_removed bigint")
 
 
