@@ -2,7 +2,8 @@
 
 Lines are compared without letter case, punctuation and the values of
 digits. Each distinct line gets a SimHash: 64 bits, each set if most of its
-words have it set. Lines whose codes differ in at most two bits agree on two
+words have it set, where long words count for more than the short ones that
+all lines share. Lines whose codes differ in at most two bits agree on two
 of four blocks of 16 bits, so they meet where lines are joined on pairs of
 blocks. Those within reach are verified by edit distance, and of every
 connected group the first occurrence in the corpus is kept.
@@ -37,6 +38,9 @@ RADIUS, SIMILARITY = 2, 0.8
 
 BLOCKS, BLOCK_BITS = 4, 16
 
+#: A word votes with its length in bytes, up to this.
+LONGEST_VOTE = 30
+
 #: Lines of one bucket that are compared in one go.
 CHUNK = 4096
 
@@ -67,8 +71,9 @@ def coded_lines(documents: DataFrame) -> DataFrame:
                 if not len(start):
                     continue
                 hashes = words.hashes()
-                bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-                most = 2 * np.add.reduceat(bits, start, axis=0, dtype=np.int32) > (end - start)[:, None]
+                votes = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).astype(np.int16) * 2 - 1
+                votes *= np.minimum(words.ends - words.starts, LONGEST_VOTE).astype(np.int16)[:, None]
+                most = np.add.reduceat(votes, start, axis=0, dtype=np.int64) > 0
                 long = end - start >= MIN_WORDS
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": rows.column(0).take(pa.array(text[long])), "line": pa.array(line[long].astype(np.int32)),
@@ -160,10 +165,11 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     mask = ((1 << BLOCK_BITS) - 1)
     pairs = [sum(mask << BLOCK_BITS * block for block in pair) for pair in combinations(range(BLOCKS), 2)]
     masks = [x - (1 << 64) if x >> 63 else x for x in pairs]  # as signed 64-bit numbers
-    keys = F.posexplode(F.array([F.col("code").bitwiseAND(F.lit(x).cast("bigint")) for x in masks])).alias("pair", "bits")
-    tiles = stored(tiled(distinct.select("same", "code", "first", keys), F.xxhash64("pair", "bits"), "same", CHUNK)
-                   .select("tile", "same", "code", "first"), "line-tiles")
-    content = plain_lines(documents, tiles.select("first.doc_id", "first.line", "same").distinct()).withColumnRenamed("same", "_same")
+    keys = F.array([F.xxhash64(F.lit(i), F.col("code").bitwiseAND(F.lit(x).cast("bigint"))) for i, x in enumerate(masks)])
+    tiles = stored(tiled(distinct.select("same", "code", F.explode(keys).alias("bucket")), F.col("bucket"), "same", CHUNK)
+                   .select("tile", "same", "code"), "line-tiles")
+    wanted = distinct.join(tiles.select(F.col("same").alias("_same")).distinct(), F.col("same") == F.col("_same"), "left_semi")
+    content = plain_lines(documents, wanted.select("first.doc_id", "first.line", "same")).withColumnRenamed("same", "_same")
     links = line_links(tiles.join(content, F.col("same") == F.col("_same")).select("tile", "same", "code", "content"))
     groups = connected(links)
     grouped = distinct.join(groups, F.col("same") == F.col("id"), "left").select("same", "first", "times", F.coalesce("component", "same").alias("group"))
