@@ -27,6 +27,15 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 
 #: SPLIT_PATTERN always cuts before a space that a visible character follows.
 CHUNK_START = re.compile(r"(?= \S)")
+LAST_SPACE = re.compile(r" (?!\S)")
+
+
+def chunks(text: str) -> list[str]:
+    """The text cut before every space that a visible character follows."""
+    if LAST_SPACE.search(text):
+        return CHUNK_START.split(text)
+    first, *rest = text.split(" ")
+    return [first, *[" " + chunk for chunk in rest]]
 
 
 def read_ranks(content: str) -> dict[bytes, int]:
@@ -99,7 +108,7 @@ def encode_column(documents: DataFrame, key: str = "doc_id", text: str = "text",
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 rows = batch.slice(start, TEXTS_AT_ONCE)
-                ids = encode_texts(rows.column(1).to_pylist(), CHUNK_START.split, definition)
+                ids = encode_texts(rows.column(1).to_pylist(), chunks, definition)
                 columns = {"key": rows.column(0), "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()),
                            "ids": pa.array(ids, pa.binary())}
                 if spans:

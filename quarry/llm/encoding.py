@@ -73,7 +73,13 @@ class ChunkEncoder:
         self.old: dict[str, bytes] = {}
 
     def as_word(self, part: str) -> str | None:
-        """The part as the merges see it, if it is one word; a vocabulary without a normalizer keeps a space before it."""
+        """The part as the merges see it, if it is one word; a vocabulary without a normalizer keeps a space before it.
+
+        Normalizers compose characters and fold case, so they leave
+        lower-case ASCII words as they are.
+        """
+        if part.isascii() and part.islower() and part.isalpha():
+            return part
         if self.tokenizer.normalizer:
             part = letters = self.tokenizer.normalizer.normalize_str(part)
         else:

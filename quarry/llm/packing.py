@@ -46,12 +46,17 @@ LONG_FIRST = 1.1
 #: Configurations in use: sorted lengths, and how many sequences are filled so.
 Configurations = Counter[tuple[int, ...]]
 
+#: Control characters that Python takes for white space and the vocabulary doesn't.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+
 SPACE = re.compile(r"[ \n]+")
 
 
 def chunks(text: str) -> list[str]:
     """The text cut at white space, which this vocabulary drops, as it drops letter case."""
-    return SPACE.split(text.lower() if text.isascii() else text)
+    if any(mark in text for mark in SEPARATORS):
+        return SPACE.split(text)
+    return (text.lower() if text.isascii() else text).split()
 
 
 def token_pieces(documents: DataFrame, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY,

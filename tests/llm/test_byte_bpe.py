@@ -53,9 +53,9 @@ def test_spans_cover_the_text_and_share_split_characters(spark):
 
 
 def test_a_small_memory_changes_no_ids():
-    from quarry.llm.byte_bpe import CHUNK_START, tokenizer_json
+    from quarry.llm.byte_bpe import chunks, tokenizer_json
 
     definition = tokenizer_json(vocabulary_file(RANK_FILE))
-    texts = [CHUNK_START.split(t) for t in random_texts(500)]
+    texts = [chunks(t) for t in random_texts(500)]
     small, large = ChunkEncoder(definition, memo=5), ChunkEncoder(definition)
     assert [small.encode([t]) for t in texts] == [large.encode([t]) for t in texts]
