@@ -42,7 +42,7 @@ BLOCKS, BLOCK_BITS = 4, 16
 LONGEST_VOTE = 30
 
 #: Lines of one bucket that are compared in one go.
-CHUNK = 4096
+CHUNK = 1024
 
 #: Digits count as 0, ASCII punctuation as a space.
 PLAIN = LOWER_CASE.copy()
