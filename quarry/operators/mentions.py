@@ -136,3 +136,40 @@ def drug_comentions(mentions: DataFrame) -> DataFrame:
     return (counted.join(each.select(F.col("term").alias("drug_a"), F.col("n").alias("publications_a")), "drug_a")
             .join(each.select(F.col("term").alias("drug_b"), F.col("n").alias("publications_b")), "drug_b")
             .select("drug_a", "drug_b", "publications", "publications_a", "publications_b"))
+
+
+def phrase_mentions(drugs: DataFrame, publications: DataFrame) -> DataFrame:
+    """Dictionary rows linked to every place in a title where the name's words stand side by side.
+
+    Titles and names are split alike: ASCII punctuation deleted, upper-cased.
+    A name is looked up by its first word; the words that follow it in the
+    title, as many as the longest name has, are then compared.
+    """
+    names = (dictionary_rows(drugs).withColumn("phrase", clean_upper_words(F.col("drug_name"))).where(F.size("phrase") > 0)
+             .withColumn("first_word", F.col("phrase")[0]))
+    words = publications.select(*PUBLICATION, clean_upper_words(F.col("title")).alias("words"))
+    starts = words.select("*", F.posexplode("words").alias("at", "word"))
+    found = starts.join(names, F.col("word") == F.col("first_word")).where(
+        F.slice("words", F.col("at") + 1, F.size("phrase")) == F.col("phrase"))
+    return project_mentions(found)
+
+
+def snapshot_status(mentions: DataFrame, publications: DataFrame) -> DataFrame:
+    """Stored mentions with ``status``: how their publication stands among the current ``publications``.
+
+    ``unchanged`` if one of the same type equals the snapshot, ``changed`` if
+    only its id (not null or empty) is still there, else ``withdrawn``. Each
+    mention stays one row, however many publications match.
+    """
+    def digest(*columns: str) -> Column:
+        return F.sha2(F.to_json(F.struct(*[F.col(c).alias(str(i)) for i, c in enumerate(columns)]), {"ignoreNullFields": "false"}), 256)
+
+    current = publications.select(digest(*PUBLICATION).alias("same"), F.struct("source_type", "id").alias("named"))
+    same = current.select("same").distinct()
+    named = current.where("named.id <> ''").select("named").distinct()
+    stored_mentions = mentions.select(
+        "*", digest("publication_type", "publication_id", "publication_title", "publication_date", "publication_journal").alias("snapshot"),
+        F.struct(F.col("publication_type").alias("source_type"), F.col("publication_id").alias("id")).alias("name"))
+    status = F.when(F.col("same").isNotNull(), "unchanged").when(F.col("named").isNotNull(), "changed").otherwise("withdrawn")
+    return (stored_mentions.join(same, F.col("snapshot") == F.col("same"), "left").join(named, F.col("name") == F.col("named"), "left")
+            .select(*MENTION_COLUMNS, status.alias("status")))

@@ -251,6 +251,11 @@ def drug_comentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.drug_comentions(exact_mentions(spark, tables_dir))
 
 
+def phrase_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every place in a title where the words of a name stand side by side, whatever their case and punctuation."""
+    return M.phrase_mentions(read_drugs_csv(spark, tables_dir), read_multi_path(spark, tables_dir))
+
+
 def unmatchable_drug_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dictionary rows whose name can never equal a cleaned upper-cased title word, with the reason."""
     name = F.col("name")

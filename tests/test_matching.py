@@ -169,3 +169,27 @@ def test_fuzzy_only_pairs_differ_from_the_name(spark, sf0001):
 def test_jobs_write_what_the_queries_return(spark, sf0001):
     assert multiset(PM.exact_mentions_job(spark, sf0001)) == multiset(PM.exact_mentions(spark, sf0001))
     assert multiset(PM.fuzzy_mentions_job(spark, sf0001)) == multiset(PM.fuzzy_mentions(spark, sf0001))
+
+
+def test_phrases_on_built_rows(spark):
+    drugs = spark.createDataFrame([("1", "foo-x sodium"), ("2", " Bar "), ("3", "--"), ("4", None), ("5", "ha ha")], "id string, name string")
+    titles = ["Oral FOOX  Sodium, daily", "Sodium foox", "bar BAR.", "ha ha ha", None]
+    publications = spark.createDataFrame([("PUBMED", str(i), t, None, None) for i, t in enumerate(titles)],
+                                         "source_type string, id string, title string, date timestamp_ntz, journal string")
+    found = sorted((r.drug_id, r.publication_id) for r in M.phrase_mentions(drugs, publications).collect())
+    assert found == [("1", "0"), ("2", "2"), ("2", "2"), ("5", "3"), ("5", "3")]
+
+
+def test_phrases_include_exact_mentions(spark, odd):
+    assert PM.exact_mentions(spark, odd).exceptAll(PM.phrase_mentions(spark, odd)).count() == 0
+
+
+def test_snapshots_against_current_publications(spark, odd):
+    stored = PM.exact_mentions(spark, odd)
+    publications = PM.read_multi_path(spark, odd)
+    unchanged = M.snapshot_status(stored, publications)
+    assert unchanged.where("status <> 'unchanged'").count() == 0 and unchanged.count() == stored.count()
+    revised = M.snapshot_status(stored, publications.withColumn("title", F.concat("title", F.lit("!"))))
+    with_id = stored.where("publication_id <> ''").count()
+    assert {r.status: r["count"] for r in revised.groupBy("status").count().collect()} == {
+        "changed": with_id, "withdrawn": stored.count() - with_id}
