@@ -5,7 +5,7 @@ digits. Each distinct line gets a SimHash: 64 bits, each set if most of its
 words have it set, where long words count for more than the short ones that
 all lines share. Lines whose codes differ in at most two bits agree on two
 of four blocks of 16 bits, so they meet where lines are joined on pairs of
-blocks. Those within reach are verified by edit distance, and of every
+blocks. Those within reach are verified by the edit distance of their words, and of every
 connected group the first occurrence in the corpus is kept.
 
 A SimHash sees a line as its set of words: one changed word moves about
@@ -15,7 +15,7 @@ and rarely in short ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -33,7 +33,7 @@ from quarry.llm.words import LOWER_CASE, WORD_BASE, Words, hash_ranges, slices
 #: Shorter lines ("Yes.", "Chapter 2") repeat in honest text and are left alone.
 MIN_WORDS = 5
 
-#: Bits in which codes may differ, and the least edit similarity: 1 - distance / length of the longer line.
+#: Bits in which codes may differ, and the least edit similarity: 1 - distance / length of the longer line, in words.
 RADIUS, SIMILARITY = 2, 0.8
 
 BLOCKS, BLOCK_BITS = 4, 16
@@ -73,7 +73,7 @@ def coded_lines(documents: DataFrame) -> DataFrame:
                 hashes = words.hashes()
                 votes = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).astype(np.int16) * 2 - 1
                 votes *= np.minimum(words.ends - words.starts, LONGEST_VOTE).astype(np.int16)[:, None]
-                most = np.add.reduceat(votes, start, axis=0, dtype=np.int64) > 0
+                most = np.array([votes[a:b].sum(axis=0, dtype=np.int64) for a, b in zip(start.tolist(), end.tolist())]) > 0
                 long = end - start >= MIN_WORDS
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": rows.column(0).take(pa.array(text[long])), "line": pa.array(line[long].astype(np.int32)),
@@ -107,7 +107,7 @@ def plain_lines(documents: DataFrame, wanted: DataFrame) -> DataFrame:
         read, "same bigint, content binary")
 
 
-def edit_distance(a: bytes, b: bytes) -> int:
+def edit_distance(a: Sequence, b: Sequence) -> int:
     """Insertions, deletions and replacements that turn one into the other, one column of the table per step as bits."""
     start = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
     a, b = a[start:], b[start:]
@@ -115,13 +115,13 @@ def edit_distance(a: bytes, b: bytes) -> int:
     a, b = a[:len(a) - end], b[:len(b) - end]
     if not a or not b:
         return len(a) + len(b)
-    places: dict[int, int] = {}
-    for i, byte in enumerate(a):
-        places[byte] = places.get(byte, 0) | 1 << i
+    places: dict = {}
+    for i, item in enumerate(a):
+        places[item] = places.get(item, 0) | 1 << i
     every, last = (1 << len(a)) - 1, 1 << len(a) - 1
     more, less, distance = every, 0, len(a)  # cells one above, one below the cell before
-    for byte in b:
-        equal = places.get(byte, 0)
+    for item in b:
+        equal = places.get(item, 0)
         down = equal | less
         across = ((equal & more) + more ^ more) | equal
         up_row, down_row = less | ~(across | more) & every, more & across
@@ -140,11 +140,11 @@ def line_links(tiles: DataFrame) -> DataFrame:
             links = []
             for start, end in runs:
                 groups = Groups(end - start)
+                lines = [x.split() for x in content[start:end]]
 
                 def similar(a: int, others: np.ndarray) -> np.ndarray:
-                    own = content[start + a]
-                    return np.array([edit_distance(own, x) <= (1 - SIMILARITY) * max(len(own), len(x))
-                                     for x in (content[start + b] for b in others.tolist())])
+                    return np.array([edit_distance(lines[a], lines[b]) <= (1 - SIMILARITY) * max(len(lines[a]), len(lines[b]))
+                                     for b in others.tolist()])
 
                 for a in range(1, end - start):
                     apart = np.bitwise_count(codes[start:start + a] ^ codes[start + a])
