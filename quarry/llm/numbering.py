@@ -1,23 +1,10 @@
-"""Intermediate tables and gapless numbering shared by the corpus operators."""
+"""Numbering rows without gaps."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import new_run_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back.
-
-    Later steps reread only the columns they use, and a lost executor costs
-    a reread instead of the work behind ``df``.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def numbered(df: DataFrame, group: str, order: list[str], name: str, parts: int = 64) -> DataFrame:
     """The rows with ``name``: 0, 1, 2, ... within each value of ``group``, without gaps.

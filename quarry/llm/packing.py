@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.encoding import TEXTS_AT_ONCE, encode_texts, vocabulary_file
-from quarry.llm.storage import numbered, stored
+from quarry.llm.numbering import numbered
+from quarry.sources.tables import stored
 
 CAPACITY = 2048
 
