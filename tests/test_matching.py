@@ -193,3 +193,8 @@ def test_snapshots_against_current_publications(spark, odd):
     with_id = stored.where("publication_id <> ''").count()
     assert {r.status: r["count"] for r in revised.groupBy("status").count().collect()} == {
         "changed": with_id, "withdrawn": stored.count() - with_id}
+
+
+def test_popular_characters_start_no_block():
+    assert ratio("A" * 150, "A" * 200) == 0.0
+    assert ratio("AAZAA", "A" * 100 + "Z" + "A" * 100) == pytest.approx(2 * 5 / 206)
