@@ -196,5 +196,5 @@ def test_snapshots_against_current_publications(spark, odd):
 
 
 def test_popular_characters_start_no_block():
-    assert ratio("A" * 150, "A" * 200) == 0.0
+    assert ratio("XAAA", "A" * 200) == 0.0
     assert ratio("AAZAA", "A" * 100 + "Z" + "A" * 100) == pytest.approx(2 * 5 / 206)
