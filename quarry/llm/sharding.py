@@ -11,7 +11,6 @@ are shards, and these are combined in the same way, level by level.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
