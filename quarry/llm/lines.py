@@ -1,22 +1,19 @@
 """Removal of lines that repeat across a corpus, also with small changes.
 
 Lines are compared without letter case, punctuation and the values of
-digits. Each distinct line gets a SimHash: 64 bits, each set if most of its
-words have it set, where long words count for more than the short ones that
-all lines share. Lines whose codes differ in at most two bits agree on two
-of four blocks of 16 bits, so they meet where lines are joined on pairs of
-blocks. Those within reach are verified by the edit distance of their words, and of every
-connected group the first occurrence in the corpus is kept.
-
-A SimHash sees a line as its set of words: one changed word moves about
-``64 * sqrt(2 / words) / pi`` bits, so small changes are found in long lines
-and rarely in short ones.
+digits. Two lines are similar if few of their words must be inserted,
+deleted or replaced to turn one into the other. Such lines share most of
+their words, so they also share some of their longest ones: each line is
+listed under pairs of its longest words, chosen so that any two similar
+lines have a pair in common (see ``pair_keys``). Lines that meet are verified
+by the edit distance of their words, and of every connected group the first
+occurrence in the corpus is kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import combinations
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,19 +24,14 @@ from pyspark.sql import functions as F
 from quarry.llm.components import connected
 from quarry.llm.groups import Groups
 from quarry.llm.runs import tiled, whole_runs
-from quarry.llm.words import LOWER_CASE, WORD_BASE, Words, hash_ranges, slices
+from quarry.llm.words import LOWER_CASE, WORD_BASE, Words, hash_ranges, mix, slices
 from quarry.sources.tables import stored
 
 #: Shorter lines ("Yes.", "Chapter 2") repeat in honest text and are left alone.
 MIN_WORDS = 5
 
-#: Bits in which codes may differ, and the least edit similarity: 1 - distance / length of the longer line, in words.
-RADIUS, SIMILARITY = 2, 0.8
-
-BLOCKS, BLOCK_BITS = 4, 16
-
-#: A word votes with its length in bytes, up to this.
-LONGEST_VOTE = 30
+#: The least edit similarity in %: 100 less the share of the longer line's words that differ.
+PERCENT = 80
 
 #: Lines of one bucket that are compared in one go.
 CHUNK = 1024
@@ -61,26 +53,65 @@ def line_spans(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return text[start], line[start], start, np.append(start[1:], len(text))
 
 
-def coded_lines(documents: DataFrame) -> DataFrame:
-    """``(doc_id, line, same, code)``: number, content hash and SimHash of each line of MIN_WORDS words or more."""
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def changes(words):
+    """How many words of a similar line of at most so many words may differ."""
+    return words * (100 - PERCENT) // 100
+
+
+def classes(words: np.ndarray) -> np.ndarray:
+    """Into how many classes the words of a line are dealt: the power of two up to the changes allowed."""
+    return 1 << np.maximum(np.frexp(changes(words))[1] - 1, 0).astype(np.int64)
+
+
+def pair_keys(hashes: np.ndarray, sizes: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(line, key)``: hashes of pairs of words such that any two lines that are similar but not equal share one.
+
+    Words are ranked by length, as long ones are rare, and dealt to classes by
+    their hash. Of a line's words, at most ``changes`` are not shared with a
+    similar line. So if the longer line has c classes, the c + 1 highest words
+    that both share are among the first ``changes + c + 1`` of either line, and
+    two of them are in the same class. Classes of a shorter line are unions of
+    those of a longer one. All pairs within a class are listed: about half as
+    many as the line has words.
+    """
+    words = end - start
+    first = np.cumsum(words) - words
+    place = np.repeat(start - first, words) + np.arange(words.sum())
+    ranked = np.repeat(np.arange(len(words), dtype=np.uint64) << np.uint64(40), words)
+    ranked |= (255 - np.minimum(sizes[place], 255)).astype(np.uint64) << np.uint64(32) | hashes[place] >> np.uint64(32)
+    ranked.sort()
+    at = np.arange(len(ranked))
+    repeat = at - np.maximum.accumulate(np.where(np.append(True, ranked[1:] != ranked[:-1]), at, 0))  # a word's second occurrence is another word
+    line = (ranked >> np.uint64(40)).astype(np.int64)
+    listed = at - first[line] < (changes(words) + classes(100 * words // PERCENT) + 1)[line]
+    line = line[listed]
+    word = mix((ranked[listed] & np.uint64((1 << 40) - 1)) | repeat[listed].astype(np.uint64) << np.uint64(40))
+    dealt = line << 32 | (word & (classes(words)[line] - 1).astype(np.uint64)).astype(np.int64)
+    order = np.argsort(dealt, kind="stable")
+    dealt, line, word = dealt[order], line[order], word[order]
+    lines, keys = [], []
+    for apart in count(1):
+        pairs = np.flatnonzero(dealt[apart:] == dealt[:-apart])
+        if not len(pairs):
+            break
+        lines.append(line[pairs])
+        keys.append(mix(word[pairs] * np.uint64(WORD_BASE) + word[pairs + apart]))
+    return np.concatenate(lines or [line[:0]]), np.concatenate(keys or [word[:0]])
+
+
+def numbered_lines(documents: DataFrame) -> DataFrame:
+    """``(doc_id, line, same)``: number and content hash of each line of MIN_WORDS words or more."""
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, 1):
                 words = Words(rows.column(1), PLAIN)
                 text, line, start, end = line_spans(words)
-                if not len(start):
-                    continue
-                hashes = words.hashes()
-                votes = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).astype(np.int16) * 2 - 1
-                votes *= np.minimum(words.ends - words.starts, LONGEST_VOTE).astype(np.int16)[:, None]
-                most = np.array([votes[a:b].sum(axis=0, dtype=np.int64) for a, b in zip(start.tolist(), end.tolist())]) > 0
                 long = end - start >= MIN_WORDS
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": rows.column(0).take(pa.array(text[long])), "line": pa.array(line[long].astype(np.int32)),
-                    "same": pa.array(hash_ranges(hashes, start, end, WORD_BASE)[long].view(np.int64)),
-                    "code": pa.array(np.packbits(most[long], axis=1).view(np.int64).ravel())})
+                    "same": pa.array(hash_ranges(words.hashes(), start[long], end[long], WORD_BASE).view(np.int64))})
 
-    return documents.select("doc_id", "text").mapInArrow(code, f"doc_id {id_type(documents)}, line int, same bigint, code bigint")
+    return documents.select("doc_id", "text").mapInArrow(number, f"doc_id {id_type(documents)}, line int, same bigint")
 
 
 def id_type(documents: DataFrame) -> str:
@@ -88,23 +119,29 @@ def id_type(documents: DataFrame) -> str:
 
 
 def plain_lines(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(same, content)``: the words of the lines ``wanted`` (doc_id, line, same), joined by spaces."""
+    """``(same, content, code)`` of the lines ``wanted`` (doc_id, line, same).
+
+    ``content`` is the words joined by spaces. Each word flips one of the 64 bits of ``code``, so that one change of a
+    word moves two bits at most.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, 1):
                 words = Words(rows.column(1), PLAIN)
-                spans = {(t, n): (a, b) for t, n, a, b in zip(*(x.tolist() for x in line_spans(words)))}
-                same, content = [], []
-                for text, lines in enumerate(rows.column(2).to_pylist()):
-                    for line in lines:
-                        first, last = spans[text, line["line"]]
-                        same.append(line["same"])
-                        content.append(b" ".join(words.data[words.starts[first]:words.ends[last - 1]].tobytes().split()))
-                yield pa.RecordBatch.from_arrays([pa.array(same, pa.int64()), pa.array(content, pa.binary())], names=["same", "content"])
+                text, line, start, end = line_spans(words)
+                lists = rows.column(2)
+                asked = lists.flatten()
+                owner = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+                at = np.searchsorted(text << 32 | line, owner << 32 | asked.field("line").to_numpy().astype(np.int64))
+                start, end = start[at], end[at]
+                bits = np.append(np.uint64(0), np.bitwise_xor.accumulate(np.uint64(1) << (words.hashes() >> np.uint64(58))))
+                content = [b" ".join(words.data[a:b].tobytes().split()) for a, b in zip(words.starts[start].tolist(), words.ends[end - 1].tolist())]
+                yield pa.RecordBatch.from_pydict({
+                    "same": asked.field("same"), "content": pa.array(content, pa.binary()), "code": pa.array((bits[end] ^ bits[start]).view(np.int64))})
 
     listed = wanted.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("line", "same")).alias("lines"))
     return documents.join(listed, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "lines").mapInArrow(
-        read, "same bigint, content binary")
+        read, "same bigint, content binary, code bigint")
 
 
 def edit_distance(a: Sequence, b: Sequence) -> int:
@@ -141,14 +178,15 @@ def line_links(tiles: DataFrame) -> DataFrame:
             for start, end in runs:
                 groups = Groups(end - start)
                 lines = [x.split() for x in content[start:end]]
+                words = np.array([len(x) for x in lines])
 
                 def similar(a: int, others: np.ndarray) -> np.ndarray:
-                    return np.array([edit_distance(lines[a], lines[b]) <= (1 - SIMILARITY) * max(len(lines[a]), len(lines[b]))
-                                     for b in others.tolist()])
+                    return np.array([edit_distance(lines[a], lines[b]) <= changes(max(len(lines[a]), len(lines[b]))) for b in others.tolist()])
 
                 for a in range(1, end - start):
                     apart = np.bitwise_count(codes[start:start + a] ^ codes[start + a])
-                    reach = np.flatnonzero(apart <= RADIUS)
+                    most = changes(np.maximum(words[:a], words[a]))
+                    reach = np.flatnonzero((apart <= 2 * most) & (np.abs(words[:a] - words[a]) <= most))
                     links.extend((start + x, start + y) for x, y in groups.connect(a, reach[np.argsort(apart[reach], kind="stable")], similar))
             if links:
                 a, b = np.array(links).T
@@ -157,25 +195,49 @@ def line_links(tiles: DataFrame) -> DataFrame:
     return tiles.repartition("tile").sortWithinPartitions("tile", "same").mapInArrow(compare, "a bigint, b bigint")
 
 
+def meetings(documents: DataFrame) -> DataFrame:
+    """``(same, bucket)``: different lines that share a pair key. Keys shared by exactly the same lines are one bucket."""
+    def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch, 0):
+                words = Words(rows.column(0), PLAIN)
+                _, _, start, end = line_spans(words)
+                long = end - start >= MIN_WORDS
+                hashes = words.hashes()
+                same, once = np.unique(hash_ranges(hashes, start[long], end[long], WORD_BASE), return_index=True)
+                line, keys = pair_keys(hashes, words.ends - words.starts, start[long][once], end[long][once])
+                yield pa.RecordBatch.from_pydict({"same": pa.array(same[line].view(np.int64)), "bucket": pa.array(keys.view(np.int64))})
+
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, _ in whole_runs(batches, "bucket"):
+            same, bucket = table.column("same").to_numpy(), table.column("bucket").to_numpy()
+            new = np.append(True, (bucket[1:] != bucket[:-1]) | (same[1:] != same[:-1]))
+            same, bucket = same[new], bucket[new]
+            first = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+            lines = np.diff(np.append(first, len(bucket)))
+            sets = np.add.reduceat(mix(same.view(np.uint64)), first).view(np.int64)
+            shared = np.repeat(lines > 1, lines)
+            yield pa.RecordBatch.from_pydict({"same": pa.array(same[shared]), "bucket": pa.array(np.repeat(sets, lines)[shared])})
+
+    keyed = documents.select("text").mapInArrow(list_keys, "same bigint, bucket bigint")
+    return keyed.repartition("bucket").sortWithinPartitions("bucket", "same").mapInArrow(share, "same bigint, bucket bigint").distinct()
+
+
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """``(doc_id, line)`` of every line of which an equal or similar one comes earlier, by ``doc_id`` and line."""
-    coded = stored(coded_lines(documents), "lines")
+    numbered = stored(numbered_lines(documents), "lines")
     place = F.struct("doc_id", "line")
-    distinct = stored(coded.groupBy("same", "code").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")), "distinct-lines")
-    mask = ((1 << BLOCK_BITS) - 1)
-    pairs = [sum(mask << BLOCK_BITS * block for block in pair) for pair in combinations(range(BLOCKS), 2)]
-    masks = [x - (1 << 64) if x >> 63 else x for x in pairs]  # as signed 64-bit numbers
-    keys = F.array([F.xxhash64(F.lit(i), F.col("code").bitwiseAND(F.lit(x).cast("bigint"))) for i, x in enumerate(masks)])
-    tiles = stored(tiled(distinct.select("same", "code", F.explode(keys).alias("bucket")), F.col("bucket"), "same", CHUNK)
-                   .select("tile", "same", "code"), "line-tiles")
-    wanted = distinct.join(tiles.select(F.col("same").alias("_same")).distinct(), F.col("same") == F.col("_same"), "left_semi")
-    content = plain_lines(documents, wanted.select("first.doc_id", "first.line", "same")).withColumnRenamed("same", "_same")
-    links = line_links(tiles.join(content, F.col("same") == F.col("_same")).select("tile", "same", "code", "content"))
+    distinct = stored(numbered.groupBy("same").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")), "distinct-lines")
+    met = stored(meetings(documents), "line-meetings")
+    tiles = stored(tiled(met, F.col("bucket"), "same", CHUNK).select("tile", F.col("same").alias("_same")), "line-tiles")
+    wanted = distinct.join(tiles.select("_same").distinct(), F.col("same") == F.col("_same"), "left_semi")
+    plain = plain_lines(documents, wanted.select("first.doc_id", "first.line", "same"))
+    links = line_links(tiles.join(plain, F.col("same") == F.col("_same")).select("tile", "same", "code", "content"))
     groups = connected(links)
     grouped = distinct.join(groups, F.col("same") == F.col("id"), "left").select("same", "first", "times", F.coalesce("component", "same").alias("group"))
     kept = grouped.groupBy(F.col("group").alias("_group")).agg(F.min("first").alias("kept"), F.sum("times").alias("_times")).where("_times > 1")
     repeats = grouped.join(kept, F.col("group") == F.col("_group")).select(F.col("same").alias("_same"), "kept")
-    return coded.join(repeats, F.col("same") == F.col("_same")).where(place != F.col("kept")).select("doc_id", "line")
+    return numbered.join(repeats, F.col("same") == F.col("_same")).where(place != F.col("kept")).select("doc_id", "line")
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:

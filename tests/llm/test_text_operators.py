@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 
 from quarry.llm import jaccard, lines, packing, quality, sharding, substrings
 from quarry.llm.encoding import vocabulary_file
-from tests.llm.conftest import frame
+from tests.llm.conftest import WORDS, frame, sentence
 
 
 def split(text):
@@ -96,6 +97,24 @@ def test_repeated_lines_keep_their_first_occurrence(spark, texts):
             assert rows[i].text == text
 
 
+@pytest.mark.parametrize("share", [0, 0.2])
+def test_changed_lines_are_found_at_every_length(spark, share):
+    """One word changed, or as many as the similarity allows."""
+    chosen, texts, lengths = random.Random(5), [], []
+    for length in (5, 6, 8, 10, 15, 20, 35, 50, 100):
+        for _ in range(20):
+            words = [x.strip("0123456789") * chosen.randint(1, 3) + chosen.choice(WORDS) for x in sentence(chosen, length).split()]
+            changed = list(words)
+            for at in chosen.sample(range(length), max(1, int(share * length))):
+                changed[at] = chosen.choice(["new", "replacement" * 3])
+            texts += [" ".join(words), " ".join(changed)]
+            lengths += [length, length]
+    removed = {r.doc_id: r.n_removed for r in lines.remove_repeated_lines(frame(spark, texts)).collect()}
+    found = Counter(lengths[i] for i in range(1, len(texts), 2) if removed[i])
+    assert found == {length: 20 for length in lengths}
+    assert not any(removed[i] for i in range(0, len(texts), 2))
+
+
 def test_edit_distance():
     table = {("", ""): 0, ("abc", ""): 3, ("kitten", "sitting"): 3, ("flaw", "lawn"): 2, ("aaaa", "aa"): 2, ("ab", "ba"): 2}
     assert all(lines.edit_distance(a.encode(), b.encode()) == n == lines.edit_distance(b.encode(), a.encode()) for (a, b), n in table.items())
