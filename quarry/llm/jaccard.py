@@ -129,7 +129,9 @@ def join_sets(members: np.ndarray, first: np.ndarray, percent: int) -> Iterator[
     light = light_limit(sizes, often[member], prefix, owner, percent)
     subsets: dict[tuple[int, int], int] = {}
     hashed = mix(member.astype(np.uint64) + np.uint64(1))
-    for a in np.flatnonzero((sizes > 0) & (sizes <= light)).tolist():
+    small = np.flatnonzero((sizes > 0) & (sizes <= light))
+    # by size, so that a set stands for itself before larger ones look for it
+    for a in small[np.argsort(sizes[small], kind="stable")].tolist():
         total = hashed[first[a]:first[a + 1]].sum(dtype=np.uint64)
         kept = [(int(sizes[a]), int(total)), *((int(sizes[a]) - 1, int(x)) for x in total - hashed[first[a]:first[a + 1]])]
         for subset in kept:

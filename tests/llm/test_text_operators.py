@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm import jaccard, lines, packing, quality, sharding, substrings
@@ -76,6 +77,19 @@ def test_joined_sets_connect_what_similar_pairs_connect(percent):
     assert components(range(len(sets)), found) == components(range(len(sets)), pairs)
 
 
+@pytest.mark.parametrize("variants", [2, 10, 30, 200])
+def test_variants_of_a_short_text_link_to_it_in_any_order(variants):
+    """Each text is the last one and a word more: similar to it, but not to the others."""
+    short = " ".join(WORDS[:12])
+    texts = [*(f"{short} last{i}" for i in range(variants)), short]
+    members, first = jaccard.gram_sets(pa.array(texts), 3)
+    sets = [set(members[a:b].tolist()) for a, b in zip(first[:-1], first[1:])]
+    similar = [(a, b) for b in range(len(sets)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])]
+    assert similar == [(a, variants) for a in range(variants)]
+    ids = range(len(texts))
+    assert components(ids, jaccard.join_sets(members, first, 90)) == components(ids, similar)
+
+
 def test_large_families_are_joined_in_chunks(spark, texts, monkeypatch):
     expected = sorted(map(tuple, jaccard.similar_documents(frame(spark, texts)).collect()))
     monkeypatch.setattr(jaccard, "CHUNK_MEMBERS", 300)
