@@ -27,8 +27,9 @@ from quarry.llm.runs import tiled, whole_runs
 from quarry.llm.words import LOWER_CASE, WORD_BASE, Words, hash_ranges, mix, slices
 from quarry.sources.tables import stored
 
-#: Shorter lines ("Yes.", "Chapter 2") repeat in honest text and are left alone.
-MIN_WORDS = 5
+#: Lines with fewer words and fewer characters ("Yes.", "Chapter 2") repeat in honest text and are left alone. Short
+#: notices ("All rights reserved.") and sentences in scripts without spaces have few words but enough characters.
+MIN_WORDS, MIN_CHARS = 5, 15
 
 #: The least edit similarity in %: 100 less the share of the longer line's words that differ.
 PERCENT = 80
@@ -53,6 +54,13 @@ def line_spans(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return text[start], line[start], start, np.append(start[1:], len(text))
 
 
+def long_enough(words: Words, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which lines have MIN_WORDS words or MIN_CHARS characters, with one space between words."""
+    chars = np.append(0, np.cumsum((words.data & 0xC0) != 0x80))  # bytes that begin a character
+    letters = np.append(0, np.cumsum(chars[words.ends] - chars[words.starts]))
+    return (end - start >= MIN_WORDS) | (letters[end] - letters[start] + end - start - 1 >= MIN_CHARS)
+
+
 def changes(words):
     """How many words of a similar line of at most so many words may differ."""
     return words * (100 - PERCENT) // 100
@@ -100,13 +108,13 @@ def pair_keys(hashes: np.ndarray, sizes: np.ndarray, start: np.ndarray, end: np.
 
 
 def numbered_lines(documents: DataFrame) -> DataFrame:
-    """``(doc_id, line, same)``: number and content hash of each line of MIN_WORDS words or more."""
+    """``(doc_id, line, same)``: number and content hash of each line that is long enough."""
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, 1):
                 words = Words(rows.column(1), PLAIN)
                 text, line, start, end = line_spans(words)
-                long = end - start >= MIN_WORDS
+                long = long_enough(words, start, end)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": rows.column(0).take(pa.array(text[long])), "line": pa.array(line[long].astype(np.int32)),
                     "same": pa.array(hash_ranges(words.hashes(), start[long], end[long], WORD_BASE).view(np.int64))})
@@ -202,7 +210,7 @@ def meetings(documents: DataFrame) -> DataFrame:
             for rows in slices(batch, 0):
                 words = Words(rows.column(0), PLAIN)
                 _, _, start, end = line_spans(words)
-                long = end - start >= MIN_WORDS
+                long = long_enough(words, start, end)
                 hashes = words.hashes()
                 same, once = np.unique(hash_ranges(hashes, start[long], end[long], WORD_BASE), return_index=True)
                 line, keys = pair_keys(hashes, words.ends - words.starts, start[long][once], end[long][once])

@@ -129,6 +129,15 @@ def test_changed_lines_are_found_at_every_length(spark, share):
     assert not any(removed[i] for i in range(0, len(texts), 2))
 
 
+def test_short_lines_count_by_their_characters(spark):
+    notices = ["All rights reserved.", "この文章はすべての文書に出てくる決まり文句です。", "Terms, and conditions"]
+    honest = ["Yes.", "Chapter 2", "はい。", "He said no."]
+    texts = ["\n".join([*notices, *honest]), "\n".join([*honest, *(x.upper() for x in notices)]), "Terms and the new conditions\nTerms and new conditions"]
+    rows = {r.doc_id: r for r in lines.remove_repeated_lines(frame(spark, texts)).collect()}
+    assert rows[0].text == texts[0] and rows[1].text == "\n".join(honest)
+    assert rows[2].text == "Terms and the new conditions"  # four words of five
+
+
 def test_edit_distance():
     table = {("", ""): 0, ("abc", ""): 3, ("kitten", "sitting"): 3, ("flaw", "lawn"): 2, ("aaaa", "aa"): 2, ("ab", "ba"): 2}
     assert all(lines.edit_distance(a.encode(), b.encode()) == n == lines.edit_distance(b.encode(), a.encode()) for (a, b), n in table.items())
