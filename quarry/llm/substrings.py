@@ -1,16 +1,15 @@
-"""Removal of passages that an earlier document already holds, by relative Lempel-Ziv parsing.
+"""Removal of passages that an earlier document already holds, by hashes of windows.
 
-Every document is read as a sequence of factors, runs of words copied from
-documents with smaller ids, and words of its own. Copied runs of at least
-``window`` words are cut out.
+A word is cut out if it lies in a window of ``window`` words that a document
+with a smaller id also holds. Longer passages are runs of such windows.
 
-The reference is all documents, in blocks. Each window of 50 words has an
+To look up few windows, documents are compared in blocks. Each window of 50 words has an
 anchor, its 10-word sequence with the smallest hash; consecutive windows
-with one anchor form a block. Equal text has equal anchors, so a factor can
-only be continued by a block that is indexed under the same anchor:
+with one anchor form a block. Equal text has equal anchors, so a
+window can only be found in blocks with the same anchor:
 
-* a block that an earlier document holds as a whole continues the factor;
-* where the anchor is known but the block isn't, a factor begins or ends
+* of a block that an earlier document holds as a whole, all windows are copied;
+* where the anchor is known but the block isn't, a passage may begin or end
   within it, and its windows are looked up one by one;
 * everything else, the bulk of a corpus, needs no second look.
 
