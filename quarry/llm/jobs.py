@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm import byte_bpe, embeddings, html_text, jaccard, language, lines, packing, quality, sharding, substrings
+from quarry.llm import byte_bpe, embeddings, html_text, jaccard, language, lines, packing, quality, sharding, substrings, url_rules
 from quarry.sources.tables import read_table
 
+#: Which hosts and paths are blocked or allowed, whatever their words.
+SITE_RULES = [url_rules.Rule("net/", "block"), url_rules.Rule("example.net/en/", "allow"),
+              url_rules.Rule("example.com/de/", "block"), url_rules.Rule("org/fr/", "allow")]
+
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts of all documents, with digests of the ids and of the bytes decoded from them."""
@@ -57,3 +61,8 @@ def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that came before it, and how many those are."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return lines.remove_repeated_lines(documents)
+
+
+def judge_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the address of every web page is allowed or blocked, and by which rule."""
+    return url_rules.judge_urls(read_table(spark, tables_dir, "pages"), SITE_RULES)
