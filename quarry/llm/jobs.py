@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm import byte_bpe, embeddings, html_text, jaccard, language, lines, packing, quality, sharding, substrings, url_rules
+from quarry.llm import alignment, byte_bpe, embeddings, html_text, jaccard, language, lines, packing, phrases, quality, sharding, substrings, url_rules
 from quarry.sources.tables import read_table
 
 #: Which hosts and paths are blocked or allowed, whatever their words.
@@ -66,3 +66,13 @@ def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judge_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the address of every web page is allowed or blocked, and by which rule."""
     return url_rules.judge_urls(read_table(spark, tables_dir, "pages"), SITE_RULES)
+
+
+def align_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies stand for each other in every document."""
+    return alignment.link_report(read_table(spark, tables_dir, "documents"))
+
+
+def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.top_phrases(read_table(spark, tables_dir, "documents"))
