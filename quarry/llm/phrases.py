@@ -36,7 +36,7 @@ TOP = 2000
 #: Suffixes in a group, on average: about 200 bytes each while its subtree is built.
 GROUP_SUFFIXES = 500_000
 
-#: Sets of words are kept as so many bits (2 to this power), one per hash: 8 MB, however many words there are.
+#: Sets of hashes are kept as so many bits (2 to this power), one per hash: 8 MB, however many there are.
 SET_BITS = 26
 
 #: Marks that end a piece of text count as line breaks, A-Z as a-z.
@@ -57,37 +57,39 @@ class CodedWords:
         self.piece = np.append(0, np.cumsum(words.data == 10))[words.starts] + self.text
 
 
-def word_hashes(names: pa.StringArray) -> np.ndarray:
+def text_hashes(names: pa.StringArray) -> np.ndarray:
     words = Words(names)
     return hash_ranges(BYTE_VALUES[words.data], words.offsets[:-1], words.offsets[1:], BYTE_BASE)
 
 
-def languages(column: pa.Array) -> pa.DictionaryArray:
-    return column.cast(pa.string()).fill_null("und").dictionary_encode()
+class SpokenWords(CodedWords):
+    """The words of texts with their languages; ``lang`` is coded too, a null one as ``und``."""
+
+    def __init__(self, rows: pa.RecordBatch):
+        super().__init__(rows.column(0))
+        lang = rows.column(1).cast(pa.string()).fill_null("und").dictionary_encode()
+        self.langs, self.lang = lang.dictionary, lang.indices.to_numpy().astype(np.int64)[self.text]
+        self.lang_hashes, self.hashes = text_hashes(self.langs), text_hashes(self.names)
 
 
 def count_words(documents: DataFrame) -> DataFrame:
-    """``(lang, word, n)``: how often each word stands in the texts of each language."""
+    """``(lang, word, hash, n)``: how often each word stands in the texts of each language; ``hash`` is of both."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, 0):
-                words, lang = CodedWords(rows.column(0)), languages(rows.column(1))
-                found, n = np.unique(lang.indices.to_numpy()[words.text].astype(np.int64) << 32 | words.codes, return_counts=True)
-                yield pa.RecordBatch.from_pydict({"lang": lang.dictionary.take(pa.array(found >> 32)), "word": words.names.take(pa.array(found & 0xFFFFFFFF)), "n": pa.array(n)})
-
-    return documents.select("text", "lang").mapInArrow(count, "lang string, word string, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+                words = SpokenWords(rows)
+                found, n = np.unique(words.lang << 32 | words.codes, return_counts=True)
+                lang, word = found >> 32, found & 0xFFFFFFFF
+                yield pa.RecordBatch.from_pydict({"lang": words.langs.take(pa.array(lang)), "word": words.names.take(pa.array(word)),
+                                                  "hash": pa.array(mix(words.lang_hashes[lang] + words.hashes[word]).view(np.int64)), "n": pa.array(n)})
 
+    return documents.select("text", "lang").mapInArrow(count, "lang string, word string, hash bigint, n bigint").groupBy("lang", "word", "hash").agg(F.sum("n").alias("n"))
 
-def word_set(words: DataFrame) -> np.ndarray:
-    """A set that holds all words of the column ``word``, and may seem to hold a few others."""
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bits = np.unique(word_hashes(batch.column(0)) >> np.uint64(64 - SET_BITS))
-            cells, first = np.unique(bits >> np.uint64(6), return_index=True)
-            marked = np.bitwise_or.reduceat(np.uint64(1) << (bits & np.uint64(63)), first) if len(first) else bits
-            yield pa.RecordBatch.from_pydict({"cell": pa.array(cells.astype(np.int64)), "bits": pa.array(marked.view(np.int64))})
 
-    cells = words.select("word").mapInArrow(mark, "cell bigint, bits bigint").groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
+def hash_set(hashes: DataFrame) -> np.ndarray:
+    """A set that holds every ``hash``, and may seem to hold a few others."""
+    place = hashes.select(F.shiftrightunsigned("hash", 64 - SET_BITS).alias("place"))
+    cells = place.groupBy(F.shiftright("place", 6).alias("cell")).agg(F.expr("bit_or(shiftleft(1L, CAST(place & 63 AS INT)))").alias("bits")).toArrow()
     found = np.zeros(1 << (SET_BITS - 6), np.uint64)
     found[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
     return found
@@ -98,46 +100,95 @@ def in_set(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) == 1
 
 
-def ranked(values: np.ndarray) -> np.ndarray:
-    return np.unique(values, return_inverse=True)[1]
+class Suffixes(SpokenWords):
+    """Runs of up to ``longest`` frequent words within a piece, one from each of them.
 
+    ``follows[d]`` is the word of each suffix at depth d, or -1 after its end.
+    """
 
-def suffixes(documents: DataFrame, frequent: np.ndarray, heavy: np.ndarray, groups: int, longest: int) -> DataFrame:
-    """``(part, lang, suffix, n)``: runs of up to ``longest`` frequent words within a piece, two at least, and their group.
-
-    The group follows from the first word, and from each next one while all before it are in ``heavy``.
+    def __init__(self, rows: pa.RecordBatch, frequent: np.ndarray, longest: int):
+        super().__init__(rows)
+        known = in_set(mix(self.lang_hashes[self.lang] + self.hashes[self.codes]), frequent) if len(self.codes) else self.codes > 0
+        piece, codes = (self.piece + np.cumsum(~known))[known], self.codes[known]
+        self.lang = self.lang[known]
+        self.follows = np.full((longest, len(codes)), -1)
+        for depth in range(min(longest, len(codes))):
+            same = piece[depth:] == piece[:len(piece) - depth]
+            self.follows[depth, :len(same)] = np.where(same, codes[depth:], -1)
+
+    def prefixes(self, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each depth, which of the chosen suffixes reach it and a hash of their words so far."""
+        found = self.lang_hashes[self.lang[chosen]]
+        for column in self.follows[:, chosen]:
+            found = mix(found + self.hashes[column])
+            yield column >= 0, found
+
+
+def heavy_prefixes(documents: DataFrame, words: DataFrame, frequent: np.ndarray, limit: int, longest: int) -> np.ndarray:
+    """The set of first words, and of first words and next ones, that begin more than ``limit`` suffixes.
+
+    Longer prefixes are counted only where every shorter one is too heavy. At
+    most one prefix in ``limit`` words of text can be.
+    """
+    heavy = hash_set(words.where(F.col("n") > limit))
+    for depth in range(2, longest):
+        if not heavy.any():
+            break
+        sets = documents.sparkSession.sparkContext.broadcast((frequent, heavy))
+
+        def count(batches: Iterator[pa.RecordBatch], depth: int = depth, sets=sets) -> Iterator[pa.RecordBatch]:
+            frequent, heavy = sets.value
+            for batch in batches:
+                for rows in slices(batch, 0):
+                    suffixes = Suffixes(rows, frequent, depth)
+                    *shorter, (reaches, hashes) = suffixes.prefixes(np.arange(len(suffixes.lang)))
+                    for _, before in shorter:
+                        reaches = reaches & in_set(before, heavy)
+                    found, n = np.unique(hashes[reaches], return_counts=True)
+                    yield pa.RecordBatch.from_pydict({"hash": pa.array(found.view(np.int64)), "n": pa.array(n)})
+
+        longer = documents.select("text", "lang").mapInArrow(count, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
+        found = hash_set(longer.where(F.col("n") > limit))
+        if not found.any():
+            break
+        heavy |= found
+    return heavy
+
+
+def group_suffixes(documents: DataFrame, frequent: np.ndarray, heavy: np.ndarray, groups: int, longest: int) -> DataFrame:
+    """``(part, lang, suffixes, counts)``: suffixes of two words or more by their group.
+
+    The group follows from the shortest prefix that is not heavy. Suffixes of
+    one group and language that are found together travel in one row, one per
+    line, with their counts as 64-bit numbers.
     """
-    context = documents.sparkSession.sparkContext
-    sets = context.broadcast((frequent, heavy))
+    sets = documents.sparkSession.sparkContext.broadcast((frequent, heavy))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, heavy = sets.value
         for batch in batches:
             for rows in slices(batch, 0):
-                words, lang = CodedWords(rows.column(0)), languages(rows.column(1))
-                hashes = word_hashes(words.names)
-                known = in_set(hashes, frequent)[words.codes]
-                piece = (words.piece + np.cumsum(~known))[known]
-                codes, text = words.codes[known].astype(np.int64), words.text[known]
-                follows = np.full((longest, len(codes)), -1)  # the words of each suffix, -1 after its end
-                for depth in range(min(longest, len(codes))):
-                    same = piece[depth:] == piece[:len(piece) - depth]
-                    follows[depth, :len(same)] = np.where(same, codes[depth:], -1)
-                spoken = lang.indices.to_numpy()[text].astype(np.int64)
-                node = spoken
-                for column in follows:
-                    node = ranked(node) * (len(hashes) + 1) + column + 1
-                node, first, n = np.unique(node, return_index=True, return_counts=True)
-                first, n = first[follows[1, first] >= 0], n[follows[1, first] >= 0]
-                part, open_ended = word_hashes(lang.dictionary)[spoken[first]], np.ones(len(first), bool)
-                for column in follows[:, first]:
-                    part = np.where(open_ended & (column >= 0), mix(part + hashes[column]), part)
-                    open_ended &= in_set(hashes, heavy)[column]
-                names = pc.binary_join_element_wise(*[words.names.take(pa.array(column, mask=column < 0)) for column in follows[:, first]], " ", null_handling="skip")
-                yield pa.RecordBatch.from_pydict({"part": pa.array((part % np.uint64(groups)).astype(np.int64)), "lang": lang.dictionary.take(pa.array(spoken[first])),
-                                                  "suffix": names, "n": pa.array(n)})
-
-    return documents.select("text", "lang").mapInArrow(cut, "part bigint, lang string, suffix string, n bigint")
+                words = Suffixes(rows, frequent, longest)
+                node = words.lang
+                for column in words.follows:
+                    node = np.unique(node, return_inverse=True)[1] * (len(words.hashes) + 1) + column + 1
+                _, first, n = np.unique(node, return_index=True, return_counts=True)
+                first, n = first[words.follows[1, first] >= 0], n[words.follows[1, first] >= 0]
+                part, open_ended = np.zeros(len(first), np.uint64), np.ones(len(first), bool)
+                for reaches, hashes in words.prefixes(first):
+                    part = np.where(open_ended & reaches, hashes, part)
+                    open_ended &= in_set(hashes, heavy)
+                part = (part % np.uint64(groups)).astype(np.int64) << 32 | words.lang[first]
+                order = np.argsort(part, kind="stable")
+                part, first, n = part[order], first[order], n[order]
+                suffixes = pc.binary_join_element_wise(*[words.names.take(pa.array(column, mask=column < 0)) for column in words.follows[:, first]], " ", null_handling="skip")
+                start = np.flatnonzero(np.diff(part, prepend=-1))
+                ends = np.append(start[1:], len(part))
+                lines = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(start, len(part)).astype(np.int32)), suffixes), "\n")
+                yield pa.RecordBatch.from_pydict({"part": pa.array(part[start] >> 32), "lang": words.langs.take(pa.array(part[start] & 0xFFFFFFFF)), "suffixes": lines,
+                                                  "counts": pa.array([n[a:b].tobytes() for a, b in zip(start.tolist(), ends.tolist())], pa.binary())})
+
+    return documents.select("text", "lang").mapInArrow(cut, "part bigint, lang string, suffixes string, counts binary")
 
 
 def count_phrases(grouped: DataFrame, heavy: np.ndarray, longest: int, least: int) -> DataFrame:
@@ -148,28 +199,32 @@ def count_phrases(grouped: DataFrame, heavy: np.ndarray, longest: int, least: in
         for table, runs in whole_runs(batches, "part"):
             for start, end in runs:
                 rows = table.slice(start, end - start).combine_chunks()
+                lines = pc.split_pattern(rows["suffixes"].combine_chunks(), "\n")
                 lang = rows["lang"].combine_chunks().dictionary_encode()
-                split = pc.split_pattern(rows["suffix"].combine_chunks(), " ")
+                split = pc.split_pattern(lines.flatten(), " ")
                 words = split.flatten().dictionary_encode()
                 codes, sizes = words.indices.to_numpy(), pc.list_value_length(split).to_numpy()
                 first = np.cumsum(sizes) - sizes
-                levels = [lang.indices.to_numpy()] + [np.where(sizes > d, codes[np.minimum(first + d, len(codes) - 1)], -1) for d in range(longest)]
+                levels = [np.repeat(lang.indices.to_numpy(), pc.list_value_length(lines).to_numpy())]
+                levels += [np.where(sizes > d, codes[np.minimum(first + d, len(codes) - 1)], -1) for d in range(longest)]
                 order = np.lexsort(levels[::-1])
-                levels, n = [level[order] for level in levels], rows["n"].to_numpy()[order]
-                common = in_set(word_hashes(words.dictionary), sets.value)
-                turn = np.append(True, levels[0][1:] != levels[0][:-1])
-                shared = np.ones(len(order), bool)
+                levels, n = [level[order] for level in levels], np.frombuffer(b"".join(rows["counts"].to_pylist()), np.int64)[order]
+                hashes, names = text_hashes(lang.dictionary)[levels[0]], text_hashes(words.dictionary)
+                turn = np.diff(levels[0], prepend=-1) != 0
                 for depth in range(1, longest + 1):
-                    turn[1:] |= levels[depth][1:] != levels[depth][:-1]
-                    shared &= common[levels[depth]]
+                    turn |= np.diff(levels[depth], prepend=-2) != 0
+                    hashes = mix(hashes + names[levels[depth]])
                     if depth == 1:
                         continue
                     node = np.flatnonzero(turn)
                     total = np.add.reduceat(n, node)
-                    wanted = (levels[depth][node] >= 0) & ((total >= least) | shared[node])  # others hold leaves of a phrase of heavy words
+                    wanted = total >= least
+                    if depth < longest:  # other groups may hold more leaves of a heavy prefix
+                        wanted |= in_set(hashes[node], sets.value)
+                    wanted &= levels[depth][node] >= 0
                     node, total = node[wanted], total[wanted]
-                    names = pc.binary_join_element_wise(*[words.dictionary.take(pa.array(level[node])) for level in levels[1:depth + 1]], " ")
-                    yield pa.RecordBatch.from_pydict({"lang": lang.dictionary.take(pa.array(levels[0][node])), "phrase": names,
+                    phrase = pc.binary_join_element_wise(*[words.dictionary.take(pa.array(level[node])) for level in levels[1:depth + 1]], " ")
+                    yield pa.RecordBatch.from_pydict({"lang": lang.dictionary.take(pa.array(levels[0][node])), "phrase": phrase,
                                                       "size": pa.array(np.full(len(node), depth, np.int32)), "n": pa.array(total)})
 
     nodes = grouped.repartition("part").sortWithinPartitions("part").mapInArrow(subtree, "lang string, phrase string, size int, n bigint")
@@ -201,7 +256,7 @@ def without_covered(phrases: DataFrame) -> DataFrame:
         F.col("_around").isNull() | (100 * F.col("_around") < COVERED * F.col("a"))).select(phrases.columns)
 
 
-def top_phrases(documents: DataFrame, top: int = TOP, longest: int = LONGEST, least: int = LEAST, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
+def top_phrases(documents: DataFrame, top: int = TOP, longest: int = LONGEST, least: int = LEAST, in_group: int = GROUP_SUFFIXES) -> DataFrame:
     """``(lang, rank, phrase, a, l, r, n, score)``: the ``top`` phrases of each language by score, then frequency, then alphabet.
 
     Words are what spaces and tabs part, compared with A-Z as a-z; a phrase
@@ -213,8 +268,9 @@ def top_phrases(documents: DataFrame, top: int = TOP, longest: int = LONGEST, le
     """
     words = stored(count_words(documents), "word-counts")
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    heavy = word_set(words.where(F.col("n") > group_suffixes // 8))
-    grouped = suffixes(documents, word_set(words.where(F.col("n") >= least)), heavy, 1 + 2 * total // group_suffixes, longest)
+    frequent = hash_set(words.where(F.col("n") >= least))
+    heavy = heavy_prefixes(documents, words, frequent, in_group // 8, longest)
+    grouped = group_suffixes(documents, frequent, heavy, 1 + 2 * total // in_group, longest)
     single = words.where(F.col("n") >= least).select("lang", F.col("word").alias("phrase"), F.lit(1).alias("size"), "n")
     counts = stored(count_phrases(grouped, heavy, longest, least).union(single), "phrase-counts")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")

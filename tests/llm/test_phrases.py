@@ -40,11 +40,11 @@ def random_rows(seed, count=400):
     return rows + [("en", None), (None, None), ("fr", ""), ("de", " .,\n"), ("it", "one two three " * 5000), ("es", "solo"), *[("en", "an exact copy of this text, every time")] * 30]
 
 
-@pytest.mark.parametrize("group_suffixes, longest", [(500_000, 3), (200, 3), (400, 4)])
-def test_equals_counting_every_phrase(spark, group_suffixes, longest):
-    rows = random_rows(group_suffixes)
+@pytest.mark.parametrize("in_group, longest", [(500_000, 3), (200, 3), (400, 4)])
+def test_equals_counting_every_phrase(spark, in_group, longest):
+    rows = random_rows(in_group)
     frame = spark.createDataFrame([(lang, text, i, "clash", "clash") for i, (lang, text) in enumerate(rows)], "lang string, text string, n long, phrase string, _lang string")
-    found = top_phrases(frame.repartition(5), top=40, longest=longest, group_suffixes=group_suffixes)
+    found = top_phrases(frame.repartition(5), top=40, longest=longest, in_group=in_group)
     assert sorted(tuple(row) for row in found.collect()) == expected(rows, 40, longest, 10)
 
 
