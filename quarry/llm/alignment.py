@@ -17,11 +17,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate
-from struct import pack
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.encoding import ChunkEncoder, byte_characters, vocabulary_file
+from quarry.llm.encoding import ChunkEncoder, byte_characters, vocabulary_file, word_and_mark
 from quarry.llm.words import slices
 from quarry.sources.tables import stored
 
@@ -47,22 +45,32 @@ WORD_START = re.compile(r"(?<=\S)(?= +\S)")
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
 
-#: An aligned word: tokens of A and B, groups, the groups as ``a1,a2|b1;a3|b2,b3``, and its links as two arrays of 64-bit
-#: numbers: each linked pair of ids once, ``a << 32 | b``, and how many occurrences are linked. A plain tuple of numbers, text and bytes
+#: An aligned word: tokens of A and B, groups, the groups as ``a1,a2|b1;a3|b2,b3``, and its links as 64-bit numbers, two for
+#: each linked pair of ids: ``a << 32 | b`` and how many occurrences are linked. A plain tuple of numbers, text and bytes
 #: costs the garbage collector nothing, however many are remembered.
-Aligned = tuple[int, int, int, str, bytes, bytes]
+Aligned = tuple[int, int, int, str, bytes]
 
 
-def common_groups(a: list[int], b: list[int], a_ends: Iterator[int], b_ends: Iterator[int]) -> list[tuple[list[int], list[int]]]:
-    """Both id lists cut at the byte offsets where tokens of both end."""
-    at_a = {end: place for place, end in enumerate(a_ends, 1)}
-    at_b = {end: place for place, end in enumerate(b_ends, 1)}
-    groups = []
-    last_a = last_b = 0
-    for end in sorted(at_a.keys() & at_b.keys()):
-        groups.append((a[last_a:at_a[end]], b[last_b:at_b[end]]))
-        last_a, last_b = at_a[end], at_b[end]
-    return groups
+def common_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ends that both lists hold, in order, and how many tokens of each reach that far."""
+    at_a = dict(zip(a_ends.tolist(), range(1, len(a_ends) + 1)))
+    at_b = dict(zip(b_ends.tolist(), range(1, len(b_ends) + 1)))
+    ends = sorted(at_a.keys() & at_b.keys())
+    return (np.array(ends, np.int64), np.fromiter(map(at_a.__getitem__, ends), np.int64, len(ends)),
+            np.fromiter(map(at_b.__getitem__, ends), np.int64, len(ends)))
+
+
+def linked(a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(group, (pair, times))``: the ids of both lists that stand in the same group, each pair of a group once."""
+    sides = []
+    for ids, cuts in ((a, a_cuts), (b, b_cuts)):
+        sides.append(np.unique(np.repeat(np.arange(len(cuts)), np.diff(cuts, prepend=0)) << 32 | ids, return_counts=True))
+    (a, a_times), (b, b_times) = sides
+    partners = np.bincount(b >> 32, minlength=len(b_cuts))
+    repeats = partners[a >> 32]
+    left = np.repeat(np.arange(len(a)), repeats)
+    right = np.arange(len(left)) - np.repeat(np.cumsum(repeats) - repeats, repeats) + (np.cumsum(partners) - partners)[a[left] >> 32]
+    return a[left] >> 32, np.column_stack([(a[left] & 0xFFFFFFFF) << 32 | b[right] & 0xFFFFFFFF, a_times[left] * b_times[right]])
 
 
 def read_groups(written: str) -> list[list[list[int]]]:
@@ -86,9 +94,13 @@ class Aligner:
         self.encoder = ChunkEncoder(byte_json, memo)
         byte = {shown: value for value, shown in enumerate(byte_characters())}
         vocabulary = self.encoder.tokenizer.get_vocab(with_added_tokens=False)
-        self.a_bytes = {i: bytes(map(byte.__getitem__, token)) for token, i in vocabulary.items()}
+        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            self.a_bytes[i] = bytes(map(byte.__getitem__, token))
         self.pieces = SentencePieceProcessor(model_file=piece_file)
-        self.b_bytes = [self.piece_bytes(self.pieces.id_to_piece(i)) for i in range(self.pieces.vocab_size())]
+        pieces = [self.pieces.id_to_piece(i) for i in range(self.pieces.vocab_size())]
+        self.b_bytes = [self.piece_bytes(piece) for piece in pieces]
+        self.marks_apart = not any(x.isalpha() and y in ",.!?;:" for piece in pieces for x, y in zip(piece, piece[1:]))
         self.memo = memo
         self.young: dict[str, Aligned | None] = {}
         self.old: dict[str, Aligned | None] = {}
@@ -98,38 +110,52 @@ class Aligner:
         byte = BYTE_PIECE.fullmatch(piece)
         return bytes([int(byte[1], 16)]) if byte else piece.replace("▁", " ").encode()
 
-    def align_word(self, word: str, a: list[int], b: list[int]) -> Aligned | None:
-        """None if either side's tokens don't spell the word."""
-        a_tokens, b_tokens = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_tokens) == b"".join(b_tokens) == word.encode():
+    def encode_pieces(self, words: list[str]) -> list[list[int]]:
+        """B's ids of each word. The library puts a space before every text, so marks that follow a word are encoded behind a letter."""
+        ids = self.pieces.encode([word[1:] if word[0] == " " else "a" + word for word in words], num_threads=1)
+        return [x if word[0] == " " else x[1:] for word, x in zip(words, ids)]
+
+    def align_words(self, words: list[str]) -> Iterator[tuple[str, Aligned | None]]:
+        """Each word aligned, all in one go; None if either side's tokens don't spell it."""
+        a = [np.frombuffer(ids, "<u4").tolist() for ids in self.encoder.encode([[word] for word in words])]
+        b = self.encode_pieces(words)
+        spelled = [b"".join(map(self.a_bytes.__getitem__, i)) == b"".join(map(self.b_bytes.__getitem__, j)) == word.encode() for word, i, j in zip(words, a, b)]
+        yield from ((word, None) for word, right in zip(words, spelled) if not right)
+        words, a, b = ([x for x, right in zip(column, spelled) if right] for column in (words, a, b))
+        all_a, all_b = list(chain.from_iterable(a)), list(chain.from_iterable(b))
+        a_ends = np.fromiter(accumulate(len(self.a_bytes[i]) for i in all_a), np.int64, len(all_a))
+        b_ends = np.fromiter(accumulate(len(self.b_bytes[i]) for i in all_b), np.int64, len(all_b))
+        ends, a_cuts, b_cuts = common_ends(a_ends, b_ends)
+        group, links = linked(np.array(all_a, np.int64), np.array(all_b, np.int64), a_cuts, b_cuts)
+        all_a, all_b = list(map(str, all_a)), list(map(str, all_b))
+        written = [",".join(all_a[i:j]) + "|" + ",".join(all_b[k:m]) for i, j, k, m in zip(
+            chain([0], a_cuts.tolist()), a_cuts.tolist(), chain([0], b_cuts.tolist()), b_cuts.tolist())]
+        # every word ends a group, so its groups are those up to its last token
+        last = np.searchsorted(a_cuts, np.cumsum([len(x) for x in a]), side="left") + 1
+        link_ends, links = (16 * np.searchsorted(group, last)).tolist(), links.tobytes()
+        start = link_start = 0
+        for word, i, j, end, link_end in zip(words, a, b, last.tolist(), link_ends):
+            yield word, (len(i), len(j), end - start, ";".join(written[start:end]), links[link_start:link_end])
+            start, link_start = end, link_end
+
+    @staticmethod
+    def joined(first: Aligned | None, second: Aligned | None) -> Aligned | None:
+        if first is None or second is None:
             return None
-        groups = common_groups(a, b, accumulate(map(len, a_tokens)), accumulate(map(len, b_tokens)))
-        links: dict[int, int] = {}
-        for some_a, some_b in groups:
-            if len(some_a) * len(some_b) < 20:
-                for i in some_a:
-                    for j in some_b:
-                        links[i << 32 | j] = links.get(i << 32 | j, 0) + 1
-            else:  # a long run may repeat few tokens many times
-                b_counts = Counter(some_b)
-                for i, times in Counter(some_a).items():
-                    for j, others in b_counts.items():
-                        links[i << 32 | j] = links.get(i << 32 | j, 0) + times * others
-        written = ";".join([",".join(map(str, some_a)) + "|" + ",".join(map(str, some_b)) for some_a, some_b in groups])
-        return len(a), len(b), len(groups), written, pack(f"<{len(links)}q", *links), pack(f"<{len(links)}q", *links.values())
+        return first[0] + second[0], first[1] + second[1], first[2] + second[2], first[3] + ";" + second[3], first[4] + second[4]
 
     def align(self, texts: list[str | None]) -> list[list[Aligned] | None]:
         """The aligned words of each text; None for null and empty texts and those that one side doesn't spell."""
+        young, old = self.young, self.old
         split = [words(text) if text else [] for text in texts]
-        missing = {word for text in split for word in text if word not in self.young}
-        self.young.update((word, self.old[word]) for word in missing if word in self.old)
-        new = [word for word in missing if word not in self.old]
-        a = self.encoder.encode([[word] for word in new])
-        b = self.pieces.encode([word[1:] for word in new], num_threads=1)  # it puts a space before each text itself
-        self.young.update((word, self.align_word(word, np.frombuffer(i, "<u4").tolist(), j)) for word, i, j in zip(new, a, b))
-        aligned = [[self.young[word] for word in text] for text in split]
-        if len(self.young) > self.memo:
-            self.old, self.young = self.young, {}
+        missing = set(chain.from_iterable(split)).difference(young)
+        young.update((word, old[word]) for word in missing if word in old)
+        parts = {word: word_and_mark(word) if self.marks_apart else (word, "") for word in missing if word not in old}
+        young.update(self.align_words(list(set(chain.from_iterable(parts.values())).difference(young, [""]))))
+        young.update((word, self.joined(young[first], young[mark])) for word, (first, mark) in parts.items() if mark)
+        aligned = [list(map(young.__getitem__, text)) for text in split]
+        if len(young) > self.memo:
+            self.old, self.young = young, {}
         return [text if text and None not in text else None for text in aligned]
 
 
@@ -193,15 +219,14 @@ def linked_blocks(documents: DataFrame, folder: str | None, block_links: int) ->
         for batch in batches:
             for run in slices(batch, 1):
                 for doc, text in zip(run.column(0).to_pylist(), opened().align(run.column(1).to_pylist())):
-                    n_a, n_b, n_groups, written, pairs, times = zip(*text) if text else ((),) * 6
-                    found, times = np.frombuffer(b"".join(pairs), np.int64), np.frombuffer(b"".join(times), np.int64)
-                    order = np.argsort(found, kind="stable")
-                    found, times = found[order], times[order]
-                    new = np.flatnonzero(np.append(True, found[1:] != found[:-1])[:len(found)])
-                    times = np.add.reduceat(times, new) if len(new) else times
+                    n_a, n_b, n_groups, written, pairs = zip(*text) if text else ((),) * 5
+                    found = np.frombuffer(b"".join(pairs), np.int64).reshape(-1, 2)
+                    found = found[np.argsort(found[:, 0], kind="stable")]
+                    new = np.flatnonzero(np.diff(found[:, 0], prepend=-1))
+                    times = np.add.reduceat(found[:, 1], new) if len(new) else found[:0, 1]
                     digest = hashlib.sha256(";".join(written).encode()).hexdigest() if text else ""
                     rows.append((doc, sum(n_a), sum(n_b), sum(n_groups), int(times.sum()), digest, times.tobytes()))
-                    links.append(found[new])
+                    links.append(found[new, 0])
                     size += len(new)
                     if size >= block_links:
                         yield finish(rows, links, block)
