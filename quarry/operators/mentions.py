@@ -41,10 +41,9 @@ def dictionary_rows(drugs: DataFrame) -> DataFrame:
     return drugs.where(F.col("name").isNotNull()).select(F.col("id").alias("drug_id"), F.col("name").alias("drug_name"))
 
 
-def word_occurrences(publications: DataFrame, clean: bool) -> DataFrame:
-    """One row per title word, ``word``, beside the publication's columns."""
-    words = clean_upper_words(F.col("title")) if clean else upper_words(F.col("title"))
-    return publications.select(*PUBLICATION, F.explode(words).alias("word"))
+def word_occurrences(publications: DataFrame) -> DataFrame:
+    """One row per title word without punctuation, ``word``, beside the publication's columns."""
+    return publications.select(*PUBLICATION, F.explode(clean_upper_words(F.col("title"))).alias("word"))
 
 
 def exact_mentions(drugs: DataFrame, publications: DataFrame) -> DataFrame:
@@ -57,21 +56,31 @@ def exact_mentions(drugs: DataFrame, publications: DataFrame) -> DataFrame:
     is under the broadcast threshold.
     """
     terms = dictionary_rows(drugs)
-    return project_mentions(word_occurrences(publications, clean=True).join(terms, F.col("word") == F.col("drug_name")))
+    return project_mentions(word_occurrences(publications).join(terms, F.col("word") == F.col("drug_name")))
+
+
+def word_links(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """``(at, drug_id, drug_name)``: a title word of row ``at`` that ``links`` (matched_word, drug_id, drug_name) knows.
+
+    Titles stay behind, so that a join too large to broadcast sends a word and a number for each word of a title.
+    """
+    words = rows.select(F.col("row").alias("at"), F.explode(upper_words(F.col("title"))).alias("word"))
+    return words.join(links, F.col("word") == F.col("matched_word")).select("at", "drug_id", "drug_name")
 
 
 def fuzzy_mentions(drugs: DataFrame, publications: DataFrame, threshold: float) -> DataFrame:
     """Dictionary rows linked to title words (punctuation kept, upper-cased) scoring at least ``threshold``.
 
-    Two passes over the publications: one for their vocabulary, whose passing
-    words are stored with the dictionary rows they stand for, and one that
-    looks every title word up in that table.
+    Publications are read once and stored with a row number. Their distinct
+    words are matched to the dictionary, every title word is looked up among
+    the passing ones, and only then do the rows that matched meet their titles.
     """
-    vocabulary = publications.select(F.explode(upper_words(F.col("title"))).alias("word")).distinct()
+    rows = stored(publications.select(*PUBLICATION, F.monotonically_increasing_id().alias("row")), "publications")
+    vocabulary = rows.select(F.explode(upper_words(F.col("title"))).alias("word")).distinct()
     links = stored(passing_pairs(drugs, vocabulary, threshold).withColumnRenamed("drug_name", "passing_name")
                    .join(dictionary_rows(drugs), F.col("passing_name") == F.col("drug_name"))
                    .select("matched_word", "drug_id", "drug_name"), "fuzzy-links")
-    return project_mentions(word_occurrences(publications, clean=False).join(links, F.col("word") == F.col("matched_word")))
+    return project_mentions(rows.join(stored(word_links(rows, links), "linked-rows"), F.col("row") == F.col("at")))
 
 
 def mention_counts_by_drug(mentions: DataFrame) -> DataFrame:

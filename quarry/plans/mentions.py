@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry import schemas
 from quarry.functions import dates, text, values
+from quarry.operators import corpus
 from quarry.operators import matching as MT
 from quarry.operators import mentions as M
 from quarry.operators import words as W
@@ -256,6 +257,17 @@ def phrase_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.phrase_mentions(read_drugs_csv(spark, tables_dir), read_multi_path(spark, tables_dir))
 
 
+def corpus_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many documents of each source of the text corpus write about each term, and how often.
+
+    The corpus is ``documents`` and ``reports``. The single mentions are written to a new folder under the shared folder.
+    """
+    texts = union_all([read_table(spark, tables_dir, name).select(F.lit(name).alias("corpus"), "doc_id", "source", "text") for name in ("documents", "reports")])
+    path = f"{new_run_dir(spark, 'corpus-mentions')}/mentions"
+    corpus.write_corpus_mentions(read_drugs_csv(spark, tables_dir), texts, path)
+    return corpus.count_by_source(spark.read.schema(corpus.MENTIONS).parquet(path))
+
+
 def unmatchable_drug_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dictionary rows whose name can never equal a cleaned upper-cased title word, with the reason."""
     name = F.col("name")
