@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import day_label
+from quarry.operators import purchases
 from quarry.operators import sales as S
 from quarry.sources import sales as src
 from quarry.sources.tables import read_table
@@ -47,6 +48,21 @@ def revenue_per_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.revenue_per_date(_joined(spark, tables_dir))
 
 
+def price_before_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sales line with its product's price at the previous sale; two-digit dates read day first, as the tills write them."""
+    return purchases.price_before_sale(read_transactions_csv(spark, tables_dir, src.DAY_FIRST))
+
+
+def client_buying_spells(spark: SparkSession, tables_dir: str, gap_days: int = 30) -> DataFrame:
+    """Each client's spells of buying, separated by pauses of ``gap_days`` days or more; two-digit dates read day first."""
+    return purchases.buying_spells(read_transactions_csv(spark, tables_dir, src.DAY_FIRST), gap_days)
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that share an order, and how much more often than by chance."""
+    return purchases.bought_together(read_transactions_csv(spark, tables_dir))
+
+
 def top_revenue_dates(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` sale times with most revenue."""
     return S.top_revenue(revenue_per_date(spark, tables_dir), "date", k)
