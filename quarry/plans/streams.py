@@ -49,6 +49,13 @@ def stream_revenue_per_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SS.current_revenue(spark, out)
 
 
+def stream_distinct_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales lines without repeats, as a stream of export files keeps them."""
+    out, checkpoint = _dirs(spark, "stream-distinct")
+    SS.stream_distinct_sales(spark, stream_path(tables_dir, "transactions"), out, checkpoint)
+    return SS.distinct_lines(spark, out)
+
+
 def stream_validate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales lines validated as a stream: valid lines passed on, failing ones quarantined."""
     out, checkpoint = _dirs(spark, "stream-validate")

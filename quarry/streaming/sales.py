@@ -14,11 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BinaryType, DecimalType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from quarry.operators import sales as S
 from quarry.operators import validation as V
-from quarry.schemas import VALIDATED_TRANSACTION
+from quarry.schemas import TRANSACTION, VALIDATED_TRANSACTION
 from quarry.sources.sales import transactions_from_fields
 from quarry.streaming.common import BATCH, batches, file_stream, read_batches, run, write_batch
 
@@ -27,6 +27,11 @@ RAW_TRANSACTIONS = StructType([
     StructField("prod_id", LongType()), StructField("prod_price", StringType()), StructField("prod_qty", LongType()),
     StructField("source_file", StringType()),
 ])
+DISTINCT_LINE = StructType([*TRANSACTION.fields, StructField("source_file", StringType()), StructField("digest", BinaryType()), StructField("part", IntegerType())])
+
+#: Partitions of the table of distinct lines; a line's follows from its export file.
+PARTS = 64
+
 REVENUE = StructType([StructField("date", TimestampNTZType()), StructField("ventes", DecimalType(38, 2))])
 
 
@@ -70,3 +75,30 @@ def current_revenue(spark: SparkSession, output_dir: str, before: int | None = N
         versions = versions.where(F.col(BATCH) < before)
     latest = versions.agg(F.max(BATCH)).first()[0]
     return versions.where(F.col(BATCH) == F.lit(latest)).drop(BATCH)
+
+
+def stream_distinct_sales(spark: SparkSession, source: str, output_dir: str, checkpoint_dir: str, until_done: bool = True) -> StreamingQuery:
+    """Typed sales lines appended to a table in which each raw line stands once, however late it comes again.
+
+    A repeat has the same export file, so a new batch is compared with the
+    written lines of the partitions its files belong to, by a digest of all
+    raw columns. No state is kept beside the table. A replayed batch overwrites
+    its own folder and is compared with earlier batches only.
+    """
+    raw = [F.coalesce(F.to_json(F.struct(F.col(field.name))), F.lit("")) for field in RAW_TRANSACTIONS.fields]
+    digest = F.unhex(F.sha2(F.concat_ws(",", *raw), 256))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        marked = batch.withColumn("digest", digest).withColumn("part", F.pmod(F.xxhash64("source_file"), F.lit(PARTS)).cast("int")).dropDuplicates(["part", "digest"])
+        parts = [row.part for row in marked.select("part").distinct().collect()]
+        known = read_batches(spark, output_dir, DISTINCT_LINE, keep_batch=True).where((F.col(BATCH) < batch_id) & F.col("part").isin(parts))
+        new = marked.join(known.select("part", "digest"), ["part", "digest"], "left_anti")
+        lines = transactions_from_fields(new, keep=["source_file", "digest", "part"])
+        lines.repartition("part").write.mode("overwrite").partitionBy("part").parquet(f"{output_dir}/{BATCH}={batch_id}")
+
+    return run(file_stream(spark, source, RAW_TRANSACTIONS).writeStream.foreachBatch(batches(handle)), checkpoint_dir, until_done)
+
+
+def distinct_lines(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The lines of the table, without repeats."""
+    return read_batches(spark, output_dir, DISTINCT_LINE).drop("digest", "part")

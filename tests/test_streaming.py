@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quarry.plans import mentions as PM
 from quarry.plans import sales as PS
 from quarry.plans import tables as PT
+from quarry.sources.sales import transactions_from_fields
 from quarry.streaming import mentions as SM
 from quarry.streaming import sales as SS
 from tests.conftest import multiset
@@ -76,6 +77,20 @@ def test_validation_stream_resumes(spark, sf001):
     assert multiset(got.select(*expected.columns)) == multiset(expected)
 
 
+def test_distinct_lines_survive_a_restart_and_a_second_load(spark, sf0001):
+    lines = spark.read.parquet(f"{sf0001}/transactions.parquet")
+    root = tempfile.mkdtemp(prefix="quarry-stream-")
+    landing, out, checkpoint = (os.path.join(root, x) for x in ("landing", "out", "checkpoint"))
+    odd = spark.createDataFrame([(None, None, None, None, "50", None, "a.csv"), (None, None, None, None, "50.0", None, "a.csv"), ("50", None, None, None, None, None, "a.csv"),
+                                 (None, None, None, None, "50", None, "b.csv")], lines.schema)
+    table = lines.unionAll(odd)
+    expected = multiset(transactions_from_fields(table.distinct(), keep=["source_file"]))
+    for start, load in ((0, table), (10, table), (20, odd)):
+        land(load, landing, 2, start)
+        SS.stream_distinct_sales(spark, os.path.join(landing, "*"), out, checkpoint)
+        assert multiset(SS.distinct_lines(spark, out)) == expected
+
+
 def test_a_running_stream_can_be_stopped(spark, sf0001):
     root = tempfile.mkdtemp(prefix="quarry-stream-")
     query = SM.stream_exact_mentions(spark, PM.read_drugs_csv(spark, sf0001), f"{sf0001}/articles.parque[t]", f"{root}/out",
