@@ -3,17 +3,16 @@
 Lines are compared without letter case, punctuation and the values of
 digits. Two lines are similar if few of their words must be inserted,
 deleted or replaced to turn one into the other. Such lines share most of
-their words, so they also share some of their longest ones: each line is
-listed under pairs of its longest words, chosen so that any two similar
-lines have a pair in common (see ``pair_keys``). Lines that meet are verified
-by the edit distance of their words, and of every connected group the first
-occurrence in the corpus is kept.
+their words, so some of their minimum hashes are equal: each line is listed
+under BANDS keys of EACH minimum hashes, and similar lines share a key (see
+``band_keys``). Of the lines that meet, short codes dismiss most; the rest are
+verified by the edit distance of their words, and of every connected group the
+first occurrence in the corpus is kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +33,11 @@ MIN_WORDS, MIN_CHARS = 5, 15
 #: The least edit similarity in %: 100 less the share of the longer line's words that differ.
 PERCENT = 80
 
+#: Keys of a line, and minimum hashes in each. Lines 80 % alike share two thirds of all their words or more, so that each of
+#: their keys is equal with a chance of 30 % or more, and they miss each other at most once in a thousand times.
+BANDS, EACH = 20, 3
+FACTORS = mix(np.arange(1, BANDS * EACH + 1, dtype=np.uint64)) | np.uint64(1)
+
 #: Lines of one bucket that are compared in one go.
 CHUNK = 1024
 
@@ -66,49 +70,32 @@ def changes(words):
     return words * (100 - PERCENT) // 100
 
 
-def classes(words: np.ndarray) -> np.ndarray:
-    """Into how many classes the words of a line are dealt: the power of two up to the changes allowed."""
-    return 1 << np.maximum(np.frexp(changes(words))[1] - 1, 0).astype(np.int64)
-
-
-def pair_keys(hashes: np.ndarray, sizes: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(line, key)``: hashes of pairs of words such that any two lines that are similar but not equal share one.
-
-    Words are ranked by length, as long ones are rare, and dealt to classes by
-    their hash. Of a line's words, at most ``changes`` are not shared with a
-    similar line. So if the longer line has c classes, the c + 1 highest words
-    that both share are among the first ``changes + c + 1`` of either line, and
-    two of them are in the same class. Classes of a shorter line are unions of
-    those of a longer one. All pairs within a class are listed: about half as
-    many as the line has words.
-    """
+def band_keys(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The keys of each line, one row of BANDS for each. A word that comes again in a line counts as another word."""
     words = end - start
     first = np.cumsum(words) - words
+    line = np.repeat(np.arange(len(words), dtype=np.uint64), words)
     place = np.repeat(start - first, words) + np.arange(words.sum())
-    ranked = np.repeat(np.arange(len(words), dtype=np.uint64) << np.uint64(40), words)
-    ranked |= (255 - np.minimum(sizes[place], 255)).astype(np.uint64) << np.uint64(32) | hashes[place] >> np.uint64(32)
+    ranked = line << np.uint64(40) | hashes[place] >> np.uint64(24)
     ranked.sort()
     at = np.arange(len(ranked))
-    repeat = at - np.maximum.accumulate(np.where(np.append(True, ranked[1:] != ranked[:-1]), at, 0))  # a word's second occurrence is another word
-    line = (ranked >> np.uint64(40)).astype(np.int64)
-    listed = at - first[line] < (changes(words) + classes(100 * words // PERCENT) + 1)[line]
-    line = line[listed]
-    word = mix((ranked[listed] & np.uint64((1 << 40) - 1)) | repeat[listed].astype(np.uint64) << np.uint64(40))
-    dealt = line << 32 | (word & (classes(words)[line] - 1).astype(np.uint64)).astype(np.int64)
-    order = np.argsort(dealt, kind="stable")
-    dealt, line, word = dealt[order], line[order], word[order]
-    lines, keys = [], []
-    for apart in count(1):
-        pairs = np.flatnonzero(dealt[apart:] == dealt[:-apart])
-        if not len(pairs):
-            break
-        lines.append(line[pairs])
-        keys.append(mix(word[pairs] * np.uint64(WORD_BASE) + word[pairs + apart]))
-    return np.concatenate(lines or [line[:0]]), np.concatenate(keys or [word[:0]])
+    repeat = at - np.maximum.accumulate(np.where(np.append(True, ranked[1:] != ranked[:-1])[:len(at)], at, 0))
+    word = mix((ranked & np.uint64((1 << 40) - 1)) | repeat.astype(np.uint64) << np.uint64(40))
+    keys = np.zeros((len(words), BANDS), np.uint64)
+    if len(words):
+        for i, factor in enumerate(FACTORS):
+            keys[:, i // EACH] = mix(keys[:, i // EACH] ^ np.minimum.reduceat(word * factor, first)) + np.uint64(i)
+    return keys
+
+
+def codes(words: Words, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64 bits for each line, of which every word flips one, so that a change of a word moves two at most."""
+    bits = np.append(np.uint64(0), np.bitwise_xor.accumulate(np.uint64(1) << (words.hashes() >> np.uint64(58))))
+    return (bits[end] ^ bits[start]).view(np.int64)
 
 
 def numbered_lines(documents: DataFrame) -> DataFrame:
-    """``(doc_id, line, same)``: number and content hash of each line that is long enough."""
+    """``(doc_id, line, same, code, words)``: number, content hash, code and length of each line that is long enough."""
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, 1):
@@ -117,9 +104,10 @@ def numbered_lines(documents: DataFrame) -> DataFrame:
                 long = long_enough(words, start, end)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": rows.column(0).take(pa.array(text[long])), "line": pa.array(line[long].astype(np.int32)),
-                    "same": pa.array(hash_ranges(words.hashes(), start[long], end[long], WORD_BASE).view(np.int64))})
+                    "same": pa.array(hash_ranges(words.hashes(), start[long], end[long], WORD_BASE).view(np.int64)),
+                    "code": pa.array(codes(words, start[long], end[long])), "words": pa.array((end - start)[long].astype(np.int32))})
 
-    return documents.select("doc_id", "text").mapInArrow(number, f"doc_id {id_type(documents)}, line int, same bigint")
+    return documents.select("doc_id", "text").mapInArrow(number, f"doc_id {id_type(documents)}, line int, same bigint, code bigint, words int")
 
 
 def id_type(documents: DataFrame) -> str:
@@ -127,11 +115,7 @@ def id_type(documents: DataFrame) -> str:
 
 
 def plain_lines(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(same, content, code)`` of the lines ``wanted`` (doc_id, line, same).
-
-    ``content`` is the words joined by spaces. Each word flips one of the 64 bits of ``code``, so that one change of a
-    word moves two bits at most.
-    """
+    """``(same, content)`` of the lines ``wanted`` (doc_id, line, same); ``content`` is the words joined by spaces."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, 1):
@@ -142,14 +126,12 @@ def plain_lines(documents: DataFrame, wanted: DataFrame) -> DataFrame:
                 owner = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
                 at = np.searchsorted(text << 32 | line, owner << 32 | asked.field("line").to_numpy().astype(np.int64))
                 start, end = start[at], end[at]
-                bits = np.append(np.uint64(0), np.bitwise_xor.accumulate(np.uint64(1) << (words.hashes() >> np.uint64(58))))
                 content = [b" ".join(words.data[a:b].tobytes().split()) for a, b in zip(words.starts[start].tolist(), words.ends[end - 1].tolist())]
-                yield pa.RecordBatch.from_pydict({
-                    "same": asked.field("same"), "content": pa.array(content, pa.binary()), "code": pa.array((bits[end] ^ bits[start]).view(np.int64))})
+                yield pa.RecordBatch.from_pydict({"same": asked.field("same"), "content": pa.array(content, pa.binary())})
 
     listed = wanted.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("line", "same")).alias("lines"))
     return documents.join(listed, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "lines").mapInArrow(
-        read, "same bigint, content binary, code bigint")
+        read, "same bigint, content binary")
 
 
 def edit_distance(a: Sequence, b: Sequence) -> int:
@@ -176,6 +158,29 @@ def edit_distance(a: Sequence, b: Sequence) -> int:
     return distance
 
 
+def within_reach(codes: np.ndarray, words: np.ndarray, a: int, others: slice) -> tuple[np.ndarray, np.ndarray]:
+    """Which other lines may be similar to line ``a`` by code and length, and how many bits they are apart."""
+    apart = np.bitwise_count(codes[others] ^ codes[a])
+    most = changes(np.maximum(words[others], words[a]))
+    return (apart <= 2 * most) & (np.abs(words[others] - words[a]) <= most), apart
+
+
+def likely_tiles(tiles: DataFrame) -> DataFrame:
+    """The rows of ``(tile, same, code, words)`` that have another within reach in their tile."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, runs in whole_runs(batches, "tile"):
+            codes, words = table.column("code").to_numpy().view(np.uint64), table.column("words").to_numpy()
+            likely = np.zeros(len(codes), bool)
+            for start, end in runs:
+                for a in range(start + 1, end):
+                    reach, _ = within_reach(codes, words, a, slice(start, a))
+                    likely[start:a] |= reach
+                    likely[a] |= reach.any()
+            yield from table.filter(pa.array(likely)).to_batches()
+
+    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(keep, "tile bigint, same bigint, code bigint, words int")
+
+
 def line_links(tiles: DataFrame) -> DataFrame:
     """``(a, b)``: similar lines in each tile of ``(tile, same, code, content)``, enough to connect all that are connected."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,9 +197,8 @@ def line_links(tiles: DataFrame) -> DataFrame:
                     return np.array([edit_distance(lines[a], lines[b]) <= changes(max(len(lines[a]), len(lines[b]))) for b in others.tolist()])
 
                 for a in range(1, end - start):
-                    apart = np.bitwise_count(codes[start:start + a] ^ codes[start + a])
-                    most = changes(np.maximum(words[:a], words[a]))
-                    reach = np.flatnonzero((apart <= 2 * most) & (np.abs(words[:a] - words[a]) <= most))
+                    reach, apart = within_reach(codes[start:end], words, a, slice(0, a))
+                    reach = np.flatnonzero(reach)
                     links.extend((start + x, start + y) for x, y in groups.connect(a, reach[np.argsort(apart[reach], kind="stable")], similar))
             if links:
                 a, b = np.array(links).T
@@ -204,7 +208,7 @@ def line_links(tiles: DataFrame) -> DataFrame:
 
 
 def meetings(documents: DataFrame) -> DataFrame:
-    """``(same, bucket)``: different lines that share a pair key. Keys shared by exactly the same lines are one bucket."""
+    """``(same, bucket)``: different lines that share a key. Keys shared by exactly the same lines are one bucket."""
     def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, 0):
@@ -213,8 +217,8 @@ def meetings(documents: DataFrame) -> DataFrame:
                 long = long_enough(words, start, end)
                 hashes = words.hashes()
                 same, once = np.unique(hash_ranges(hashes, start[long], end[long], WORD_BASE), return_index=True)
-                line, keys = pair_keys(hashes, words.ends - words.starts, start[long][once], end[long][once])
-                yield pa.RecordBatch.from_pydict({"same": pa.array(same[line].view(np.int64)), "bucket": pa.array(keys.view(np.int64))})
+                keys = band_keys(hashes, start[long][once], end[long][once])
+                yield pa.RecordBatch.from_pydict({"same": pa.array(np.repeat(same.view(np.int64), BANDS)), "bucket": pa.array(keys.ravel().view(np.int64))})
 
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, _ in whole_runs(batches, "bucket"):
@@ -235,9 +239,11 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """``(doc_id, line)`` of every line of which an equal or similar one comes earlier, by ``doc_id`` and line."""
     numbered = stored(numbered_lines(documents), "lines")
     place = F.struct("doc_id", "line")
-    distinct = stored(numbered.groupBy("same").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")), "distinct-lines")
+    distinct = stored(numbered.groupBy("same").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"), F.min("code").alias("code"), F.min("words").alias("words")), "distinct-lines")
     met = stored(meetings(documents), "line-meetings")
-    tiles = stored(tiled(met, F.col("bucket"), "same", CHUNK).select("tile", F.col("same").alias("_same")), "line-tiles")
+    coded = tiled(met, F.col("bucket"), "same", CHUNK).select("tile", F.col("same").alias("_same")).join(
+        distinct.select("same", "code", "words"), F.col("same") == F.col("_same")).select("tile", "same", "code", "words")
+    tiles = stored(likely_tiles(coded).select("tile", F.col("same").alias("_same"), "code"), "line-tiles")
     wanted = distinct.join(tiles.select("_same").distinct(), F.col("same") == F.col("_same"), "left_semi")
     plain = plain_lines(documents, wanted.select("first.doc_id", "first.line", "same"))
     links = line_links(tiles.join(plain, F.col("same") == F.col("_same")).select("tile", "same", "code", "content"))
