@@ -44,6 +44,8 @@ BOILERPLATE_NAME = re.compile(
     r"newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
 CONTENT_NAME = re.compile(r"(?:^|[\s_-])(?:article|content|entry|post|story)(?=$|[\s_-])", re.I)
 NAME_ODDS = {"boilerplate": 9.0, "content": -3.0}
+#: Classes that say what else is on the page, not what the element holds.
+ABOUT_OTHERS = re.compile(r"(?:^|(?<=\s))(?:has|hide|no|show|with|without)[_-]\S+", re.I)
 #: Headers inside an article hold its title.
 TITLE_HEADER = -6.0
 
@@ -68,8 +70,8 @@ class BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        # open elements: name, log odds of their text, number
-        self.open: list[tuple[str, float, int]] = [("", 0.0, 0)]
+        # open elements: name, log odds of their text, number, and the log odds that an article inside them would keep
+        self.open: list[tuple[str, float, int, float]] = [("", 0.0, 0, 0.0)]
         self.count = self.links = self.skipping = self.linked = 0
         self.parts: list[str] = []
 
@@ -91,23 +93,32 @@ class BlockReader(HTMLParser):
             return
         if tag in ENDS_ITSELF:
             self.end(tag, within={"ul", "ol", "dl", "table", "tbody", "article", "section", "div", "td"} - {tag})
-        odds = self.open[-1][1] + ELEMENT_ODDS.get(tag, 0.0)
-        if tag == "header" and any(name in ("article", "main") for name, _, _ in self.open):
-            odds += TITLE_HEADER
+        _, outer, _, kept = self.open[-1]
+        if tag == "main":
+            outer = kept = 0.0
+        elif tag == "article":
+            outer = kept
+        own = ELEMENT_ODDS.get(tag, 0.0)
+        if tag == "header" and any(element[0] in ("article", "main") for element in self.open):
+            own += TITLE_HEADER
+        odds, kept = outer + own, kept + own
         names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
+        names = ABOUT_OTHERS.sub("", names)
         if names and tag not in ("html", "body"):
             odds += NAME_ODDS["boilerplate"] * bool(BOILERPLATE_NAME.search(names))
             odds += NAME_ODDS["content"] * bool(CONTENT_NAME.search(names))
+            # "sidebar" holds a sidebar, whatever is inside; "page-sidebar-left" may be the frame of a whole page
+            kept += NAME_ODDS["boilerplate"] * any(map(BOILERPLATE_NAME.fullmatch, names.split()))
         self.count += 1
         self.links += tag == "a"
         self.skipping += tag in SKIPPED
-        self.open.append((tag, odds, self.count))
+        self.open.append((tag, odds, self.count, kept))
 
     def end(self, tag: str, within: set[str]) -> None:
         """Close the innermost open ``tag`` and what is open inside it, unless an element of ``within`` lies between."""
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] == tag:
-                for name, _, _ in self.open[at:]:
+                for name, *_ in self.open[at:]:
                     self.links -= name == "a"
                     self.skipping -= name in SKIPPED
                 del self.open[at:]
@@ -130,7 +141,7 @@ def read_blocks(html: str) -> list[Block]:
     """The text blocks of a page in page order, character references decoded, white space made single spaces."""
     reader = BlockReader()
     reader.feed(html)
-    reader.close_all() if hasattr(reader, "close_all") else HTMLParser.close(reader)
+    reader.close()
     reader.flush()
     return reader.blocks
 

@@ -48,7 +48,6 @@ TEXTS_AT_ONCE = 400
 #: Remembered words per worker.
 MEMO_WORDS = 400_000
 
-LETTER = re.compile(r"[^\W\d_]")
 WORD_START = "▁"  # how the vocabulary marks the start of a word
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -208,7 +207,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 rows = batch.slice(start, TEXTS_AT_ONCE)
-                texts = [text if text and LETTER.search(text) else "" for text in rows.column(1).to_pylist()]
+                texts = [text if text and any(map(str.isalpha, text)) else "" for text in rows.column(1).to_pylist()]
                 found = scorer.texts(texts)
                 best = found.argmax(axis=1)
                 score = 1 / np.exp(found - found.max(axis=1, keepdims=True)).sum(axis=1)

@@ -84,6 +84,18 @@ def test_main_text(spark):
     assert html_text.extract(rows.where("page_id < 0")).count() == 0
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="layout with-sidebar"><article>{}</article><div class="sidebar"><article>Other news.</article></div></div>',
+    '<div class="layout with-sidebar"><main>{}</main><div class="sidebar">Other news.</div></div>',
+    '<div class="layout with-sidebar"><div>{}</div><div class="sidebar">Other news.</div></div>',
+    '<div id="page-sidebar-left"><article>{}</article><aside><article>Other news.</article></aside></div>',
+    '<div><article>{}</article><div class="comments"><article>I disagree.</article></div></div>'])
+def test_the_frame_of_a_page_does_not_hide_its_article(page):
+    paragraphs = ["The first paragraph of this article tells what happened.", "The second one tells why."]
+    found = html_text.main_text("<body>" + page.format("".join(f"<p>{x}</p>" for x in paragraphs)) + "</body>", np.array([-0.2, 1, -0.2, 0.2, 0]))
+    assert found == "\n".join(paragraphs)
+
+
 def test_minimum_cut_equals_the_best_labelling():
     chosen = random.Random(3)
     for _ in range(200):
