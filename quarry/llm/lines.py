@@ -5,9 +5,9 @@ digits. Two lines are similar if few of their words must be inserted,
 deleted or replaced to turn one into the other. Such lines share most of
 their words, so some of their minimum hashes are equal: each line is listed
 under BANDS keys of EACH minimum hashes, and similar lines share a key (see
-``band_keys``). Of the lines that meet, short codes dismiss most; the rest are
-verified by the edit distance of their words, and of every connected group the
-first occurrence in the corpus is kept.
+``band_keys``). Only lines that meet and agree in enough of all minimum hashes
+have their texts fetched, to be compared by the edit distance of their words.
+Of every connected group the first occurrence in the corpus is kept.
 """
 
 from __future__ import annotations
@@ -17,11 +17,12 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected
 from quarry.llm.groups import Groups
+from quarry.llm.hash_sets import hash_set, in_set
 from quarry.llm.runs import tiled, whole_runs
 from quarry.llm.words import LOWER_CASE, WORD_BASE, Words, hash_ranges, mix, slices
 from quarry.sources.tables import stored
@@ -36,6 +37,9 @@ PERCENT = 80
 #: Keys of a line, and minimum hashes in each. Lines 80 % alike share two thirds of all their words or more, so that each of
 #: their keys is equal with a chance of 30 % or more, and they miss each other at most once in a thousand times.
 BANDS, EACH = 20, 3
+#: Similar lines agree in at least so many of their minimum hashes, if two bits of each are compared: lines exactly 80 % alike
+#: all but once in 10,000 times, closer ones nearly always.
+AGREEING = 33
 FACTORS = mix(np.arange(1, BANDS * EACH + 1, dtype=np.uint64)) | np.uint64(1)
 
 #: Lines of one bucket that are compared in one go.
@@ -70,28 +74,40 @@ def changes(words):
     return words * (100 - PERCENT) // 100
 
 
-def band_keys(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """The keys of each line, one row of BANDS for each. A word that comes again in a line counts as another word."""
+def minimum_hashes(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The BANDS * EACH minimum hashes of each line, a column for each. A word that comes again in a line counts as another word."""
     words = end - start
+    if not len(words):
+        return np.zeros((len(FACTORS), 0), np.uint64)
     first = np.cumsum(words) - words
     line = np.repeat(np.arange(len(words), dtype=np.uint64), words)
     place = np.repeat(start - first, words) + np.arange(words.sum())
     ranked = line << np.uint64(40) | hashes[place] >> np.uint64(24)
     ranked.sort()
     at = np.arange(len(ranked))
-    repeat = at - np.maximum.accumulate(np.where(np.append(True, ranked[1:] != ranked[:-1])[:len(at)], at, 0))
+    repeat = at - np.maximum.accumulate(np.where(np.append(True, ranked[1:] != ranked[:-1]), at, 0))
     word = mix((ranked & np.uint64((1 << 40) - 1)) | repeat.astype(np.uint64) << np.uint64(40))
-    keys = np.zeros((len(words), BANDS), np.uint64)
-    if len(words):
-        for i, factor in enumerate(FACTORS):
-            keys[:, i // EACH] = mix(keys[:, i // EACH] ^ np.minimum.reduceat(word * factor, first)) + np.uint64(i)
+    return np.array([np.minimum.reduceat(word * factor, first) for factor in FACTORS])
+
+
+def band_keys(minima: np.ndarray) -> np.ndarray:
+    """The keys of each line, one row of BANDS for each."""
+    keys = np.zeros((minima.shape[1], BANDS), np.uint64)
+    for i, smallest in enumerate(minima):
+        keys[:, i // EACH] = mix(keys[:, i // EACH] ^ smallest) + np.uint64(i)
     return keys
 
 
-def codes(words: Words, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """64 bits for each line, of which every word flips one, so that a change of a word moves two at most."""
-    bits = np.append(np.uint64(0), np.bitwise_xor.accumulate(np.uint64(1) << (words.hashes() >> np.uint64(58))))
-    return (bits[end] ^ bits[start]).view(np.int64)
+def codes(minima: np.ndarray) -> pa.Array:
+    """Two bits of each minimum hash of a line, as 16 bytes."""
+    halves = np.zeros((minima.shape[1], 2), np.uint64)
+    for i, smallest in enumerate(minima):
+        halves[:, i % 2] |= (smallest >> np.uint64(30) & np.uint64(3)) << np.uint64(i // 2 * 2)
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(halves), [None, pa.py_buffer(halves)]).cast(pa.binary())
+
+
+def read_codes(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, 2)
 
 
 def numbered_lines(documents: DataFrame) -> DataFrame:
@@ -102,36 +118,43 @@ def numbered_lines(documents: DataFrame) -> DataFrame:
                 words = Words(rows.column(1), PLAIN)
                 text, line, start, end = line_spans(words)
                 long = long_enough(words, start, end)
+                hashes = words.hashes()
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": rows.column(0).take(pa.array(text[long])), "line": pa.array(line[long].astype(np.int32)),
-                    "same": pa.array(hash_ranges(words.hashes(), start[long], end[long], WORD_BASE).view(np.int64)),
-                    "code": pa.array(codes(words, start[long], end[long])), "words": pa.array((end - start)[long].astype(np.int32))})
+                    "same": pa.array(hash_ranges(hashes, start[long], end[long], WORD_BASE).view(np.int64)),
+                    "code": codes(minimum_hashes(hashes, start[long], end[long])), "words": pa.array((end - start)[long].astype(np.int32))})
 
-    return documents.select("doc_id", "text").mapInArrow(number, f"doc_id {id_type(documents)}, line int, same bigint, code bigint, words int")
+    return documents.select("doc_id", "text").mapInArrow(number, f"doc_id {id_type(documents)}, line int, same bigint, code binary, words int")
 
 
 def id_type(documents: DataFrame) -> str:
     return documents.schema["doc_id"].dataType.simpleString()
 
 
+def place_hash(doc: Column, line: Column) -> Column:
+    """A hash of a line's place, from that of its document."""
+    return doc.bitwiseXOR(F.shiftleft(line.cast("bigint"), 40))
+
+
 def plain_lines(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(same, content)`` of the lines ``wanted`` (doc_id, line, same); ``content`` is the words joined by spaces."""
+    """``(same, content)`` of the lines at the places ``wanted`` (doc_id, line), and perhaps a few others.
+
+    ``content`` is the words joined by spaces. Texts are read where they are; only the content of these lines leaves.
+    """
+    places = documents.sparkSession.sparkContext.broadcast(hash_set(wanted.select(place_hash(F.xxhash64("doc_id"), F.col("line")).alias("hash"))))
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, 1):
                 words = Words(rows.column(1), PLAIN)
                 text, line, start, end = line_spans(words)
-                lists = rows.column(2)
-                asked = lists.flatten()
-                owner = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-                at = np.searchsorted(text << 32 | line, owner << 32 | asked.field("line").to_numpy().astype(np.int64))
-                start, end = start[at], end[at]
+                place = rows.column(0).to_numpy()[text].view(np.uint64) ^ line.astype(np.uint64) << np.uint64(40)
+                chosen = in_set(place, places.value) & long_enough(words, start, end)
+                start, end = start[chosen], end[chosen]
                 content = [b" ".join(words.data[a:b].tobytes().split()) for a, b in zip(words.starts[start].tolist(), words.ends[end - 1].tolist())]
-                yield pa.RecordBatch.from_pydict({"same": asked.field("same"), "content": pa.array(content, pa.binary())})
+                yield pa.RecordBatch.from_pydict({"same": pa.array(hash_ranges(words.hashes(), start, end, WORD_BASE).view(np.int64)), "content": pa.array(content, pa.binary())})
 
-    listed = wanted.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("line", "same")).alias("lines"))
-    return documents.join(listed, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "lines").mapInArrow(
-        read, "same bigint, content binary")
+    return documents.select(F.xxhash64("doc_id"), "text").mapInArrow(read, "same bigint, content binary")
 
 
 def edit_distance(a: Sequence, b: Sequence) -> int:
@@ -158,48 +181,64 @@ def edit_distance(a: Sequence, b: Sequence) -> int:
     return distance
 
 
-def within_reach(codes: np.ndarray, words: np.ndarray, a: int, others: slice) -> tuple[np.ndarray, np.ndarray]:
-    """Which other lines may be similar to line ``a`` by code and length, and how many bits they are apart."""
-    apart = np.bitwise_count(codes[others] ^ codes[a])
-    most = changes(np.maximum(words[others], words[a]))
-    return (apart <= 2 * most) & (np.abs(words[others] - words[a]) <= most), apart
+PAIRS = np.uint64(0x5555555555555555)
+
+
+def within_reach(codes: np.ndarray, words: np.ndarray, a: int) -> np.ndarray:
+    """Which lines before line ``a`` may be similar to it by code and length, nearest first."""
+    apart = codes[:a] ^ codes[a]
+    apart = np.bitwise_count((apart | apart >> np.uint64(1)) & PAIRS).sum(axis=1)
+    near = np.flatnonzero((apart <= BANDS * EACH - AGREEING) & (np.abs(words[:a] - words[a]) <= changes(np.maximum(words[:a], words[a]))))
+    return near[np.argsort(apart[near], kind="stable")]
+
 
+def likely_sets(tiles: DataFrame) -> DataFrame:
+    """The rows of ``(tile, same, code, words)`` within reach of others in their tile, each connected set as a tile of its own.
 
-def likely_tiles(tiles: DataFrame) -> DataFrame:
-    """The rows of ``(tile, same, code, words)`` that have another within reach in their tile."""
+    Lines that are alike meet in many tiles; equal sets become one.
+    """
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, runs in whole_runs(batches, "tile"):
-            codes, words = table.column("code").to_numpy().view(np.uint64), table.column("words").to_numpy()
-            likely = np.zeros(len(codes), bool)
+            same, codes, words = table.column("same").to_numpy(), read_codes(table.column("code")), table.column("words").to_numpy()
+            rows, sets = [], []
             for start, end in runs:
-                for a in range(start + 1, end):
-                    reach, _ = within_reach(codes, words, a, slice(start, a))
-                    likely[start:a] |= reach
-                    likely[a] |= reach.any()
-            yield from table.filter(pa.array(likely)).to_batches()
+                groups = Groups(end - start)
+                for a in range(1, end - start):
+                    for _ in groups.connect(a, within_reach(codes[start:end], words[start:end], a), lambda _, others: np.ones(len(others), bool)):
+                        pass
+                for members in groups.members.values():
+                    if len(members) > 1:
+                        found = start + np.array(members)
+                        rows.append(found)
+                        sets.append(np.full(len(found), mix(same[found].view(np.uint64)).sum(dtype=np.uint64).view(np.int64)))
+            if rows:
+                yield from table.take(pa.array(np.concatenate(rows))).set_column(0, "tile", pa.array(np.concatenate(sets))).to_batches()
 
-    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(keep, "tile bigint, same bigint, code bigint, words int")
+    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(keep, "tile bigint, same bigint, code binary, words int").dropDuplicates(["tile", "same"])
 
 
 def line_links(tiles: DataFrame) -> DataFrame:
-    """``(a, b)``: similar lines in each tile of ``(tile, same, code, content)``, enough to connect all that are connected."""
+    """``(a, b)``: similar lines in each tile of ``(tile, same, code, words, content)``, enough to connect all that are connected."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, runs in whole_runs(batches, "tile"):
-            same, codes = table.column("same").to_numpy(), table.column("code").to_numpy().view(np.uint64)
-            content = table.column("content").to_pylist()
+            same, codes, words = table.column("same").to_numpy(), read_codes(table.column("code")), table.column("words").to_numpy()
             links = []
             for start, end in runs:
                 groups = Groups(end - start)
-                lines = [x.split() for x in content[start:end]]
-                words = np.array([len(x) for x in lines])
+                lines = [x.split() for x in table.column("content").slice(start, end - start).to_pylist()]
+                members = [set(x) for x in lines]
 
                 def similar(a: int, others: np.ndarray) -> np.ndarray:
-                    return np.array([edit_distance(lines[a], lines[b]) <= changes(max(len(lines[a]), len(lines[b]))) for b in others.tolist()])
+                    found = np.zeros(len(others), bool)
+                    for i, b in enumerate(others.tolist()):
+                        most = changes(max(len(lines[a]), len(lines[b])))
+                        shared = len(members[a] & members[b])  # every change takes away one word at most
+                        found[i] = shared + most >= max(len(members[a]), len(members[b])) and edit_distance(lines[a], lines[b]) <= most
+                    return found
 
                 for a in range(1, end - start):
-                    reach, apart = within_reach(codes[start:end], words, a, slice(0, a))
-                    reach = np.flatnonzero(reach)
-                    links.extend((start + x, start + y) for x, y in groups.connect(a, reach[np.argsort(apart[reach], kind="stable")], similar))
+                    near = within_reach(codes[start:end], words[start:end], a)
+                    links.extend((start + x, start + y) for x, y in groups.connect(a, near, similar))
             if links:
                 a, b = np.array(links).T
                 yield pa.RecordBatch.from_arrays([pa.array(same[a]), pa.array(same[b])], names=["a", "b"])
@@ -217,7 +256,7 @@ def meetings(documents: DataFrame) -> DataFrame:
                 long = long_enough(words, start, end)
                 hashes = words.hashes()
                 same, once = np.unique(hash_ranges(hashes, start[long], end[long], WORD_BASE), return_index=True)
-                keys = band_keys(hashes, start[long][once], end[long][once])
+                keys = band_keys(minimum_hashes(hashes, start[long][once], end[long][once]))
                 yield pa.RecordBatch.from_pydict({"same": pa.array(np.repeat(same.view(np.int64), BANDS)), "bucket": pa.array(keys.ravel().view(np.int64))})
 
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,12 +280,13 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "line")
     distinct = stored(numbered.groupBy("same").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"), F.min("code").alias("code"), F.min("words").alias("words")), "distinct-lines")
     met = stored(meetings(documents), "line-meetings")
-    coded = tiled(met, F.col("bucket"), "same", CHUNK).select("tile", F.col("same").alias("_same")).join(
-        distinct.select("same", "code", "words"), F.col("same") == F.col("_same")).select("tile", "same", "code", "words")
-    tiles = stored(likely_tiles(coded).select("tile", F.col("same").alias("_same"), "code"), "line-tiles")
-    wanted = distinct.join(tiles.select("_same").distinct(), F.col("same") == F.col("_same"), "left_semi")
-    plain = plain_lines(documents, wanted.select("first.doc_id", "first.line", "same"))
-    links = line_links(tiles.join(plain, F.col("same") == F.col("_same")).select("tile", "same", "code", "content"))
+    known = distinct.select(F.col("same").alias("_same"), "first", "code", "words")
+
+    coded = tiled(met, F.col("bucket"), "same", CHUNK).select("tile", "same").join(known, F.col("same") == F.col("_same")).select("tile", "same", "code", "words")
+    tiles = stored(likely_sets(coded), "line-tiles")
+    wanted = known.join(tiles.select("same").distinct(), F.col("same") == F.col("_same"), "left_semi").select("first.doc_id", "first.line")
+    plain = plain_lines(documents, wanted).select(F.col("same").alias("_same"), "content")
+    links = line_links(tiles.join(plain, F.col("same") == F.col("_same")).drop("_same"))
     groups = connected(links)
     grouped = distinct.join(groups, F.col("same") == F.col("id"), "left").select("same", "first", "times", F.coalesce("component", "same").alias("group"))
     kept = grouped.groupBy(F.col("group").alias("_group")).agg(F.min("first").alias("kept"), F.sum("times").alias("_times")).where("_times > 1")

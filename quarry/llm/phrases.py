@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.hash_sets import hash_set, in_set
 from quarry.llm.runs import whole_runs
 from quarry.llm.words import BYTE_BASE, BYTE_VALUES, LOWER_CASE, Words, hash_ranges, mix, slices
 from quarry.sources.tables import stored
@@ -36,9 +37,6 @@ TOP = 2000
 #: Suffixes in a group, on average: about 200 bytes each while its subtree is built.
 GROUP_SUFFIXES = 500_000
 
-#: Sets of hashes are kept as so many bits (2 to this power), one per hash: 8 MB, however many there are.
-SET_BITS = 26
-
 #: Marks that end a piece of text count as line breaks, A-Z as a-z.
 PLAIN = LOWER_CASE.copy()
 PLAIN[list(b".,;:!?\x0b\x0c\r")] = 10
@@ -86,20 +84,6 @@ def count_words(documents: DataFrame) -> DataFrame:
     return documents.select("text", "lang").mapInArrow(count, "lang string, word string, hash bigint, n bigint").groupBy("lang", "word", "hash").agg(F.sum("n").alias("n"))
 
 
-def hash_set(hashes: DataFrame) -> np.ndarray:
-    """A set that holds every ``hash``, and may seem to hold a few others."""
-    place = hashes.select(F.shiftrightunsigned("hash", 64 - SET_BITS).alias("place"))
-    cells = place.groupBy(F.shiftright("place", 6).alias("cell")).agg(F.expr("bit_or(shiftleft(1L, CAST(place & 63 AS INT)))").alias("bits")).toArrow()
-    found = np.zeros(1 << (SET_BITS - 6), np.uint64)
-    found[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
-    return found
-
-
-def in_set(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    place = hashes >> np.uint64(64 - SET_BITS)
-    return bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) == 1
-
-
 class Suffixes(SpokenWords):
     """Runs of up to ``longest`` frequent words within a piece, one from each of them.
 
