@@ -13,8 +13,10 @@ each file is one row, so the work spreads over however many files land.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +42,7 @@ CSV_FIELD = r'(?<=^|,)("(?:[^"]++|"")*+"|[^,"]*+)'
 CSV_FIELD_COUNT = 4
 
 REASON_SUFFIX = "refused suffix: only .json and .csv are read"
+REASON_CONTENT = "no content: missing, hidden by its name, or not UTF-8"
 REASON_JSON = "invalid JSON: not one array of article objects"
 REASON_CSV = "invalid CSV: unbalanced quotes or a record without 4 fields"
 
@@ -59,15 +62,15 @@ def checked_files(files: DataFrame) -> DataFrame:
     is_json, is_csv = F.col("is_json"), F.col("is_csv")
     staged = files.select(
         F.col("file_id").cast("bigint").alias("file_id"), path,
-        path.endswith(JSON_SUFFIX).alias("is_json"), path.endswith(CSV_SUFFIX).alias("is_csv"), body,
+        path.endswith(JSON_SUFFIX).alias("is_json"), path.endswith(CSV_SUFFIX).alias("is_csv"), body, body.isNull().alias("empty"),
     ).select(
-        "file_id", "path", "is_json", "is_csv",
+        "file_id", "path", "is_json", "is_csv", "empty",
         F.when(is_json, F.from_json(F.concat(F.lit('{"a":'), body, F.lit("}")), f"struct<a:{JSON_ARTICLES}>", JSON_OPTIONS)["a"]).alias("json"),
         F.when(is_json, F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", JSON_OPTIONS)).alias("json_values"),
         F.when(is_csv, F.regexp_extract_all(body, F.lit(CSV_RECORD), 0)).alias("lines"),
         F.when(is_csv, F.regexp_replace(body, CSV_RECORD, "").rlike(r"^[\r\n]*\z")).alias("csv_covered"),
     ).select(
-        "file_id", "path", "is_json", "is_csv", "json", "json_values", "lines", "csv_covered",
+        "file_id", "path", "is_json", "is_csv", "empty", "json", "json_values", "lines", "csv_covered",
         F.transform("lines", lambda line: F.regexp_extract_all(line, F.lit(CSV_FIELD), 1)).alias("fields"),
     )
     # A parser may stop at the end of the first value. The body stands within an
@@ -86,17 +89,21 @@ def checked_files(files: DataFrame) -> DataFrame:
         "file_id", "path", "is_json",
         F.when(is_json & json_ok, F.col("json")).when(is_csv & csv_ok, csv_rows).alias("records"),
         F.when(~(is_json | is_csv), F.lit(REASON_SUFFIX))
+        .when(F.col("empty"), F.lit(REASON_CONTENT))
         .when(is_json & ~F.coalesce(json_ok, F.lit(False)), F.lit(REASON_JSON))
         .when(is_csv & ~F.coalesce(csv_ok, F.lit(False)), F.lit(REASON_CSV)).alias("reason"),
     )
 
 
-def article_rows(checked: DataFrame) -> DataFrame:
-    """``(file_id, id, title, date, journal)``: one row per record of each readable file, repeats kept."""
+def article_rows(checked: DataFrame, key: str = "file_id") -> DataFrame:
+    """``(file_id, id, title, date, journal)``: one row per record of each readable file, repeats kept.
+
+    With ``key="path"``, rows carry their file's path in place of its id.
+    """
     record = F.col("record")
-    return (checked.select("file_id", "is_json", F.explode("records").alias("record"))
+    return (checked.select(key, "is_json", F.explode("records").alias("record"))
             .select(
-                "file_id",
+                key,
                 record["id"].alias("id"),
                 record["title"].alias("title"),
                 F.when(F.col("is_json"), parse_dates(record["date"], publication_formats(False)))
@@ -115,16 +122,52 @@ def json_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("path").endswith(JSON_SUFFIX))
 
 
+#: Scheme and host of a path, and the slashes after them.
+ROOT = r"^(?:[A-Za-z][\w+.-]*:(?://[^/]*)?)?/+"
+
+
+def with_bodies(found: DataFrame) -> DataFrame:
+    """``(path, body)`` of binary files; the body of one that isn't UTF-8 is null."""
+    text = F.col("content").cast("string")
+    return found.select("path", F.when(F.is_valid_utf8(text), text).alias("body"))
+
+
 def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The files at ``paths`` as landed files ``(file_id, path, body)``, UTF-8; a path given twice comes twice.
+    """The files at ``paths`` as landed files ``(file_id, path, body)``; a path given twice comes twice.
 
-    ``file_id`` is the path's place in the list. A file that is no UTF-8 has a
-    null body, which no reader accepts.
+    Paths are absolute and name one file each, whatever characters they hold.
+    ``file_id`` is the path's place in the list. A file that is missing or no
+    UTF-8 has a null body, which no reader accepts; so has one whose name
+    begins with ``_`` or ``.``, as Spark takes these for files in progress.
+    """
+    by_root: dict[str, list[str]] = {}
+    for path in sorted(set(paths)):
+        if root := re.match(ROOT, path):
+            # Characters with a meaning in patterns match any character here; the join keeps the named files alone.
+            by_root.setdefault(root[0].rstrip("/"), []).append(re.sub(r"[\[\]{}*?\\,^]", "?", path[root.end():]))
+    bodies = spark.createDataFrame([], "_root string, _name string, body string")
+    for root, names in by_root.items():
+        try:  # as one pattern, since a missing file is an error in a list of paths
+            found = spark.read.format("binaryFile").option("ignoreMissingFiles", True).load(f"{root}/{{{','.join(names)}}}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            continue
+        bodies = bodies.unionAll(with_bodies(found).select(F.lit(root), plain_name("path"), "body"))
+    listed = spark.createDataFrame([(i, path, (re.match(ROOT, path) or [""])[0].rstrip("/")) for i, path in enumerate(paths)],
+                                   "file_id bigint, path string, root string")
+    return listed.join(bodies, (F.col("root") == F.col("_root")) & (plain_name("path") == F.col("_name")), "left").select("file_id", "path", "body")
+
+
+def plain_name(path: str) -> Column:
+    """A path without scheme and host, which Spark adds, and without doubled slashes."""
+    return F.regexp_replace(F.regexp_replace(path, ROOT, "/"), "/+", "/")
+
+
+def matching_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """All files that a folder or pattern names, as landed files ``(file_id, path, body)`` without an id.
+
+    The list of files stays with Spark, however many there are. A pattern
+    that no file matches is an error.
     """
-    listed = spark.createDataFrame(list(enumerate(paths)), "file_id bigint, path string")
-    found = spark.read.format("binaryFile").load(sorted(set(paths))).select(F.col("path").alias("_path"), "content")
-    # Spark reports paths with their scheme, and may escape characters in them.
-    name = F.regexp_replace(F.url_decode(F.regexp_replace("_path", r"\+", "%2B")), r"^\w+:/+", "/")
-    plain = F.regexp_replace("path", r"^\w+:/+", "/")
-    body = F.when(F.is_valid_utf8(F.col("content").cast("string")), F.col("content").cast("string"))
-    return listed.join(found.select(name.alias("_name"), body.alias("body")), plain == F.col("_name"), "left").select("file_id", "path", "body")
+    return with_bodies(spark.read.format("binaryFile").load(pattern)).select(F.lit(None).cast("bigint").alias("file_id"), "path", "body")

@@ -2,11 +2,10 @@
 
 Revenue per sale time is a streaming aggregation without a watermark: a line
 that arrives months after its sale still updates its time's total. Each
-micro-batch emits only the totals it changed (update mode) and folds them into
-the table of all totals, one row per time, kept as a new version per batch;
-readers see the latest, and older ones may be deleted. State holds one running
-total per distinct sale time; for very many times, configure the RocksDB state
-store provider.
+micro-batch emits only the totals it changed (update mode) and writes those and
+no others; readers take each time's latest. State holds one running total per
+distinct sale time; for very many times, configure the RocksDB state store
+provider.
 """
 
 from __future__ import annotations
@@ -60,21 +59,15 @@ def stream_revenue_per_date(spark: SparkSession, products: DataFrame, source: st
     totals = S.revenue_per_date(S.sales_with_products(lines, products))
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        same_time = F.col("date").eqNullSafe(F.col("changed_date"))
-        unchanged = current_revenue(spark, output_dir, before=batch_id).join(
-            changed.select(F.col("date").alias("changed_date")), same_time, "left_anti")
-        write_batch(unchanged.unionByName(changed.select("date", F.col("ventes").cast("decimal(38,2)"))), output_dir, batch_id)
+        write_batch(changed.select("date", F.col("ventes").cast("decimal(38,2)")), output_dir, batch_id)
 
-    return run(totals.writeStream.outputMode("update").foreachBatch(batches(handle)), checkpoint_dir, until_done)
+    return run(totals.writeStream.outputMode("update").foreachBatch(handle), checkpoint_dir, until_done)
 
 
-def current_revenue(spark: SparkSession, output_dir: str, before: int | None = None) -> DataFrame:
-    """The latest table of totals, or the latest of a batch earlier than ``before``."""
-    versions = read_batches(spark, output_dir, REVENUE, keep_batch=True)
-    if before is not None:
-        versions = versions.where(F.col(BATCH) < before)
-    latest = versions.agg(F.max(BATCH)).first()[0]
-    return versions.where(F.col(BATCH) == F.lit(latest)).drop(BATCH)
+def current_revenue(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The latest total of every sale time."""
+    latest = F.max(F.struct(BATCH, "ventes"))["ventes"]
+    return read_batches(spark, output_dir, REVENUE, keep_batch=True).groupBy("date").agg(latest.alias("ventes"))
 
 
 def stream_distinct_sales(spark: SparkSession, source: str, output_dir: str, checkpoint_dir: str, until_done: bool = True) -> StreamingQuery:

@@ -9,8 +9,11 @@ import json
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from quarry.operators.stored_articles import load_folders, read_articles
 from quarry.plans import mentions as PM
 from quarry.sources import article_files as AF
 from quarry.sources import publications as P
@@ -119,6 +122,52 @@ def test_job_from_lists_of_files(spark, tmp_path):
     assert {(r.path, r.reason) for r in rejected.collect()} == {(articles[2], AF.REASON_SUFFIX), (articles[3], AF.REASON_JSON)}
 
 
+def test_any_list_of_article_paths(spark, tmp_path):
+    (tmp_path / "o p").mkdir()
+    names = ["b[1].csv", "e{x}.csv", "d%41.csv", "a,b.csv", "q?.csv", "s*.csv", "a b+c.csv", "back\\s.csv", "o p/é^.csv"]
+    for name in [*names, "dA.csv", "sx.csv", "_c.csv"]:
+        (tmp_path / name).write_text(f"id,title,date,journal\n,{name.replace(',', ';')},,\n", encoding="utf-8")
+    (tmp_path / "latin.csv").write_bytes(b"id,title,date,journal\n1,caf\xe9,,\n")
+    without_content = [str(tmp_path / name) for name in ("missing.csv", "_c.csv", "latin.csv", "no/folder.json")]
+    paths = [*(str(tmp_path / name) for name in names), f"file://{tmp_path}/{names[0]}", *without_content, "relative.csv"]
+    report = str(tmp_path / "report")
+    found = PM.read_article_paths(spark, paths, report)
+    assert sorted(row.title for row in found.collect()) == sorted(name.replace(",", ";") for name in [*names, names[0]])
+    assert {tuple(row) for row in spark.read.parquet(report).select("path", "reason").collect()} == {
+        (path, AF.REASON_CONTENT) for path in [*without_content, "relative.csv"]}
+    assert PM.read_article_paths(spark, without_content[:1], report + "2").count() == 0
+    assert PM.read_article_paths(spark, [], report + "3").count() == 0
+
+
+def test_a_folder_delivered_anew_replaces_its_rows_alone(spark, tmp_path):
+    table = str(tmp_path / "table")
+
+    def put(name, *ids):
+        path = tmp_path / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(json.dumps([{"id": i, "title": "t"} for i in ids]))
+
+    def rows():
+        return sorted((r.folder, r.file, r.id) for r in read_articles(spark, table).collect())
+
+    put("in/2023/1.json", 1, 1)
+    put("in/2024/2.json", 2)
+    put("in/2024/3.JSON", 3)
+    rejected = load_folders(spark, f"{tmp_path}/in/*/*", table)
+    assert [(r.path.rsplit("/", 1)[1], r.reason) for r in rejected.collect()] == [("3.JSON", AF.REASON_SUFFIX)]
+    assert rows() == [("2023", "1.json", "1"), ("2023", "1.json", "1"), ("2024", "2.json", "2")]
+    put("again/2024/3.json", 3)
+    for _ in range(2):  # a second reload changes nothing
+        load_folders(spark, f"{tmp_path}/again/2024", table)
+        assert rows() == [("2023", "1.json", "1"), ("2023", "1.json", "1"), ("2024", "3.json", "3")]
+    put("empty/2023/1.json")
+    load_folders(spark, f"{tmp_path}/empty/2023/*.json", table)
+    assert rows() == [("2024", "3.json", "3")]
+    with pytest.raises(AnalysisException):
+        load_folders(spark, f"{tmp_path}/in/2025/*", table)
+    assert rows() == [("2024", "3.json", "3")]
+
+
 def test_canonical_sales_csv_binds_by_header_name(spark, tmp_path):
     first, second = tmp_path / "a.csv", tmp_path / "b.csv"
     first.write_text("date,product_id,order_id,client_id,product_quantity,product_price,note\n2021-05-01 10:00:00,3,1,2,5,4.50,x\n")

@@ -66,8 +66,14 @@ def test_revenue_stream_counts_late_lines(spark, sf001):
     SS.stream_revenue_per_date(spark, products, os.path.join(landing, "*"), out, checkpoint)
     land(late, landing, 2, 10)
     SS.stream_revenue_per_date(spark, products, os.path.join(landing, "*"), out, checkpoint)
-    got = SS.current_revenue(spark, out)
-    assert multiset(got) == multiset(PS.revenue_per_date(spark, sf001))
+    expected = multiset(PS.revenue_per_date(spark, sf001))
+    assert multiset(SS.current_revenue(spark, out)) == expected
+    before = spark.read.parquet(out).count()
+    again = early.where("date IS NOT NULL").limit(1)
+    land(again, landing, 1, 20)
+    SS.stream_revenue_per_date(spark, products, os.path.join(landing, "*"), out, checkpoint)
+    assert spark.read.parquet(out).count() <= before + 1  # a batch writes the totals it changed and no others
+    assert len(multiset(SS.current_revenue(spark, out))) == len(expected)
 
 
 def test_validation_stream_resumes(spark, sf001):
