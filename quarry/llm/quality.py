@@ -2,13 +2,15 @@
 
 Each rule turns one measure of a text into a severity from 0 (as in ordinary
 text) to 1 (beyond doubt); a document's severity is its worst. Documents at
-or above a cutoff are rejected. Every cutoff of a fixed list is tested in
-every stratum: how many documents labelled good would it reject? The exact
-binomial tail says how surprising that few would be if more than ``risk`` of
-all good documents were rejected, and the strictest cutoff whose tail passes
-a level shared among all tests (Bonferroni) is used. So with probability
-``1 - doubt`` no stratum loses more than ``risk`` of its good documents. A
-stratum with too few labels gets no cutoff and keeps everything.
+or above a cutoff are rejected. In every stratum the cutoffs of a fixed list
+are tested from the mildest on: how many documents labelled good would one
+reject? The exact binomial tail says how surprising that few would be if more
+than ``risk`` of all good documents were rejected. The last cutoff before the
+first that fails is used. Tests in a fixed order that end at the first failure
+need no correction among themselves, so the allowed ``doubt`` is shared among
+strata only (Bonferroni): with probability ``1 - doubt`` no stratum loses more
+than ``risk`` of its good documents. A stratum with too few labels gets no
+cutoff and keeps everything.
 
 All of it runs on DataFrame functions.
 """
@@ -26,7 +28,7 @@ from quarry.sources.tables import stored
 #: The longest share of good documents a stratum may lose, and the chance that some stratum loses more.
 RISK, DOUBT = 0.01, 0.05
 
-#: Cutoffs tested, strictest first.
+#: Cutoffs tested, the last one first.
 CUTOFFS = [step / 10 for step in range(1, 11)]
 
 MIN_WORDS = 20
@@ -117,13 +119,15 @@ def choose_cutoffs(labelled: DataFrame, risk: float = RISK, doubt: float = DOUBT
 
     A stratum without one has no row. A cutoff that rejects more than
     ``risk`` of the labelled documents can't pass, so its tail isn't summed.
+    A stricter cutoff rejects no fewer documents, so none passes after one
+    that failed, and the strictest that passes is the last before a failure.
     """
     tested = F.explode(F.array([F.lit(x) for x in CUTOFFS])).alias("cutoff")
     counts = labelled.select("stratum", "severity", tested).groupBy("stratum", "cutoff").agg(
         F.count(F.lit(1)).alias("good"), F.count_if(F.col("severity") >= F.col("cutoff")).alias("rejected"))
-    tests = counts.agg(F.count(F.lit(1)).alias("tests"))
+    strata = counts.agg(F.count_distinct("stratum").alias("strata"))
     tail = F.when(F.col("rejected") <= F.col("good") * risk, log_binomial_tail(F.col("good"), F.col("rejected"), risk))
-    passed = counts.join(F.broadcast(tests)).where(tail <= F.log(F.lit(doubt) / F.col("tests")))
+    passed = counts.join(F.broadcast(strata)).where(tail <= F.log(F.lit(doubt) / F.col("strata")))
     return passed.groupBy("stratum").agg(F.min("cutoff").alias("cutoff"))
 
 

@@ -242,6 +242,18 @@ def test_cutoffs_need_enough_labels_and_few_rejections(spark):
     assert np.exp(tail) == pytest.approx(sum(comb(300, k) * 0.03**k * 0.97**(300 - k) for k in range(5)))
 
 
+def test_strata_rarely_lose_more_good_documents_than_allowed(spark):
+    chosen = np.random.default_rng(5)
+    # Made-up severities: 3 % of good documents reach 0.5 and 0.5 % reach 0.8, so that cutoffs up to 0.5 break a risk of 1 %.
+    trials = 300
+    draws = chosen.random((trials, 700))
+    severities = np.where(draws < 0.005, 0.8, np.where(draws < 0.03, 0.5, 0.0))
+    rows = spark.createDataFrame([(f"{t}", float(x)) for t in range(trials) for x in severities[t]], "stratum string, severity double")
+    # One family of tests for each stratum: a doubt of 0.05 for each of them.
+    cutoffs = [r.cutoff for r in quality.choose_cutoffs(rows, doubt=0.05 * trials).collect()]
+    assert sum(x <= 0.5 for x in cutoffs) <= 0.05 * trials < len(cutoffs)
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
