@@ -2,10 +2,10 @@
 
 Lines are compared without letter case, punctuation and the values of
 digits. Two lines are similar if few of their words must be inserted,
-deleted or replaced to turn one into the other. Such lines share most of
-their words, so some of their minimum hashes are equal: each line is listed
-under BANDS keys of EACH minimum hashes, and similar lines share a key (see
-``band_keys``). Only lines that meet and agree in enough of all minimum hashes
+deleted or replaced to turn one into the other. Such lines share many pairs of
+neighbouring words, so some minimum hashes of these pairs are equal: each line
+is listed under BANDS keys of EACH minimum hashes, and similar lines share a
+key (see ``band_keys``). Only lines that meet and agree in enough of all minimum hashes
 have their texts fetched, to be compared by the edit distance of their words.
 Of every connected group the first occurrence in the corpus is kept.
 """
@@ -34,12 +34,14 @@ MIN_WORDS, MIN_CHARS = 5, 15
 #: The least edit similarity in %: 100 less the share of the longer line's words that differ.
 PERCENT = 80
 
-#: Keys of a line, and minimum hashes in each. Lines 80 % alike share two thirds of all their words or more, so that each of
-#: their keys is equal with a chance of 30 % or more, and they miss each other at most once in a thousand times.
-BANDS, EACH = 20, 3
-#: Similar lines agree in at least so many of their minimum hashes, if two bits of each are compared: lines exactly 80 % alike
-#: all but once in 10,000 times, closer ones nearly always.
-AGREEING = 33
+#: Keys of a line, and minimum hashes in each. A changed word changes two pairs of neighbours, so lines 80 % alike share three
+#: in seven of all their pairs or more. Each of their keys is equal with a chance of 18 % or more, and they miss each other at
+#: most once in a thousand times.
+BANDS, EACH = 34, 2
+
+#: Minimum hashes of a line that are kept in short, four bits of each. Similar lines agree in AGREEING of them: lines exactly
+#: 80 % alike all but once in 10,000 times, closer ones nearly always.
+KEPT, AGREEING = 64, 15
 FACTORS = mix(np.arange(1, BANDS * EACH + 1, dtype=np.uint64)) | np.uint64(1)
 
 #: Lines of one bucket that are compared in one go.
@@ -75,19 +77,24 @@ def changes(words):
 
 
 def minimum_hashes(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """The BANDS * EACH minimum hashes of each line, a column for each. A word that comes again in a line counts as another word."""
-    words = end - start
-    if not len(words):
+    """The BANDS * EACH minimum hashes of each line's pairs of neighbouring words, a column for each.
+
+    The first and the last word also make a pair with the line's edge. A pair that comes again in a line counts as another one.
+    """
+    pairs = end - start + 1
+    if not len(pairs):
         return np.zeros((len(FACTORS), 0), np.uint64)
-    first = np.cumsum(words) - words
-    line = np.repeat(np.arange(len(words), dtype=np.uint64), words)
-    place = np.repeat(start - first, words) + np.arange(words.sum())
-    ranked = line << np.uint64(40) | hashes[place] >> np.uint64(24)
+    first = np.cumsum(pairs) - pairs
+    right = np.repeat(start - first, pairs) + np.arange(pairs.sum())
+    edged = np.append(hashes, np.uint64(0))
+    before, after = edged[right - 1], edged[right]
+    before[first], after[first + pairs - 1] = 0, 0
+    ranked = np.repeat(np.arange(len(pairs), dtype=np.uint64), pairs) << np.uint64(40) | mix(before * np.uint64(WORD_BASE) + after) >> np.uint64(24)
     ranked.sort()
     at = np.arange(len(ranked))
     repeat = at - np.maximum.accumulate(np.where(np.append(True, ranked[1:] != ranked[:-1]), at, 0))
-    word = mix((ranked & np.uint64((1 << 40) - 1)) | repeat.astype(np.uint64) << np.uint64(40))
-    return np.array([np.minimum.reduceat(word * factor, first) for factor in FACTORS])
+    pair = mix((ranked & np.uint64((1 << 40) - 1)) | repeat.astype(np.uint64) << np.uint64(40))
+    return np.array([np.minimum.reduceat(pair * factor, first) for factor in FACTORS])
 
 
 def band_keys(minima: np.ndarray) -> np.ndarray:
@@ -99,15 +106,15 @@ def band_keys(minima: np.ndarray) -> np.ndarray:
 
 
 def codes(minima: np.ndarray) -> pa.Array:
-    """Two bits of each minimum hash of a line, as 16 bytes."""
-    halves = np.zeros((minima.shape[1], 2), np.uint64)
-    for i, smallest in enumerate(minima):
-        halves[:, i % 2] |= (smallest >> np.uint64(30) & np.uint64(3)) << np.uint64(i // 2 * 2)
-    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(halves), [None, pa.py_buffer(halves)]).cast(pa.binary())
+    """Four bits of each of KEPT minimum hashes of a line, as bytes."""
+    parts = np.zeros((minima.shape[1], KEPT // 16), np.uint64)
+    for i, smallest in enumerate(minima[:KEPT]):
+        parts[:, i // 16] |= (smallest >> np.uint64(30) & np.uint64(15)) << np.uint64(i % 16 * 4)
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(KEPT // 2), len(parts), [None, pa.py_buffer(parts)]).cast(pa.binary())
 
 
 def read_codes(column: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, 2)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, KEPT // 16)
 
 
 def numbered_lines(documents: DataFrame) -> DataFrame:
@@ -181,14 +188,16 @@ def edit_distance(a: Sequence, b: Sequence) -> int:
     return distance
 
 
-PAIRS = np.uint64(0x5555555555555555)
+#: The lowest of every four bits.
+LOWEST = np.uint64(0x1111111111111111)
 
 
 def within_reach(codes: np.ndarray, words: np.ndarray, a: int) -> np.ndarray:
     """Which lines before line ``a`` may be similar to it by code and length, nearest first."""
     apart = codes[:a] ^ codes[a]
-    apart = np.bitwise_count((apart | apart >> np.uint64(1)) & PAIRS).sum(axis=1)
-    near = np.flatnonzero((apart <= BANDS * EACH - AGREEING) & (np.abs(words[:a] - words[a]) <= changes(np.maximum(words[:a], words[a]))))
+    apart |= apart >> np.uint64(2)
+    apart = np.bitwise_count((apart | apart >> np.uint64(1)) & LOWEST).sum(axis=1)
+    near = np.flatnonzero((apart <= KEPT - AGREEING) & (np.abs(words[:a] - words[a]) <= changes(np.maximum(words[:a], words[a]))))
     return near[np.argsort(apart[near], kind="stable")]
 
 
