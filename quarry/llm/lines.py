@@ -36,12 +36,12 @@ PERCENT = 80
 
 #: Keys of a line, and minimum hashes in each. A changed word changes two pairs of neighbours, so lines 80 % alike share three
 #: in seven of all their pairs or more. Each of their keys is equal with a chance of 18 % or more, and they miss each other at
-#: most once in a thousand times.
-BANDS, EACH = 34, 2
+#: most once in 10,000 times.
+BANDS, EACH = 45, 2
 
 #: Minimum hashes of a line that are kept in short, four bits of each. Similar lines agree in AGREEING of them: lines exactly
-#: 80 % alike all but once in 10,000 times, closer ones nearly always.
-KEPT, AGREEING = 64, 15
+#: 80 % alike all but once in 30,000 times, closer ones nearly always.
+KEPT, AGREEING = 64, 14
 FACTORS = mix(np.arange(1, BANDS * EACH + 1, dtype=np.uint64)) | np.uint64(1)
 
 #: Lines of one bucket that are compared in one go.
