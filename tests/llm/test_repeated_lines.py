@@ -3,7 +3,10 @@
 import random
 import re
 
-from quarry.llm.lines import edit_distance, remove_repeated_lines
+import pyarrow as pa
+
+from quarry.llm.lines import PLAIN, edit_distance, line_keys, line_spans, remove_repeated_lines
+from quarry.llm.words import Words
 from tests.llm.conftest import WORDS
 
 
@@ -31,3 +34,17 @@ def test_groups_equal_comparing_all_lines(spark):
     found = remove_repeated_lines(spark.createDataFrame(list(enumerate(documents)), "doc_id long, text string"))
     assert [row.text for row in sorted(found.collect())] == expected
     assert len(set(group)) < len(lines) - 50
+
+
+def test_similar_lines_share_one_of_few_keys():
+    chosen = random.Random(3)
+    for size in [5, 9, 10, 14, 26, 60, 200]:
+        words = chosen.choices(WORDS, k=size)
+        repeated = words[:2] * (size // 2) + words[:size % 2]
+        for line in (words, repeated):
+            changed = ["changed" if i % 5 == 4 else word for i, word in enumerate(line)]
+            texts = Words(pa.array([" ".join(line) + "\n" + " ".join(changed)]), PLAIN)
+            _, _, start, end = line_spans(texts)
+            keys, count = line_keys(texts.hashes(), start, end)
+            assert max(count) <= 20
+            assert set(keys[:count[0]].tolist()) & set(keys[count[0]:].tolist())
