@@ -61,10 +61,12 @@ def update_mentions(path: str, old: DataFrame, new: DataFrame, publications: Dat
     parts = [row.part for row in changed.select(part_of("changed").alias("part")).distinct().collect()]
     if not parts:
         return
-    matched = exact_mentions(new.join(changed, F.col("name") == F.col("changed"), "left_semi"), publications).withColumn("part", part_of("drug_name"))
+    # Stored, the few rows are known to be few, and are sent to the titles instead of every title word to them.
+    terms = stored(new.join(changed, F.col("name") == F.col("changed"), "left_semi"), "changed-terms")
+    matched = exact_mentions(terms, publications).withColumn("part", part_of("drug_name"))
     others = read_parts(spark, path).where(F.col("part").isin(parts) & F.col("drug_name").isNotNull()).join(
         changed, F.col("drug_name") == F.col("changed"), "left_anti")
     # A partition without rows would not be replaced, so each gets one without a name, which readers skip.
     marks = spark.createDataFrame([(part,) for part in parts], "part int").select(
         *[F.lit(None).cast(field.dataType).alias(field.name) for field in MENTION.fields], "part")
-    write_parts(stored(matched.unionByName(others).unionByName(marks), "changed-mentions"), path)
+    write_parts(matched.unionByName(others).unionByName(marks), path)
