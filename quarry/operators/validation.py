@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import LABEL
 from quarry.schemas import PRICE, TRANSACTION
 from quarry.sources.sales import YEAR_FIRST, transactions_from_fields
+from quarry.sources.tables import stored
 
 FIELDS = TRANSACTION.fieldNames()
+#: Up to so many generated lines, their model lines are looked up one by one.
+FEW = 1000
 EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -74,18 +77,25 @@ def _draw(seed: int, purpose: str, row: Column) -> Column:
     return F.abs(F.xxhash64(F.lit(int(seed)), F.lit(purpose), row) % F.lit(2 ** 62))
 
 
-def numbered(rows: DataFrame, rank: str, ties: list[str], name: str) -> DataFrame:
-    """The rows with their place, from 0, in the order of the hash ``rank``.
+def numbered(rows: DataFrame, fields: list[str], seed: int) -> tuple[DataFrame, DataFrame]:
+    """The distinct rows with ``rank``, a hash that puts them in order, and ``(part, start, end)``: the places in each part of it.
 
-    The hash's highest 16 bits cut the order in parts that are numbered at
-    once, each from where the parts before it end.
+    The hash's highest 16 bits are the part. Parts are counted by hashes, so that whole rows stay where they are.
     """
-    cut = rows.withColumn("part", F.shiftright(rank, 48))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = cut.groupBy("part").agg(F.count(F.lit(1)).alias("rows")).select(
-        "part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
-    within = F.row_number().over(Window.partitionBy("part").orderBy(rank, *ties)) - 1
-    return cut.withColumn("within", within).join(starts, "part").select(*rows.columns, (F.col("start") + F.col("within")).alias(name))
+    rank = F.xxhash64(F.lit(int(seed)), F.lit("model"), *fields)
+    ranked = rows.withColumn("rank", rank).withColumn("part", F.shiftright("rank", 48))
+    counts = ranked.select("part", "rank", F.xxhash64(F.lit("second"), *fields)).distinct().groupBy("part").agg(F.count(F.lit(1)).alias("rows"))
+    end = F.sum("rows").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, 0))
+    return ranked, stored(counts.select("part", (end - F.col("rows")).alias("start"), end.alias("end")), "model-parts")
+
+
+def models_at(ranked: DataFrame, parts: DataFrame, ties: list[str], places: DataFrame, few: bool) -> DataFrame:
+    """The rows at ``places``, and others, with their place ``model``. Of few places, only the parts that hold them are put in order."""
+    if few:
+        parts = parts.join(F.broadcast(places), (F.col("place") >= F.col("start")) & (F.col("place") < F.col("end")), "left_semi")
+    within = F.row_number().over(Window.partitionBy("part").orderBy("rank", *ties)) - 1
+    chosen = ranked.join(F.broadcast(parts.select("part", "start")), "part").distinct()
+    return chosen.withColumn("model", F.col("start") + within)
 
 
 def augment(valid: DataFrame, n: int = 20, seed: int = 0) -> DataFrame:
@@ -109,9 +119,8 @@ def augment(valid: DataFrame, n: int = 20, seed: int = 0) -> DataFrame:
     ).first()
     if n <= 0 or bounds["price"] is None:
         return spark.createDataFrame([], TRANSACTION)
-    rank = F.xxhash64(F.lit(int(seed)), F.lit("model"), *[F.col(c) for c in FIELDS])
-    models = numbered(rows.distinct().withColumn("rank", rank), "rank", FIELDS, "model")
-    count = models.count()
+    ranked, parts = numbered(rows, FIELDS, seed)
+    count = parts.agg(F.max("end")).first()[0]
     top_price = bounds["price"] * 10
     top_quantity = max(int(bounds["quantity"]), 1)
     span = int(bounds["last"]) - int(bounds["first"]) + 1
@@ -126,6 +135,8 @@ def augment(valid: DataFrame, n: int = 20, seed: int = 0) -> DataFrame:
         _draw(seed, "quantity", row).alias("quantity_draw"),
         _draw(seed, "date", row).alias("date_draw"),
     )
+    places = picks.select(F.explode(F.array("model", "client_model")).alias("place"))
+    models = stored(models_at(ranked, parts, FIELDS, places, n <= FEW), "models")
     line = models.select("model", "order_id", "product_id", "product_price")
     clients = models.select(F.col("model").alias("client_model"), F.col("client_id").alias("model_client"))
     joined = picks.join(line, "model").join(clients, "client_model")

@@ -11,7 +11,7 @@ from quarry.plans.sales import read_products_csv, read_transactions_csv
 from quarry.session import new_run_dir
 from quarry.sources import sales as src
 from quarry.sources import sinks
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, stored
 
 AUGMENT_ROWS = 20
 AUGMENT_SEED = 0
@@ -75,7 +75,7 @@ def augment_transactions_job(spark: SparkSession, tables_dir: str, n: int = AUGM
     validation are refused with an error rather than saved.
     """
     out = new_run_dir(spark, "augment-job")
-    checked = V.validate(_raw(spark, tables_dir))
+    checked = stored(V.validate(_raw(spark, tables_dir)), "validated-lines")
     sinks.write_quarantine(V.failed_rows(checked), f"{out}/quarantine")
     valid = V.valid_rows(checked)
     generated = V.augment(valid, n, seed)

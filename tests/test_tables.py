@@ -129,3 +129,13 @@ def test_append_keeps_every_row(spark, sf0001):
     valid = V.valid_rows(V.validate(spark.read.parquet(f"{sf0001}/transactions.parquet")))
     assert appended.count() == valid.count() + PT.AUGMENT_ROWS
     assert valid.exceptAll(appended).count() == 0
+
+
+def test_few_model_lines_are_found_without_ordering_all(spark, sf001):
+    lines = PS.read_transactions_csv(spark, sf001).dropna().select(*V.FIELDS)
+    ranked, parts = V.numbered(lines, V.FIELDS, 0)
+    places = spark.createDataFrame([(0,), (7,)], "place long")
+    every, few = [{row.model: tuple(row) for row in V.models_at(ranked, parts, V.FIELDS, places, few).select("model", *V.FIELDS).collect()} for few in (False, True)]
+    assert sorted(every) == list(range(lines.distinct().count()))
+    assert {0, 7} <= set(few) and few.items() <= every.items()
+    assert len(few) < len(every) / 10
