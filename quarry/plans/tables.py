@@ -60,7 +60,7 @@ def augment_transactions(spark: SparkSession, tables_dir: str, n: int = AUGMENT_
 def append_transactions(spark: SparkSession, tables_dir: str, n: int = AUGMENT_ROWS,
                         seed: int = AUGMENT_SEED) -> DataFrame:
     """Valid lines plus generated lines, written as CSV and read back."""
-    valid = V.valid_rows(V.validate(_raw(spark, tables_dir)))
+    valid = stored(V.valid_rows(V.validate(_raw(spark, tables_dir))), "valid-lines")
     combined = V.append(valid, V.augment(valid, n, seed))
     path = f"{new_run_dir(spark, 'augmented')}/transactions"
     src.write_transactions_csv(combined, path)
