@@ -70,6 +70,15 @@ def current_revenue(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_batches(spark, output_dir, REVENUE, keep_batch=True).groupBy("date").agg(latest.alias("ventes"))
 
 
+def new_lines(marked: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of ``marked`` (part, digest, line) that are not in ``known`` (part, digest), each once.
+
+    Lines move once, to their partition, and meet the known ones there, which come without their fields.
+    """
+    both = marked.unionByName(known.select("part", "digest"), allowMissingColumns=True).repartition("part")
+    return both.groupBy("part", "digest").agg(F.first("line").alias("line"), F.bool_or(F.col("line").isNull()).alias("known")).where("NOT known")
+
+
 def stream_distinct_sales(spark: SparkSession, source: str, output_dir: str, checkpoint_dir: str, until_done: bool = True) -> StreamingQuery:
     """Typed sales lines appended to a table in which each raw line stands once, however late it comes again.
 
@@ -82,14 +91,13 @@ def stream_distinct_sales(spark: SparkSession, source: str, output_dir: str, che
     digest = F.unhex(F.sha2(F.concat_ws(",", *raw), 256))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        marked = batch.withColumn("digest", digest).withColumn("part", F.pmod(F.xxhash64("source_file"), F.lit(PARTS)).cast("int")).dropDuplicates(["part", "digest"])
+        marked = batch.select(F.pmod(F.xxhash64("source_file"), F.lit(PARTS)).cast("int").alias("part"), digest.alias("digest"), F.struct(*RAW_TRANSACTIONS.names).alias("line"))
         parts = [row.part for row in marked.select("part").distinct().collect()]
         known = read_batches(spark, output_dir, DISTINCT_LINE, keep_batch=True).where((F.col(BATCH) < batch_id) & F.col("part").isin(parts))
-        new = marked.join(known.select("part", "digest"), ["part", "digest"], "left_anti")
-        lines = transactions_from_fields(new, keep=["source_file", "digest", "part"])
-        lines.repartition("part").write.mode("overwrite").partitionBy("part").parquet(f"{output_dir}/{BATCH}={batch_id}")
+        lines = transactions_from_fields(new_lines(marked, known).select("line.*", "digest", "part"), keep=["source_file", "digest", "part"])
+        lines.write.mode("overwrite").partitionBy("part").parquet(f"{output_dir}/{BATCH}={batch_id}")
 
-    return run(file_stream(spark, source, RAW_TRANSACTIONS).writeStream.foreachBatch(batches(handle)), checkpoint_dir, until_done)
+    return run(file_stream(spark, source, RAW_TRANSACTIONS).writeStream.foreachBatch(handle), checkpoint_dir, until_done)
 
 
 def distinct_lines(spark: SparkSession, output_dir: str) -> DataFrame:

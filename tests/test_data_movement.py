@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from quarry.operators import stored_mentions
+from quarry.streaming.sales import new_lines
 
 
 def test_changed_terms_are_stored_before_titles_are_searched(spark, monkeypatch):
@@ -18,3 +21,11 @@ def test_changed_terms_are_stored_before_titles_are_searched(spark, monkeypatch)
     stored_mentions.update_mentions(path, old, new, publications)
     assert searched[0].inputFiles()
     assert [row.drug_name for row in stored_mentions.read_mentions(spark, path).collect()] == ["DENUTOL"]
+
+
+def test_arriving_lines_are_shuffled_once(spark, capsys):
+    lines = spark.createDataFrame([(1, "a", "x"), (1, "a", "x"), (1, "b", "y"), (2, "a", "z")], "part int, digest string, text string").select("part", "digest", F.struct("text").alias("line"))
+    new = new_lines(lines, lines.where("digest = 'b'"))
+    assert sorted(row.line.text for row in new.collect()) == ["x", "z"]
+    new.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
