@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from quarry.operators import stored_mentions
+from quarry.operators.words import title_vocabulary
 from quarry.streaming.sales import new_lines
 
 
@@ -29,3 +30,11 @@ def test_arriving_lines_are_shuffled_once(spark, capsys):
     assert sorted(row.line.text for row in new.collect()) == ["x", "z"]
     new.explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_vocabulary_lists_no_publications_by_word(spark, capsys):
+    rows = [("PUBMED", "1", "b a B", None, None)] * 2 + [("PUBMED", "2", "b", None, None)]
+    found = title_vocabulary(spark.createDataFrame(rows, "source_type string, id string, title string, date timestamp_ntz, journal string"))
+    assert sorted((row.word, row.occurrences, row.publications) for row in found.collect()) == [("A", 2, 1), ("B", 5, 2)]
+    found.explain()
+    assert "distinct" not in capsys.readouterr().out
