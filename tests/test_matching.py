@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.functions.similarity import ratio, similarity
+from quarry.functions.similarity import ratio, ratios, similarity
 from quarry.operators import matching as MT
 from quarry.operators import mentions as M
 from quarry.operators import words as W
@@ -31,6 +32,27 @@ def test_similarity_vectors(spark):
     assert got == pytest.approx([s for _, _, s in VECTORS])
 
 
+def test_batches_score_like_single_pairs():
+    # Strings made up for the test: few letters, so that blocks tie, with punctuation, long ones, NUL and other planes.
+    drawn = random.Random(5)
+    strings = ["".join(drawn.choices(letters, k=drawn.randrange(most)))
+               for letters, most in (("AB", 9), ("ABCD-.", 15), ("A\0é😀 ", 9), ("AB-", 250)) for _ in range(400)]
+    others = strings[1::2] + strings[::2]
+    assert ratios(strings, others).tolist() == [ratio(a, b) for a, b in zip(strings, others)]
+
+
+def test_low_thresholds_compare_without_signatures(spark, monkeypatch):
+    """At 0.6 most pairs share many signatures, whose join grows far faster than its result."""
+    monkeypatch.setattr(MT, "_signatures", None)
+    monkeypatch.setattr(MT, "NAMES_AT_ONCE", 2)
+    monkeypatch.setattr(MT, "WORDS_AT_ONCE", 3)
+    names = ["ETHANOL", "METHANOL", "A-B", "X", "AB" * 40 + "C"]
+    words = ["ETHANOLS", "(ETHANOL)", "METHAN", "A-B,", "X", "Y", "AB" * 41, "BA" * 39, "Q" * 300]
+    got = sorted(tuple(r) for r in MT.score_pairs(spark.createDataFrame([(n,) for n in names], "name string"),
+                                                  spark.createDataFrame([(w,) for w in words], "word string"), 0.6).collect())
+    assert got == brute_force(names, words, 0.6)
+
+
 def brute_force(names, words, threshold):
     return sorted((n, w, ratio(n, w)) for n in names for w in words if ratio(n, w) >= threshold)
 
