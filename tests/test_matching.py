@@ -41,13 +41,10 @@ def test_batches_score_like_single_pairs():
     assert ratios(strings, others).tolist() == [ratio(a, b) for a, b in zip(strings, others)]
 
 
-def test_low_thresholds_compare_without_signatures(spark, monkeypatch):
-    """At 0.6 most pairs share many signatures, whose join grows far faster than its result."""
-    monkeypatch.setattr(MT, "_signatures", None)
-    monkeypatch.setattr(MT, "NAMES_AT_ONCE", 2)
-    monkeypatch.setattr(MT, "WORDS_AT_ONCE", 3)
+def test_blocks_of_strings_miss_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(MT, "STRINGS_AT_ONCE", 2)
     names = ["ETHANOL", "METHANOL", "A-B", "X", "AB" * 40 + "C"]
-    words = ["ETHANOLS", "(ETHANOL)", "METHAN", "A-B,", "X", "Y", "AB" * 41, "BA" * 39, "Q" * 300]
+    words = ["ETHANOLS", "(ETHANOL)", "METHAN", "A-B,", "X", "Y", "AB" * 41, "BA" * 39, "Q" * 300, "AB" * 40 + "-C" * 20]
     got = sorted(tuple(r) for r in MT.score_pairs(spark.createDataFrame([(n,) for n in names], "name string"),
                                                   spark.createDataFrame([(w,) for w in words], "word string"), 0.6).collect())
     assert got == brute_force(names, words, 0.6)
@@ -216,6 +213,14 @@ def test_snapshots_against_current_publications(spark, odd):
         "changed": with_id, "withdrawn": stored.count() - with_id}
 
 
+def test_few_pairs_are_scored():
+    # Names made up for the test from the same few syllables, as drug names are.
+    drawn = random.Random(7)
+    names, words = (["".join(drawn.choices(["ME", "TRA", "ZOL", "AMI", "DINE", "PRA", "OXA", "FLU"], k=4)) for _ in range(300)] for _ in range(2))
+    passing = sum(ratio(a, b) >= 0.6 for a in names for b in words)
+    assert passing <= sum(len(a) for a, _ in MT.likely_pairs(names, words, 0.6)) <= 1.3 * passing
+
+
 def test_popular_characters_start_no_block():
     assert ratio("XAAA", "A" * 200) == 0.0
     assert ratio("AAZAA", "A" * 100 + "Z" + "A" * 100) == pytest.approx(2 * 5 / 206)
