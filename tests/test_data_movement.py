@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import stored_mentions
 from quarry.operators.words import title_vocabulary
+from quarry.plans import mentions as plans
 from quarry.streaming.sales import new_lines
 
 
@@ -38,3 +40,16 @@ def test_vocabulary_lists_no_publications_by_word(spark, capsys):
     assert sorted((row.word, row.occurrences, row.publications) for row in found.collect()) == [("A", 2, 1), ("B", 5, 2)]
     found.explain()
     assert "distinct" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("split", [plans.split_title_words])
+def test_split_words_share_few_titles_in_each_part(spark, split):
+    """Parquet writes a title once for all its words only while a file's titles take less than 1 MB."""
+    folder = tempfile.mkdtemp()
+    fields = [(str(i), f"{i:04} {'x' * 1000}", "01/02/2020", "J") for i in range(2000)]
+    for table, title in (("articles", "title"), ("trials", "scientific_title")):
+        spark.createDataFrame(fields, f"id string, {title} string, date string, journal string").coalesce(1).write.parquet(f"{folder}/{table}.parquet")
+    words = split(spark, folder).select(F.spark_partition_id().alias("part"), "source_type", "title")
+    parts = words.groupBy("part").agg(F.count(F.lit(1)).alias("words"), F.sum(F.octet_length("title")).alias("bytes")).collect()
+    assert sum(row.words for row in parts) == 8000
+    assert max(row.bytes for row in parts) / 2 < 1_000_000  # each title stands beside two words
