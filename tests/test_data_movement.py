@@ -42,7 +42,7 @@ def test_vocabulary_lists_no_publications_by_word(spark, capsys):
     assert "distinct" not in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("split", [plans.split_title_words])
+@pytest.mark.parametrize("split", [plans.split_title_words, plans.split_title_words_clean])
 def test_split_words_share_few_titles_in_each_part(spark, split):
     """Parquet writes a title once for all its words only while a file's titles take less than 1 MB."""
     folder = tempfile.mkdtemp()
