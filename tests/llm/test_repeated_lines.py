@@ -3,9 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 
-from quarry.llm.lines import PLAIN, edit_distance, line_keys, line_spans, remove_repeated_lines
+from quarry.llm import lines
+from quarry.llm.lines import PLAIN, Contents, edit_distance, line_keys, line_spans, meetings, remove_repeated_lines
 from quarry.llm.words import Words
 from tests.llm.conftest import WORDS
 
@@ -48,3 +50,30 @@ def test_similar_lines_share_one_of_few_keys():
             keys, count = line_keys(texts.hashes(), start, end)
             assert max(count) <= 20
             assert set(keys[:count[0]].tolist()) & set(keys[count[0]:].tolist())
+
+
+def test_lines_of_unlike_length_do_not_meet(spark):
+    start = "one two three four five six seven"
+    texts = [start, f"{start} eight", f"{start} {' '.join(WORDS[:20])}"]
+    met = meetings(spark.createDataFrame([(x,) for x in texts], "text string"))
+    assert met.select("same").distinct().count() == 2
+
+
+def test_pairs_compared_at_once_equal_their_edit_distance(monkeypatch):
+    chosen = random.Random(4)
+    found = []
+    for _ in range(300):
+        words = [chosen.randrange(40) for _ in range(chosen.choice([1, 5, 12, 40]))]
+        found.append(words)
+        other = list(words)
+        for _ in range(chosen.randint(0, len(words) // 3)):
+            at = chosen.randrange(len(other) + 1)
+            other[at:at + chosen.randint(0, 1)] = chosen.choice([[], [chosen.randrange(40)]])
+        found.append(other or [1])
+    contents = Contents(pa.chunked_array([pa.array([np.array(x, np.uint32).tobytes() for x in found])]))
+    a, b = np.arange(0, 600, 2), np.arange(1, 600, 2)
+    expected = [5 * edit_distance(x, y) <= max(len(x), len(y)) for x, y in zip(found[::2], found[1::2])]
+    called = []
+    monkeypatch.setattr(lines, "edit_distance", lambda x, y: called.append(1) or edit_distance(x, y))
+    assert contents.similar(a, b).tolist() == expected
+    assert len(called) < 100
