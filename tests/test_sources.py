@@ -85,6 +85,15 @@ def test_csv_files(spark):
     assert sorted(r.file_id for r in rejected.collect()) == [1, 2]
 
 
+def test_no_stored_row_holds_a_whole_file(spark):
+    body = json.dumps([{"id": str(i), "title": "t", "date": "", "journal": "j"} for i in range(50)])
+    checked = AF.checked_files(files_frame(spark, [("a.json", body), ("empty.json", "[]"), ("b.json", "[")]))
+    assert checked.count() == 52
+    assert not [field.name for field in checked.schema if field.dataType.typeName() == "array"]
+    assert AF.article_rows(checked).count() == 50
+    assert AF.rejected_files(checked).count() == 1
+
+
 def test_a_body_is_one_json_array_and_nothing_else(spark):
     record = '[{"id": 1, "title": "x"}]'
     whole = [record, f"\n  {record}\r\n", "[]"]
